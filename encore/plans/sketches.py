@@ -13,10 +13,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.operators.joins import hot_keys
 from encore.sources import SPLITS, read_split, usable
 
 #: Relative standard deviation of the per-track listener sketch (4096 registers).
 LISTENER_RSD = 0.02
+#: Tracks with more rows than this have their listeners sketched ...
+SKETCH_ABOVE_ROWS = 10_000
+#: ... up to this many of the largest such tracks (a broadcast-sized set).
+MAX_SKETCHED = 10_000
 #: Relative standard deviation of the split-level sketches.
 SPLIT_RSD = 0.01
 #: percentile_approx accuracy: rank error at most N / accuracy.
@@ -31,11 +36,28 @@ def _usable_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_listeners_per_track(spark: SparkSession, data_dir: str,
-                                        rsd: float = LISTENER_RSD) -> DataFrame:
-    """Every train track with an estimate of its distinct listeners."""
-    train = usable(read_split(spark, data_dir, "train"))
-    return train.groupBy("track_id").agg(
-        F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("bigint")
+                                        rsd: float = LISTENER_RSD,
+                                        sketch_above_rows: int = SKETCH_ABOVE_ROWS,
+                                        max_sketched: int = MAX_SKETCHED) -> DataFrame:
+    """Every train track with an estimate of its distinct listeners.
+
+    A fixed-size sketch miscounts tiny groups (one register collision among
+    five listeners is a 20% error), while exact counting of a hot track's
+    listeners is what the sketch saves.  So the at most ``max_sketched``
+    tracks with more than ``sketch_above_rows`` rows are sketched, in bounded
+    state per track, and every other track -- at most that many rows each --
+    is counted exactly from its deduplicated (track, user) pairs.
+    """
+    train = usable(read_split(spark, data_dir, "train")).select("track_id", "user_id")
+    rows = train.groupBy("track_id").agg(F.count(F.lit(1)).alias("rows"))
+    heavy = F.broadcast(hot_keys(rows.where(F.col("rows") > sketch_above_rows), "track_id",
+                                 "rows", max_sketched))
+    sketched = (train.join(heavy, "track_id", "left_semi").groupBy("track_id")
+                .agg(F.approx_count_distinct("user_id", rsd).alias("listeners_estimate")))
+    exact = (train.join(heavy, "track_id", "left_anti").distinct().groupBy("track_id")
+             .agg(F.count(F.lit(1)).alias("listeners_estimate")))
+    return sketched.unionByName(exact).select(
+        "track_id", F.greatest("listeners_estimate", F.lit(1)).cast("bigint")
         .alias("listeners_estimate"))
 
 
@@ -48,7 +70,7 @@ def approx_play_count_quantiles(spark: SparkSession, data_dir: str, quantiles=QU
         F.percentile_approx("count", qs, accuracy).alias("values"),
         F.count(F.lit(1)).alias("rows"))
     return agg.select("split", F.posexplode("values").alias("i", "value"), "rows").select(
-        "split", qs.getItem(F.col("i")).alias("q"), F.col("value").cast("bigint").alias("value"),
+        "split", qs[F.col("i")].alias("q"), F.col("value").cast("bigint").alias("value"),
         "rows")
 
 
