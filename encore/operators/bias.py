@@ -3,8 +3,13 @@
 Fitted sequentially and without damping: mu = mean count; a track's bias is
 its mean residual from mu; a user's bias is their mean residual after mu and
 the track biases.  Unknown users or tracks contribute 0 and predictions are
-not clipped.  Joins on track or user ids go through ``lookup_join`` with the
-most frequent ids split off, since one track can hold a large share of rows.
+not clipped.
+
+Everything derives from one per-track aggregate of (rows, plays): mu is
+sum(plays) / sum(rows), and a track's mean of (count - mu) is
+(plays - rows * mu) / rows, so the raw rows are never joined with mu.  Joins
+of raw rows on track or user ids go through ``lookup_join`` with the most
+frequent ids split off, since one track can hold a large share of rows.
 """
 
 from __future__ import annotations
@@ -26,33 +31,44 @@ class BiasModel:
     user_bias: DataFrame
 
 
-def global_mean(train: DataFrame) -> DataFrame:
-    return train.agg(F.avg(F.col("count").cast("double")).alias("global_mean"))
+def track_stats(train: DataFrame) -> DataFrame:
+    """(track_id, rows, plays) over usable train rows."""
+    return train.groupBy("track_id").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.sum("count").alias("plays"))
+
+
+def global_mean(stats: DataFrame) -> DataFrame:
+    """One row: the mean count over all rows, from per-track sums."""
+    return stats.agg((F.sum("plays").cast("double") / F.sum("rows")).alias("global_mean"))
 
 
-def item_bias(train: DataFrame, mean: DataFrame | None = None) -> DataFrame:
+def item_bias(stats: DataFrame, mean: DataFrame) -> DataFrame:
     """(track_id, rows, bias, global_mean): each track's mean of count - mu."""
-    mean = global_mean(train) if mean is None else mean
-    return (train.crossJoin(F.broadcast(mean))
-            .groupBy("track_id")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.avg(F.col("count") - F.col("global_mean")).alias("bias"),
-                 F.first("global_mean").alias("global_mean")))
+    mu = F.col("global_mean")
+    return stats.crossJoin(F.broadcast(mean)).select(
+        "track_id", "rows", ((F.col("plays") - F.col("rows") * mu) / F.col("rows")).alias("bias"),
+        "global_mean")
 
 
 def user_bias(train: DataFrame, track_bias: DataFrame) -> DataFrame:
     """(user_id, rows, bias): each user's mean of count - mu - b_t."""
-    tb = track_bias.select("track_id", F.col("bias").alias("b_t"), "global_mean")
-    joined = lookup_join(train, tb, "track_id", "inner",
+    tb = track_bias.select("track_id", F.col("bias").alias("b_t"))
+    joined = lookup_join(train.select("user_id", "track_id", "count"), tb, "track_id", "inner",
                          hot=hot_keys(track_bias, "track_id", "rows"))
-    return joined.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg(F.col("count") - F.col("global_mean") - F.col("b_t")).alias("bias"))
+    sums = joined.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"),
+                                         F.sum("count").alias("plays"),
+                                         F.sum("b_t").alias("sum_b_t"))
+    mu = F.col("global_mean")
+    mean = track_bias.select("global_mean").limit(1)
+    return sums.crossJoin(F.broadcast(mean)).select(
+        "user_id", "rows",
+        ((F.col("plays") - F.col("rows") * mu - F.col("sum_b_t")) / F.col("rows")).alias("bias"))
 
 
 def fit_bias(train: DataFrame) -> BiasModel:
-    mean = global_mean(train)
-    tb = item_bias(train, mean)
+    stats = track_stats(train)
+    mean = global_mean(stats)
+    tb = item_bias(stats, mean)
     return BiasModel(mean, tb, user_bias(train, tb))
 
 

@@ -130,12 +130,23 @@ def bias_rmse_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_bias(spark: SparkSession, data_dir: str, split: str = "validation") -> DataFrame:
-    """One row: global mean, scored rows, RMSE, users and mean per-user RMSE on ``split``."""
+    """One row: global mean, scored rows, RMSE, users and mean per-user RMSE on ``split``.
+
+    Squared errors are summed per user once; the overall RMSE and the mean of
+    per-user RMSEs both come from those per-user sums.
+    """
     pred, model = _bias_predictions(spark, data_dir, (split,))
-    overall = rmse(pred)
-    per_user = mean_user_rmse(rmse_per_user(pred))
-    return (model.mean.crossJoin(overall).crossJoin(per_user)
-            .select("global_mean", "scored_rows", "rmse", "users", "mean_user_rmse"))
+    err = F.col("prediction") - F.col("count").cast("double")
+    per_user = pred.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"),
+                                           F.sum(err * err).alias("sse"))
+    overall = per_user.agg(
+        F.sum("n").cast("bigint").alias("scored_rows"),
+        F.sqrt(F.sum("sse") / F.sum("n")).alias("rmse"),
+        F.count(F.lit(1)).alias("users"),
+        F.avg(F.sqrt(F.col("sse") / F.col("n"))).alias("mean_user_rmse"))
+    return (model.mean.crossJoin(overall)
+            .select("global_mean", F.coalesce("scored_rows", F.lit(0)).alias("scored_rows"),
+                    "rmse", "users", "mean_user_rmse"))
 
 
 def bias_baseline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,10 +266,18 @@ def popular_recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def _popularity_per_user(spark: SparkSession, data_dir: str, split: str, k: int) -> DataFrame:
+    return _popularity_per_user_for(spark, data_dir, split, (k,))[k]
+
+
+def _popularity_per_user_for(spark: SparkSession, data_dir: str, split: str,
+                             ks: tuple[int, ...]) -> dict[int, DataFrame]:
+    """Per-user metrics for several k from one set of lists: a user's top-k
+    unseen list is the first k entries of their longest list."""
     users = _holdout_users(spark, data_dir, split)
-    lists = popular_lists(spark, data_dir, users, k)
+    lists = popular_lists(spark, data_dir, users, max(ks))
     truth = usable(read_split(spark, data_dir, split))
-    return ranking_metrics_per_user(lists, truth, users, k)
+    return {k: ranking_metrics_per_user(lists.where(F.col("rank") <= k), truth, users, k)
+            for k in ks}
 
 
 def popularity_per_user_metrics(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:
@@ -269,8 +288,9 @@ def popularity_per_user_metrics(spark: SparkSession, data_dir: str, k: int = 500
 def popularity_ranking_evaluation(spark: SparkSession, data_dir: str,
                                   ks: tuple[int, ...] = (10, 500)) -> DataFrame:
     """MAP, precision@k and NDCG@k of the popularity lists on validation, per k."""
-    frames = [mean_ranking_metrics(_popularity_per_user(spark, data_dir, "validation", k))
-              .select(F.lit(k).cast("int").alias("k"), "*") for k in ks]
+    per_user = _popularity_per_user_for(spark, data_dir, "validation", tuple(ks))
+    frames = [mean_ranking_metrics(per_user[k]).select(F.lit(k).cast("int").alias("k"), "*")
+              for k in ks]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -29,3 +29,17 @@ CASES = [
 def test_baseline_jobs_match_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("head_size,k", [(3, 10), (40, 25), (1, 500)])
+def test_popular_lists_with_a_long_tail(spark, odd, head_size, k):
+    """A small broadcast head forces the tail joins, and heavy users' tail ranks."""
+    from encore.operators.popularity import item_popularity, rank_popularity, recommend_popular
+    from encore.sources import read_split, usable
+
+    train = usable(read_split(spark, odd, "train"))
+    users = usable(read_split(spark, odd, "validation")).select("user_id")
+    ranked = rank_popularity(item_popularity(train))
+    got = recommend_popular(ranked, train, users, k, head_size=head_size)
+    sql = baselines.POPULAR_TRACKS_REPORT_SQL.replace("WHERE rank <= 10", f"WHERE rank <= {k}")
+    assert_same(got, odd, sql)
