@@ -123,6 +123,20 @@ def bias_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("split", "user_id", "track_id", "count", "prediction")
 
 
+PREVIEW_BIAS_PREDICTIONS_SQL = f"""
+WITH {_BIAS_PREDICTIONS_CTE}
+SELECT user_id, track_id, "count", prediction FROM pred WHERE split = 'validation'
+ORDER BY user_id, track_id, "count" LIMIT 5
+"""
+
+
+def preview_bias_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five validation predictions of the bias model, by user, track and count."""
+    pred, _ = _bias_predictions(spark, data_dir, ("validation",))
+    return (pred.orderBy("user_id", "track_id", "count").limit(5)
+            .select("user_id", "track_id", "count", "prediction"))
+
+
 def bias_rmse_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bias model's RMSE for each holdout user."""
     pred, _ = _bias_predictions(spark, data_dir)

@@ -8,6 +8,10 @@ CASES = [
     (encoding.track_dictionary, encoding.TRACK_DICTIONARY_SQL),
     (encoding.encode_train, encoding.ENCODE_TRAIN_SQL),
     (encoding.encode_holdout, encoding.ENCODE_HOLDOUT_SQL),
+    (encoding.preview_encoded_train, encoding.PREVIEW_ENCODED_TRAIN_SQL),
+    (encoding.hash_sample_train_rows, encoding.HASH_SAMPLE_TRAIN_ROWS_SQL),
+    (encoding.preview_encoded_validation, encoding.PREVIEW_ENCODED_VALIDATION_SQL),
+    (baselines.preview_bias_predictions, baselines.PREVIEW_BIAS_PREDICTIONS_SQL),
     (baselines.track_popularity, baselines.TRACK_POPULARITY_SQL),
     (baselines.track_bias, baselines.TRACK_BIAS_SQL),
     (baselines.user_bias, baselines.USER_BIAS_SQL),
