@@ -26,7 +26,7 @@ from encore.operators.als import (
 from encore.operators.dictionary import encode_interactions, index_items, index_users
 from encore.operators.metrics import mean_ranking_metrics, ranking_metrics_per_user, rmse
 from encore.operators.sampling import sample_interactions
-from encore.session import run_folder
+from encore.session import path_exists, run_folder
 from encore.sources import read_split, usable
 
 GRID_RANKS = (10, 50, 100, 150)
@@ -179,13 +179,6 @@ GRID_RMSE_SCHEMA = T.StructType([
 ])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def _run_grid(spark: SparkSession, data_dir: str, results_dir: str, ranks, regs, measure,
               schema: T.StructType) -> DataFrame:
     """Fit each (rank, reg) cell missing from ``results_dir`` and record its row there
@@ -196,7 +189,7 @@ def _run_grid(spark: SparkSession, data_dir: str, results_dir: str, ranks, regs,
         for rank in ranks:
             for reg in regs:
                 cell = os.path.join(results_dir, f"cell-r{rank}-g{reg}")
-                if _exists(spark, os.path.join(cell, "_SUCCESS")):
+                if path_exists(spark, os.path.join(cell, "_SUCCESS")):
                     continue
                 if prepared is None:
                     prepared = PreparedTrain(_train(spark, data_dir, sample=False), persist=True)

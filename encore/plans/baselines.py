@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import bias as bias_ops
-from encore.operators.metrics import (
-    mean_ranking_metrics,
-    mean_user_rmse,
-    ranking_metrics_per_user,
-    rmse,
-    rmse_per_user,
-)
+from encore.operators.metrics import mean_ranking_metrics, ranking_metrics_per_user, rmse_per_user
 from encore.operators.popularity import (
     item_popularity,
     rank_popularity,
