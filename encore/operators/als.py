@@ -26,6 +26,8 @@ from encore.operators.dictionary import (
     index_users,
 )
 
+from encore.session import ensure_checkpoint_dir
+
 SEED = 125
 
 
@@ -40,14 +42,20 @@ class FactorModel:
 
 def fit_als(encoded: DataFrame, rank: int, reg: float, max_iter: int = 5, alpha: float = 1.0,
             seed: int = SEED, num_user_blocks: int | None = None,
-            num_item_blocks: int | None = None) -> ALSModel:
-    """Fit implicit ALS on (user_idx, track_idx, count) rows, repeats counted."""
+            num_item_blocks: int | None = None, checkpoint_interval: int = 2) -> ALSModel:
+    """Fit implicit ALS on (user_idx, track_idx, count) rows, repeats counted.
+
+    Factors are checkpointed to the shared folder every ``checkpoint_interval``
+    sweeps, so a lost executor does not replay the whole fit.
+    """
     spark = encoded.sparkSession
+    ensure_checkpoint_dir(spark)
     blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     als = ALS(userCol="user_idx", itemCol="track_idx", ratingCol="count", rank=rank,
               regParam=reg, maxIter=max_iter, alpha=alpha, implicitPrefs=True,
               coldStartStrategy="drop", seed=seed, nonnegative=False,
-              numUserBlocks=num_user_blocks or blocks, numItemBlocks=num_item_blocks or blocks)
+              numUserBlocks=num_user_blocks or blocks, numItemBlocks=num_item_blocks or blocks,
+              checkpointInterval=checkpoint_interval)
     return als.fit(encoded.select("user_idx", "track_idx",
                                   F.col("count").cast("float").alias("count")))
 

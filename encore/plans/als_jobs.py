@@ -146,6 +146,12 @@ def evaluate_als_ranking(spark: SparkSession, data_dir: str, rank: int, reg: flo
     return _ranking_row(prepared.fit(rank, reg), _holdout(spark, data_dir, split), k)
 
 
+def evaluate_on_test(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK,
+                     reg: float = CHOSEN_REG, k: int = TOP_K) -> DataFrame:
+    """Refit the chosen configuration on a 10% train sample and rank the whole test split."""
+    return evaluate_als_ranking(spark, data_dir, rank, reg, "test", k)
+
+
 def als_validation_rmse(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK,
                         reg: float = CHOSEN_REG) -> DataFrame:
     return evaluate_als_rmse(spark, data_dir, rank, reg, "validation")
@@ -163,7 +169,7 @@ def als_validation_ranking(spark: SparkSession, data_dir: str, rank: int = CHOSE
 
 def als_test_ranking(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK,
                      reg: float = CHOSEN_REG, k: int = TOP_K) -> DataFrame:
-    return evaluate_als_ranking(spark, data_dir, rank, reg, "test", k)
+    return evaluate_on_test(spark, data_dir, rank, reg, k)
 
 
 GRID_SCHEMA = T.StructType([

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import bias as bias_ops
+from encore.operators.interactions import align_with_truth, lists_to_arrays
 from encore.operators.metrics import mean_ranking_metrics, ranking_metrics_per_user, rmse_per_user
 from encore.operators.popularity import (
     item_popularity,
@@ -315,12 +316,11 @@ def ranking_metric_input(spark: SparkSession, data_dir: str, k: int = 500) -> Da
     """Each validation user's ordered popularity list beside their sorted truth set."""
     users = _holdout_users(spark, data_dir, "validation")
     lists = popular_lists(spark, data_dir, users, k)
-    predicted = lists.groupBy("user_id").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "track_id"))).alias("p"))
+    predicted = lists_to_arrays(lists)
     truth = (usable(read_split(spark, data_dir, "validation")).select("user_id", "track_id")
              .distinct().groupBy("user_id")
              .agg(F.sort_array(F.collect_list("track_id")).alias("truth")))
-    return (users.join(predicted, "user_id", "left").join(truth, "user_id")
-            .select("user_id",
-                    F.coalesce(F.col("p.track_id"), F.array().cast("array<string>"))
-                    .alias("predicted"), "truth"))
+    aligned = align_with_truth(users.join(predicted, "user_id", "left"), truth)
+    return aligned.select("user_id",
+                          F.coalesce(F.col("predicted"), F.array().cast("array<string>"))
+                          .alias("predicted"), "truth")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions import odd_track_id, odd_user_id, power_of_two_bucket
+from encore.operators.interactions import evaluation_users as evaluation_users_of
+from encore.operators.interactions import ground_truth
 from encore.operators.joins import hot_keys, lookup_join
 from encore.operators.ordinal import ordinal_within_groups
 from encore.session import run_folder
@@ -50,13 +52,7 @@ FROM p GROUP BY split, user_id
 
 def holdout_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each holdout user's distinct tracks, most played first: the ranking truth."""
-    pairs = (read_holdouts(spark, data_dir).groupBy("split", "user_id", "track_id")
-             .agg(F.max("count").alias("c")))
-    return (pairs.groupBy("split", "user_id")
-            .agg(F.sort_array(F.collect_list(F.struct(-F.col("c"), F.col("track_id"))))
-                 .alias("s"))
-            .select("split", "user_id", F.col("s.track_id").alias("truth"),
-                    F.size("s").cast("bigint").alias("n_tracks")))
+    return ground_truth(read_holdouts(spark, data_dir), ["split", "user_id"])
 
 
 EVALUATION_USERS_SQL = """
@@ -74,7 +70,7 @@ FROM u LEFT JOIN t ON u.user_id = t.user_id
 
 def evaluation_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users of each holdout split, and whether train knows them."""
-    users = read_holdouts(spark, data_dir).select("split", "user_id").distinct()
+    users = evaluation_users_of(read_holdouts(spark, data_dir), ["split", "user_id"])
     train_users = usable(read_split(spark, data_dir, "train")).select("user_id").distinct()
     return (users.join(train_users.withColumn("warm", F.lit(True)), "user_id", "left")
             .select("split", "user_id", F.coalesce("warm", F.lit(False)).alias("warm")))
