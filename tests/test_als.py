@@ -129,3 +129,32 @@ def test_grid_resumes_without_refitting(spark, sf001, tmp_path):
         assert (tmp_path / "grid" / name).stat().st_mtime == mtime
     best = als_jobs.best_config(again).first()
     assert best.map == again.agg(F.max("map")).first()[0]
+
+
+def test_rmse_equals_brute_force_dot_products(spark, sf001):
+    from encore.operators.als import factors as factor_rows
+
+    prepared = als_jobs.PreparedTrain(usable(read_split(spark, sf001, "train")))
+    fm = prepared.fit(4, 0.05)
+    val = usable(read_split(spark, sf001, "validation"))
+    (row,) = als_jobs._rmse_row(fm, val).collect()
+    f = {(r.side, r.id): np.array(r.features, dtype=np.float64)
+         for r in factor_rows(fm).collect()}
+    errs = [f[("user", r.user_id)] @ f[("track", r.track_id)] - r["count"]
+            for r in val.collect()
+            if ("user", r.user_id) in f and ("track", r.track_id) in f]
+    assert row.scored_rows == len(errs)
+    assert row.rmse == pytest.approx(float(np.sqrt(np.mean(np.square(errs)))), rel=1e-5)
+
+
+def test_zero_count_users_get_zero_vectors(spark):
+    from encore.operators.als import fit_factor_model, factors as factor_rows
+
+    # Invented rows: u0 only ever has zero counts.
+    rows = [("u0", "t1", 0), ("u0", "t2", 0), ("u1", "t1", 3), ("u1", "t2", 1),
+            ("u2", "t2", 4), ("u2", "t3", 2), ("u3", "t1", 1), ("u3", "t3", 5)]
+    train = spark.createDataFrame(rows, "user_id string, track_id string, count bigint")
+    fm = fit_factor_model(train, rank=2, reg=0.1)
+    vec = {r.id: r.features for r in factor_rows(fm).where("side = 'user'").collect()}
+    assert np.allclose(vec["u0"], 0.0)
+    assert not np.allclose(vec["u1"], 0.0)
