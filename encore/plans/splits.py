@@ -23,19 +23,6 @@ def _all_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _train_keys(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
-    """Distinct ``key`` values of usable train rows, with their row counts."""
-    return (usable(read_split(spark, data_dir, "train")).groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_train_rows")))
-
-
-def _flag_known(df: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a boolean ``flag``: whether ``df[key]`` is among ``known``'s keys."""
-    lookup = known.select(key, F.lit(True).alias(flag))
-    out = lookup_join(df, lookup, key, "left", hot=hot_keys(known, key, "_train_rows"))
-    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
 HOLDOUT_GROUND_TRUTH_SQL = """
 WITH h AS (
   SELECT 'validation' AS split, * FROM plays_validation
@@ -129,24 +116,43 @@ FROM f GROUP BY split
 
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per holdout split: users, tracks and rows that train has never seen."""
+    """Per holdout split: users, tracks and rows that train has never seen.
+
+    Flags are set on distinct users and distinct tracks, never on raw rows:
+    cold rows = rows of cold users + rows of cold tracks - rows of pairs
+    where both are cold, and that last set is found among the pairs of cold
+    users only.
+    """
     holdout = read_holdouts(spark, data_dir)
-    flagged = _flag_known(holdout, _train_keys(spark, data_dir, "user_id"), "user_id", "uw")
-    flagged = _flag_known(flagged, _train_keys(spark, data_dir, "track_id"), "track_id", "tw")
-    rows = flagged.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("uw") & F.col("tw"), 0).otherwise(1)).cast("bigint").alias("cold_rows"))
-    users = (flagged.groupBy("split", "user_id").agg(F.first("uw").alias("uw"))
-             .groupBy("split").agg(F.count(F.lit(1)).alias("users"),
-                                   F.sum(F.when(F.col("uw"), 0).otherwise(1)).cast("bigint")
-                                   .alias("cold_users")))
-    tracks = (flagged.groupBy("split", "track_id").agg(F.first("tw").alias("tw"))
-              .groupBy("split").agg(F.count(F.lit(1)).alias("tracks"),
-                                    F.sum(F.when(F.col("tw"), 0).otherwise(1)).cast("bigint")
-                                    .alias("cold_tracks")))
-    return (users.join(tracks, "split").join(rows, "split")
-            .select("split", "users", "cold_users", "tracks", "cold_tracks", "rows", "cold_rows",
-                    (F.col("rows") - F.col("cold_rows")).alias("warm_rows")))
+    train = usable(read_split(spark, data_dir, "train"))
+
+    def flagged(key: str, flag: str) -> DataFrame:
+        counts = holdout.groupBy("split", key).agg(F.count(F.lit(1)).alias("n"))
+        known = train.select(key).distinct().withColumn(flag, F.lit(True))
+        return (counts.join(known, key, "left")
+                .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+
+    users = flagged("user_id", "warm")
+    tracks = flagged("track_id", "warm")
+    user_side = users.groupBy("split").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(~F.col("warm")).alias("cold_users"),
+        F.sum("n").alias("rows"),
+        F.sum(F.when(~F.col("warm"), F.col("n")).otherwise(0)).alias("cold_user_rows"))
+    track_side = tracks.groupBy("split").agg(
+        F.count(F.lit(1)).alias("tracks"), F.count_if(~F.col("warm")).alias("cold_tracks"),
+        F.sum(F.when(~F.col("warm"), F.col("n")).otherwise(0)).alias("cold_track_rows"))
+    cold_users = users.where(~F.col("warm")).select("split", "user_id")
+    cold_tracks = tracks.where(~F.col("warm")).select("split", "track_id")
+    both = (holdout.join(cold_users, ["split", "user_id"], "left_semi")
+            .join(cold_tracks, ["split", "track_id"], "left_semi")
+            .groupBy("split").agg(F.count(F.lit(1)).alias("both_rows")))
+    cold_rows = (F.col("cold_user_rows") + F.col("cold_track_rows")
+                 - F.coalesce(F.col("both_rows"), F.lit(0)))
+    return (user_side.join(track_side, "split").join(both, "split", "left")
+            .select("split", "users", "cold_users", "tracks", "cold_tracks",
+                    F.col("rows").cast("bigint").alias("rows"),
+                    cold_rows.cast("bigint").alias("cold_rows"),
+                    (F.col("rows") - cold_rows).cast("bigint").alias("warm_rows")))
 
 
 SPLIT_LEAKAGE_PAIRS_SQL = """
