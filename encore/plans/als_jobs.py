@@ -90,18 +90,37 @@ def als_top500_holdout_users(spark: SparkSession, data_dir: str, rank: int = CHO
     return recommend_for_users(fm, _holdout(spark, data_dir, "validation"), k)
 
 
-def _ranking_per_user(fm: FactorModel, holdout: DataFrame, k: int) -> DataFrame:
-    recs = recommend_for_users(fm, holdout, k)
-    known = holdout.select("user_id").distinct().join(
-        fm.users.table.select("user_id"), "user_id", "left_semi")
-    return ranking_metrics_per_user(recs, holdout, known, k)
+class PreparedHoldout:
+    """A holdout split's rows, truth set and the users a model fitted on
+    ``train`` can rank, shared by every fit that scores it."""
+
+    def __init__(self, rows: DataFrame, train: PreparedTrain, persist: bool = False):
+        self.rows = rows
+        self.truth = rows.select("user_id", "track_id").distinct()
+        self.known = rows.select("user_id").distinct().join(
+            train.users.table.select("user_id"), "user_id", "left_semi")
+        self._cached = []
+        if persist:
+            self.rows, self.truth, self.known = (
+                df.persist(StorageLevel.MEMORY_AND_DISK) for df in (rows, self.truth, self.known))
+            self._cached = [self.rows, self.truth, self.known]
+
+    def release(self) -> None:
+        for df in self._cached:
+            df.unpersist()
+
+
+def _ranking_per_user(fm: FactorModel, holdout: PreparedHoldout, k: int) -> DataFrame:
+    recs = recommend_for_users(fm, holdout.known, k)
+    return ranking_metrics_per_user(recs, holdout.truth, holdout.known, k)
 
 
 def als_per_user_metrics(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK,
                          reg: float = CHOSEN_REG, k: int = TOP_K) -> DataFrame:
     """Each known validation user's AP, precision@k and NDCG@k under ALS on all of train."""
-    fm = PreparedTrain(_train(spark, data_dir, sample=False)).fit(rank, reg)
-    return _ranking_per_user(fm, _holdout(spark, data_dir, "validation"), k)
+    prepared = PreparedTrain(_train(spark, data_dir, sample=False))
+    holdout = PreparedHoldout(_holdout(spark, data_dir, "validation"), prepared)
+    return _ranking_per_user(prepared.fit(rank, reg), holdout, k)
 
 
 def als_recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -116,13 +135,14 @@ def als_recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(path)
 
 
-def _rmse_row(fm: FactorModel, holdout: DataFrame) -> DataFrame:
-    return rmse(score_pairs(fm, holdout)).select(
+def _rmse_row(fm: FactorModel, holdout: DataFrame | PreparedHoldout) -> DataFrame:
+    rows = holdout.rows if isinstance(holdout, PreparedHoldout) else holdout
+    return rmse(score_pairs(fm, rows)).select(
         F.lit(fm.rank).cast("int").alias("rank"), F.lit(float(fm.reg)).alias("reg"),
         "scored_rows", "rmse")
 
 
-def _ranking_row(fm: FactorModel, holdout: DataFrame, k: int) -> DataFrame:
+def _ranking_row(fm: FactorModel, holdout: PreparedHoldout, k: int) -> DataFrame:
     means = mean_ranking_metrics(_ranking_per_user(fm, holdout, k))
     return means.select(F.lit(fm.rank).cast("int").alias("rank"),
                         F.lit(float(fm.reg)).alias("reg"), F.lit(k).cast("int").alias("k"),
@@ -143,7 +163,8 @@ def evaluate_als_ranking(spark: SparkSession, data_dir: str, rank: int, reg: flo
                          sample: bool = True) -> DataFrame:
     """Fit on a 10% train sample; MAP, precision@k and NDCG@k on ``split``."""
     prepared = PreparedTrain(_train(spark, data_dir, sample=sample))
-    return _ranking_row(prepared.fit(rank, reg), _holdout(spark, data_dir, split), k)
+    holdout = PreparedHoldout(_holdout(spark, data_dir, split), prepared)
+    return _ranking_row(prepared.fit(rank, reg), holdout, k)
 
 
 def evaluate_on_test(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK,
@@ -199,15 +220,15 @@ def _run_grid(spark: SparkSession, data_dir: str, results_dir: str, ranks, regs,
                     continue
                 if prepared is None:
                     prepared = PreparedTrain(_train(spark, data_dir, sample=False), persist=True)
-                    validation = _holdout(spark, data_dir, "validation").persist(
-                        StorageLevel.MEMORY_AND_DISK)
+                    validation = PreparedHoldout(_holdout(spark, data_dir, "validation"),
+                                                 prepared, persist=True)
                 row = measure(prepared.fit(rank, reg), validation)
                 row.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
                     .coalesce(1).write.mode("overwrite").parquet(cell)
     finally:
         if prepared is not None:
             prepared.release()
-            validation.unpersist()
+            validation.release()
     cells = [os.path.join(results_dir, f"cell-r{r}-g{g}") for r in ranks for g in regs]
     return spark.read.schema(schema).parquet(*cells)
 
@@ -255,7 +276,7 @@ def model_comparison_report(spark: SparkSession, data_dir: str, k: int = TOP_K)
     prepared = PreparedTrain(_train(spark, data_dir, sample=False), persist=True)
     try:
         fm = prepared.fit(CHOSEN_RANK, CHOSEN_REG)
-        validation = _holdout(spark, data_dir, "validation")
+        validation = PreparedHoldout(_holdout(spark, data_dir, "validation"), prepared)
         als_rank = _ranking_row(fm, validation, k)
         als_err = _rmse_row(fm, validation)
         als = als_rank.join(als_err, ["rank", "reg"]).select(
