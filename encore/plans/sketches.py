@@ -43,15 +43,18 @@ def approx_distinct_listeners_per_track(spark: SparkSession, data_dir: str,
 
     A fixed-size sketch miscounts tiny groups (one register collision among
     five listeners is a 20% error), while exact counting of a hot track's
-    listeners is what the sketch saves.  So the at most ``max_sketched``
-    tracks with more than ``sketch_above_rows`` rows are sketched, in bounded
-    state per track, and every other track -- at most that many rows each --
-    is counted exactly from its deduplicated (track, user) pairs.
+    listeners is what the sketch saves.  So tracks with more than
+    ``sketch_above_rows`` rows and more than 1/``max_sketched`` of all rows
+    (at most ``max_sketched`` of them) are sketched, in bounded state per
+    track, and every other track is counted exactly from its deduplicated
+    (track, user) pairs, which a shuffle on the pair spreads evenly.
     """
     train = usable(read_split(spark, data_dir, "train")).select("track_id", "user_id")
     rows = train.groupBy("track_id").agg(F.count(F.lit(1)).alias("rows"))
-    heavy = F.broadcast(hot_keys(rows.where(F.col("rows") > sketch_above_rows), "track_id",
-                                 "rows", max_sketched))
+    # Above 1/max_sketched of all rows there can be at most max_sketched tracks.
+    heavy = F.broadcast(hot_keys(rows, "track_id", "rows", max_sketched)
+                        .join(rows.where(F.col("rows") > sketch_above_rows), "track_id",
+                              "left_semi"))
     sketched = (train.join(heavy, "track_id", "left_semi").groupBy("track_id")
                 .agg(F.approx_count_distinct("user_id", rsd).alias("listeners_estimate")))
     exact = (train.join(heavy, "track_id", "left_anti").distinct().groupBy("track_id")
