@@ -9,7 +9,9 @@ Everything derives from one per-track aggregate of (rows, plays): mu is
 sum(plays) / sum(rows), and a track's mean of (count - mu) is
 (plays - rows * mu) / rows, so the raw rows are never joined with mu.  Joins
 of raw rows on track or user ids go through ``lookup_join`` with the most
-frequent ids split off, since one track can hold a large share of rows.
+frequent ids salted, since one track can hold a large share of rows.  The
+fitted tables (one row per track, one per user) are checkpointed to the
+shared folder, so every later join reads them instead of re-aggregating train.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.joins import hot_keys, lookup_join
+from encore.session import reliable_checkpoint
 
 
 @dataclass(frozen=True)
@@ -65,11 +68,19 @@ def user_bias(train: DataFrame, track_bias: DataFrame) -> DataFrame:
         ((F.col("plays") - F.col("rows") * mu - F.col("sum_b_t")) / F.col("rows")).alias("bias"))
 
 
-def fit_bias(train: DataFrame) -> BiasModel:
+def fit_track_bias(train: DataFrame) -> DataFrame:
+    """The checkpointed (track_id, rows, bias, global_mean) table of usable ``train`` rows."""
     stats = track_stats(train)
-    mean = global_mean(stats)
-    tb = item_bias(stats, mean)
-    return BiasModel(mean, tb, user_bias(train, tb))
+    return reliable_checkpoint(item_bias(stats, global_mean(stats)))
+
+
+def fit_bias(train: DataFrame) -> BiasModel:
+    """Fit both halves of the bias model; each table is checkpointed once."""
+    tb = fit_track_bias(train)
+    ub = reliable_checkpoint(user_bias(train, tb))
+    # One row even for an empty train (then null), read from the small track table.
+    mean = tb.agg(F.max("global_mean").alias("global_mean"))
+    return BiasModel(mean, tb, ub)
 
 
 def predict_bias(model: BiasModel, pairs: DataFrame) -> DataFrame:

@@ -2,10 +2,12 @@
 
 Play data is heavily skewed: one track can hold a large share of all rows.  A
 plain shuffle join sends every row of that track to one task.  These helpers
-broadcast the lookup table when its size is known to be small, and otherwise
-split the join: rows whose key is among a bounded set of hot keys join a
-broadcast copy of just those lookup rows, map-side, and only the remaining,
-unskewed rows take the shuffle join.
+broadcast the lookup table when its size is known to be small.  Otherwise
+the facts are read once: a map-side join with a broadcast slice of the
+lookup (the rows of a bounded set of hot keys) gives hot rows their values
+and a salt that spreads them over many shuffle partitions where they match
+nothing; all other rows take an ordinary shuffle join on (key, salt 0).  The
+cost is that of one shuffle join, and no task receives a hot key's rows.
 """
 
 from __future__ import annotations
@@ -37,11 +39,12 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str | list[str], how:
                 lookup_rows: int | None = None, hot: DataFrame | None = None) -> DataFrame:
     """Join ``facts`` to ``lookup`` (one row per key) on ``key``.
 
-    ``how`` is ``inner`` or ``left``.  With ``lookup_rows`` known and at most
+    ``how`` is ``inner`` or ``left``; the columns come out as in
+    ``facts.join(lookup, key, how)``.  With ``lookup_rows`` known and at most
     ``BROADCAST_ROWS`` the lookup is broadcast.  Otherwise, given ``hot`` (a
-    bounded frame of the keys that may be skewed), hot rows join a broadcast
-    slice of the lookup and the rest use a shuffle join.  Without either,
-    the join is left to adaptive execution.
+    bounded frame of the keys that may be skewed), hot rows take their values
+    map-side and are spread by a salt, and the rest use a shuffle join (see
+    the module notes).  Without either, the join is left to adaptive execution.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -50,8 +53,26 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str | list[str], how:
         return facts.join(F.broadcast(lookup), keys, how)
     if hot is None:
         return facts.join(lookup, keys, how)
-    hot = F.broadcast(hot.select(*keys))
-    hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    hot_part = facts.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
-    cold_part = facts.join(hot, keys, "left_anti").join(lookup, keys, how)
-    return hot_part.unionByName(cold_part)
+    values = [c for c in lookup.columns if c not in keys]
+    spread = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Lookup rows of the hot keys: at most as many as hot keys, so broadcast.
+    hot_lookup = lookup.join(F.broadcast(hot.select(*keys)), keys, "left_semi").select(
+        *keys, F.lit(True).alias("_hot"), *[F.col(c).alias(f"_hot_{c}") for c in values])
+    tagged = facts.join(F.broadcast(hot_lookup), keys, "left")
+    # A hot row's salt comes from its position in its input partition, so even
+    # identical copies of one row spread, and a rerun of a lost task, reading
+    # the same split in the same order, picks the same salts.
+    spread_by = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(spread))
+    tagged = tagged.withColumn("_salt", F.when(F.col("_hot"), spread_by + 1).otherwise(F.lit(0)))
+    # The cold rows' salt is 0, from an expression the optimizer cannot fold: a
+    # constant would become a join filter, and the shuffle would ignore the salt.
+    cold_salt = (F.spark_partition_id() * F.lit(0)).cast("bigint")
+    cold = lookup.select(*keys, cold_salt.alias("_salt"),
+                         F.lit(True).alias("_cold"), *[F.col(c).alias(f"_cold_{c}") for c in values])
+    joined = tagged.join(cold, keys + ["_salt"], "left")
+    if how == "inner":
+        joined = joined.where(F.col("_hot").isNotNull() | F.col("_cold").isNotNull())
+    rest = [c for c in facts.columns if c not in keys]
+    return joined.select(*keys, *rest, *[
+        F.when(F.col("_hot"), F.col(f"_hot_{c}")).otherwise(F.col(f"_cold_{c}")).alias(c)
+        for c in values])

@@ -98,8 +98,8 @@ def _bias_model(spark: SparkSession, data_dir: str) -> bias_ops.BiasModel:
 
 def track_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Global mean and each train track's bias (mean residual from it)."""
-    return _bias_model(spark, data_dir).track_bias.select("track_id", "rows", "bias",
-                                                          "global_mean")
+    train = usable(read_split(spark, data_dir, "train"))
+    return bias_ops.fit_track_bias(train).select("track_id", "rows", "bias", "global_mean")
 
 
 def user_bias(spark: SparkSession, data_dir: str) -> DataFrame:
