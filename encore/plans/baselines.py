@@ -16,7 +16,7 @@ from encore.operators.popularity import (
     recommend_popular,
     track_popularity as popularity_table,
 )
-from encore.session import run_folder
+from encore.session import reliable_checkpoint, run_folder
 from encore.sources import read_holdouts, read_split, usable
 
 _USABLE = 'user_id IS NOT NULL AND track_id IS NOT NULL AND "count" IS NOT NULL'
@@ -284,6 +284,9 @@ def _popularity_per_user_for(spark: SparkSession, data_dir: str, split: str,
     unseen list is the first k entries of their longest list."""
     users = _holdout_users(spark, data_dir, split)
     lists = popular_lists(spark, data_dir, users, max(ks))
+    if len(ks) > 1:
+        # Every k reads the same lists: compute them once.
+        lists = reliable_checkpoint(lists)
     truth = usable(read_split(spark, data_dir, split))
     return {k: ranking_metrics_per_user(lists.where(F.col("rank") <= k), truth, users, k)
             for k in ks}
