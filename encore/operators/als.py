@@ -46,11 +46,14 @@ def fit_als(encoded: DataFrame, rank: int, reg: float, max_iter: int = 5, alpha:
     """Fit implicit ALS on (user_idx, track_idx, count) rows, repeats counted.
 
     Factors are checkpointed to the shared folder every ``checkpoint_interval``
-    sweeps, so a lost executor does not replay the whole fit.
+    sweeps, so a lost executor does not replay the whole fit.  Users and
+    tracks are split into one block per core unless given.
     """
     spark = encoded.sparkSession
     ensure_checkpoint_dir(spark)
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One block per core: more blocks than cores only copy factors to more
+    # blocks, fewer leave cores idle in each sweep.
+    blocks = spark.sparkContext.defaultParallelism
     als = ALS(userCol="user_idx", itemCol="track_idx", ratingCol="count", rank=rank,
               regParam=reg, maxIter=max_iter, alpha=alpha, implicitPrefs=True,
               coldStartStrategy="drop", seed=seed, nonnegative=False,
