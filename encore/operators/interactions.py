@@ -58,3 +58,25 @@ def arrays_to_lists(df: DataFrame, list_col: str = "predicted", user_col: str =
     """One ordered array per user to (user, rank, item) rows."""
     return df.select(user_col, F.posexplode(list_col).alias("_pos", item_col)).select(
         user_col, (F.col("_pos") + 1).cast("int").alias("rank"), item_col)
+
+
+def list_overlap(left: DataFrame, right: DataFrame, users: DataFrame, user_col: str = "user_id",
+                 item_col: str = "track_id") -> DataFrame:
+    """Per user of ``users``: the sizes of two lists and the number of items in both.
+
+    ``left`` and ``right`` hold (user, item) rows with no item twice for a user,
+    such as top-k lists; a user missing from a list has an empty one.  The
+    lists meet in a join on (user, item), so no user's list is ever gathered.
+    """
+    def sizes(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(user_col).agg(F.count(F.lit(1)).alias(name))
+
+    shared = (left.select(user_col, item_col).join(right.select(user_col, item_col),
+                                                   [user_col, item_col])
+              .groupBy(user_col).agg(F.count(F.lit(1)).alias("shared")))
+    out = (users.select(user_col).distinct()
+           .join(sizes(left, "left_items"), user_col, "left")
+           .join(sizes(right, "right_items"), user_col, "left")
+           .join(shared, user_col, "left"))
+    return out.select(user_col, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                  for c in ("left_items", "right_items", "shared")])

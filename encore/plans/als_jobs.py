@@ -24,6 +24,7 @@ from encore.operators.als import (
     score_pairs,
 )
 from encore.operators.dictionary import encode_interactions, index_items, index_users
+from encore.operators.interactions import list_overlap
 from encore.operators.metrics import mean_ranking_metrics, ranking_metrics_per_user, rmse
 from encore.operators.sampling import sample_interactions
 from encore.session import path_exists, run_folder
@@ -123,6 +124,29 @@ def als_per_user_metrics(spark: SparkSession, data_dir: str, rank: int = CHOSEN_
     return _ranking_per_user(prepared.fit(rank, reg), holdout, k)
 
 
+def popularity_vs_als_overlap(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK,
+                              reg: float = CHOSEN_REG, k: int = TOP_K) -> DataFrame:
+    """Per validation user known to ALS on all of train: how many of the ALS top-k
+    tracks are also among the user's k most popular unseen tracks.
+
+    ALS lists may hold tracks the user played in train and popularity lists
+    never do, so a share near 1 means ALS mostly recommends popular tracks the
+    user has not played, and learns little beyond popularity.
+    """
+    from encore.plans.baselines import popular_lists
+
+    prepared = PreparedTrain(_train(spark, data_dir, sample=False))
+    holdout = PreparedHoldout(_holdout(spark, data_dir, "validation"), prepared)
+    als = recommend_for_users(prepared.fit(rank, reg), holdout.known, k)
+    popular = popular_lists(spark, data_dir, holdout.known, k)
+    overlap = list_overlap(als, popular, holdout.known)
+    return overlap.select(
+        "user_id", F.col("left_items").alias("als_tracks"),
+        F.col("right_items").alias("popular_tracks"), "shared",
+        F.when(F.col("left_items") > 0, F.col("shared") / F.col("left_items"))
+        .alias("shared_share"))
+
+
 def als_recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             rank: int = CHOSEN_RANK, reg: float = CHOSEN_REG,
                             k: int = TOP_K) -> DataFrame:

@@ -158,3 +158,23 @@ def test_zero_count_users_get_zero_vectors(spark):
     vec = {r.id: r.features for r in factor_rows(fm).where("side = 'user'").collect()}
     assert np.allclose(vec["u0"], 0.0)
     assert not np.allclose(vec["u1"], 0.0)
+
+
+def test_popularity_overlap_equals_the_two_lists(spark, sf001):
+    k = 50
+    got = {r.user_id: r for r in
+           als_jobs.popularity_vs_als_overlap(spark, sf001, rank=4, reg=0.05, k=k).collect()}
+    als_lists = {}
+    for r in als_jobs.als_top500_holdout_users(spark, sf001, rank=4, reg=0.05, k=k).collect():
+        als_lists.setdefault(r.user_id, set()).add(r.track_id)
+    from encore.plans.baselines import popular_lists
+    known = spark.createDataFrame([(u,) for u in als_lists], "user_id string")
+    pop_lists = {}
+    for r in popular_lists(spark, sf001, known, k).collect():
+        pop_lists.setdefault(r.user_id, set()).add(r.track_id)
+    assert set(got) == set(als_lists)
+    for user, row in got.items():
+        shared = len(als_lists[user] & pop_lists.get(user, set()))
+        assert (row.als_tracks, row.popular_tracks, row.shared) == (
+            len(als_lists[user]), len(pop_lists.get(user, set())), shared)
+        assert row.shared_share == pytest.approx(shared / len(als_lists[user]))

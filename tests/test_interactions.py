@@ -3,6 +3,7 @@ from encore.operators.interactions import (
     align_with_truth,
     arrays_to_lists,
     ground_truth,
+    list_overlap,
     lists_to_arrays,
     recommended_items,
     sort_interactions,
@@ -42,3 +43,22 @@ def test_list_shapes_round_trip(spark):
     truth = spark.createDataFrame([("u1", ["tA"])], "user_id string, truth array<string>")
     aligned = align_with_truth(back, truth).collect()
     assert [(r.user_id, r.predicted, r.truth) for r in aligned] == [("u1", ["tC", "tA"], ["tA"])]
+
+
+def test_list_overlap_matches_sets(spark):
+    left = [("u1", "a"), ("u1", "b"), ("u1", "c"), ("u2", "a"), ("u4", "z")]
+    right = [("u1", "c"), ("u1", "a"), ("u1", "d"), ("u2", "b"), ("u3", "a"), ("u4", "z")]
+    # u3 has no left list, u5 has neither, u6 has lists but is not asked about.
+    left += [("u6", "a")]
+    right += [("u6", "a")]
+    users = ["u1", "u2", "u3", "u4", "u5", "u1"]
+    schema = "user_id string, track_id string"
+    got = {r.user_id: (r.left_items, r.right_items, r.shared) for r in list_overlap(
+        spark.createDataFrame(left, schema), spark.createDataFrame(right, schema),
+        spark.createDataFrame([(u,) for u in users], "user_id string")).collect()}
+    want = {}
+    for u in set(users):
+        a = {t for v, t in left if v == u}
+        b = {t for v, t in right if v == u}
+        want[u] = (len(a), len(b), len(a & b))
+    assert got == want
