@@ -293,6 +293,26 @@ def als_grid_best_config(spark: SparkSession, data_dir: str,
     return best_config(grid_search_als(spark, data_dir, results_dir))
 
 
+def grid_test_refit(spark: SparkSession, data_dir: str, results_dir: str | None = None,
+                    ranks=GRID_RANKS, regs=GRID_REGS, k: int = TOP_K) -> DataFrame:
+    """Refit the grid's best configuration on all of train and rank the test split.
+
+    The grid cells are read from ``results_dir`` when a grid search has
+    recorded them there, and fitted otherwise.  Only the chosen (rank, reg)
+    reaches the driver: ALS takes them as parameters.
+    """
+    best = best_config(grid_search_als(spark, data_dir, results_dir, ranks, regs, k)).first()
+    prepared = PreparedTrain(_train(spark, data_dir, sample=False))
+    holdout = PreparedHoldout(_holdout(spark, data_dir, "test"), prepared)
+    row = _ranking_row(prepared.fit(int(best["rank"]), float(best["reg"])), holdout, k)
+    return row.select("rank", "reg", F.lit(best["map"]).cast("double").alias("validation_map"),
+                      "k", "users_scored", "map", "precision_at_k", "ndcg_at_k")
+
+
+def als_grid_test_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grid_test_refit(spark, data_dir)
+
+
 def model_comparison_report(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """ALS (rank 8, reg 0.01, all of train), popularity and bias side by side on validation."""
     from encore.plans.baselines import _popularity_per_user, evaluate_bias

@@ -178,3 +178,16 @@ def test_popularity_overlap_equals_the_two_lists(spark, sf001):
         assert (row.als_tracks, row.popular_tracks, row.shared) == (
             len(als_lists[user]), len(pop_lists.get(user, set())), shared)
         assert row.shared_share == pytest.approx(shared / len(als_lists[user]))
+
+
+def test_grid_refit_uses_the_best_cell_on_test(spark, sf001, tmp_path):
+    grid = dict(ranks=(2, 3), regs=(0.1, 1.0), k=20)
+    folder = str(tmp_path / "grid")
+    best = als_jobs.best_config(als_jobs.grid_search_als(spark, sf001, folder, **grid)).first()
+    got = als_jobs.grid_test_refit(spark, sf001, folder, **grid).first()
+    want = als_jobs.evaluate_als_ranking(spark, sf001, best["rank"], best["reg"], "test", k=20,
+                                         sample=False).first()
+    assert (got["rank"], got["reg"]) == (best["rank"], best["reg"])
+    assert got["validation_map"] == pytest.approx(best["map"])
+    for c in ("users_scored", "map", "precision_at_k", "ndcg_at_k"):
+        assert got[c] == pytest.approx(want[c])
