@@ -14,11 +14,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: adaptive execution re-plans joins from runtime
-#: sizes, splits skewed shuffle partitions and coalesces small ones.
+#: sizes, splits skewed shuffle partitions and coalesces small ones.  Streaming
+#: state (one entry per track, user or pair) lives in RocksDB on local disk
+#: rather than in executor memory; a checkpoint keeps the provider it began with.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
