@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Lookup tables up to this many rows are broadcast outright.
-BROADCAST_ROWS = 2_000_000
+#: Lookup tables up to this many rows are broadcast outright (tens of MB for
+#: string ids of a few dozen bytes and a number or two per row).
+BROADCAST_ROWS = 1_000_000
 #: Number of most frequent keys joined map-side when the lookup is too large.
 HOT_KEYS = 10_000
 
@@ -58,12 +59,20 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str | list[str], how:
     # Lookup rows of the hot keys: at most as many as hot keys, so broadcast.
     hot_lookup = lookup.join(F.broadcast(hot.select(*keys)), keys, "left_semi").select(
         *keys, F.lit(True).alias("_hot"), *[F.col(c).alias(f"_hot_{c}") for c in values])
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    if how == "inner":
+        # A null key matches nothing: such rows leave before any shuffle.
+        facts = facts.where(~null_key)
     tagged = facts.join(F.broadcast(hot_lookup), keys, "left")
     # A hot row's salt comes from its position in its input partition, so even
     # identical copies of one row spread, and a rerun of a lost task, reading
     # the same split in the same order, picks the same salts.
     spread_by = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(spread))
-    tagged = tagged.withColumn("_salt", F.when(F.col("_hot"), spread_by + 1).otherwise(F.lit(0)))
+    # Rows with a null key match nothing either; salted, they spread like hot rows.
+    tagged = tagged.withColumn("_salt", F.when(F.col("_hot") | null_key, spread_by + 1)
+                               .otherwise(F.lit(0)))
     # The cold rows' salt is 0, from an expression the optimizer cannot fold: a
     # constant would become a join filter, and the shuffle would ignore the salt.
     cold_salt = (F.spark_partition_id() * F.lit(0)).cast("bigint")

@@ -60,3 +60,43 @@ def test_hot_rows_spread_over_partitions(spark, facts, lookup):
             spark.conf.set(k, v)
     assert plain == 1
     assert parts > 1
+
+
+def test_null_keys_spread_in_left_joins(spark, lookup):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    previous = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = [(None, i) for i in range(200)] + [("a", 1)]
+        facts = spark.createDataFrame(rows, "k string, v int").coalesce(1)
+        hot = spark.createDataFrame([("a",)], "k string")
+        joined = lookup_join(facts, lookup, "k", "left", hot=hot)
+        nulls = joined.where(F.col("k").isNull())
+        parts = nulls.select(F.spark_partition_id().alias("p")).distinct().count()
+        assert nulls.count() == 200
+        assert nulls.where(F.col("w").isNotNull() | F.col("tag").isNotNull()).count() == 0
+        assert lookup_join(facts, lookup, "k", "inner", hot=hot).count() == 1
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    assert parts > 1
+
+
+@pytest.mark.parametrize("unknown", ["drop", "keep"])
+def test_dictionary_encoding_is_the_same_without_broadcast(spark, sf001, monkeypatch, unknown):
+    from encore.operators import joins
+    from encore.operators.dictionary import apply_dictionary, decode_items, index_items
+    from encore.sources import read_split, usable
+
+    train = usable(read_split(spark, sf001, "train"))
+    holdout = read_split(spark, sf001, "validation")
+    tracks = index_items(train)
+    broadcast = rows_of(apply_dictionary(holdout, tracks, unknown))
+    decoded = rows_of(decode_items(apply_dictionary(holdout, tracks, "drop"), tracks))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    salted = rows_of(apply_dictionary(holdout, tracks, unknown))
+    salted_decoded = rows_of(decode_items(apply_dictionary(holdout, tracks, "drop"), tracks))
+    assert salted[1] == broadcast[1]
+    assert sorted(salted[0], key=_nulls_first) == sorted(broadcast[0], key=_nulls_first)
+    assert sorted(salted_decoded[0], key=_nulls_first) == sorted(decoded[0], key=_nulls_first)
