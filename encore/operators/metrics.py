@@ -94,6 +94,30 @@ def ranking_metrics_from_arrays(df: DataFrame, predicted: str, truth: str, k: in
         ndcg_at(F.col("_h"), F.col("_n"), k).alias("ndcg_at_k"))
 
 
+def _mean_of(aligned: DataFrame, metric: str, k: int, predicted: str, truth: str) -> DataFrame:
+    scored = ranking_metrics_from_arrays(aligned.select(predicted, truth), predicted, truth, k)
+    return scored.agg(F.count(F.lit(1)).alias("users"), F.avg(metric).alias(metric))
+
+
+def mean_average_precision(aligned: DataFrame, predicted: str = "predicted",
+                           truth: str = "truth") -> DataFrame:
+    """One row: users and ``map``, the mean AP of (predicted list, truth) array pairs."""
+    out = _mean_of(aligned, "ap", 1, predicted, truth)
+    return out.select("users", F.col("ap").alias("map"))
+
+
+def precision_at_k(aligned: DataFrame, k: int = 500, predicted: str = "predicted",
+                   truth: str = "truth") -> DataFrame:
+    """One row: users and ``precision_at_k`` over (predicted list, truth) array pairs."""
+    return _mean_of(aligned, "precision_at_k", k, predicted, truth)
+
+
+def ndcg_at_k(aligned: DataFrame, k: int = 500, predicted: str = "predicted",
+              truth: str = "truth") -> DataFrame:
+    """One row: users and ``ndcg_at_k`` over (predicted list, truth) array pairs."""
+    return _mean_of(aligned, "ndcg_at_k", k, predicted, truth)
+
+
 def rmse(predictions: DataFrame, prediction_col: str = "prediction",
          label_col: str = "count") -> DataFrame:
     """One row: scored_rows and rmse (null when there is nothing to score)."""

@@ -11,9 +11,8 @@ from encore.operators import bias as bias_ops
 from encore.operators.interactions import align_with_truth, lists_to_arrays
 from encore.operators.metrics import mean_ranking_metrics, ranking_metrics_per_user, rmse_per_user
 from encore.operators.popularity import (
-    item_popularity,
+    popular_items_report,
     rank_popularity,
-    recommend_popular,
     track_popularity as popularity_table,
 )
 from encore.session import reliable_checkpoint, run_folder
@@ -249,9 +248,7 @@ FROM us
 
 def popular_lists(spark: SparkSession, data_dir: str, users: DataFrame, k: int) -> DataFrame:
     """(user_id, rank, track_id, popularity): k most popular unseen train tracks per user."""
-    train = usable(read_split(spark, data_dir, "train"))
-    ranked = rank_popularity(item_popularity(train))
-    return recommend_popular(ranked, train, users, k)
+    return popular_items_report(usable(read_split(spark, data_dir, "train")), users, k)
 
 
 def _holdout_users(spark: SparkSession, data_dir: str, split: str) -> DataFrame:

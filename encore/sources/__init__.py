@@ -5,6 +5,7 @@ from encore.sources.plays import (
     PLAY_SCHEMA,
     SPLITS,
     read_holdouts,
+    read_interactions,
     read_plays,
     read_split,
     split_path,
@@ -17,6 +18,7 @@ __all__ = [
     "PLAY_SCHEMA",
     "SPLITS",
     "read_holdouts",
+    "read_interactions",
     "read_plays",
     "read_split",
     "split_path",

@@ -58,6 +58,10 @@ def read_plays(spark: SparkSession, path: str, user_col: str = "user_id",
                       count.alias("count"))
 
 
+#: Any interaction table (a split, a sample written earlier) reads the same way.
+read_interactions = read_plays
+
+
 def read_split(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
     """Read the named split of a data folder."""
     return read_plays(spark, split_path(data_dir, split))

@@ -4,6 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators.metrics import (
+    mean_average_precision,
+    ndcg_at_k,
+    precision_at_k,
     ranking_metrics_from_arrays,
     ranking_metrics_per_user,
     rmse,
@@ -80,3 +83,18 @@ def test_rmse_matches_regression_evaluator(spark):
     want = RegressionEvaluator(labelCol="count", metricName="rmse").evaluate(
         df.withColumn("count", F.col("count").cast("double")))
     assert rmse(df).first().rmse == pytest.approx(want, abs=1e-12)
+
+
+def test_mean_metrics_of_aligned_lists_match_spark(spark):
+    from pyspark.mllib.evaluation import RankingMetrics
+
+    valid = [(p, t) for p, t, *_ in CASES if len(set(p)) == len(p)]
+    ref = RankingMetrics(spark.sparkContext.parallelize(valid))
+    aligned = spark.createDataFrame(valid, "predicted array<int>, truth array<int>")
+    (m,) = mean_average_precision(aligned).collect()
+    (p,) = precision_at_k(aligned, 3).collect()
+    (n,) = ndcg_at_k(aligned, 3).collect()
+    assert m.users == p.users == n.users == len(valid)
+    assert m.map == pytest.approx(ref.meanAveragePrecision, abs=1e-12)
+    assert p.precision_at_k == pytest.approx(ref.precisionAt(3), abs=1e-12)
+    assert n.ndcg_at_k == pytest.approx(ref.ndcgAt(3), abs=1e-12)
