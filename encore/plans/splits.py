@@ -13,7 +13,7 @@ from encore.operators.interactions import evaluation_users as evaluation_users_o
 from encore.operators.interactions import ground_truth
 from encore.operators.joins import hot_keys, lookup_join
 from encore.operators.ordinal import ordinal_within_groups
-from encore.session import run_folder
+from encore.session import reliable_checkpoint, run_folder
 from encore.sources import HOLDOUT_SPLITS, SPLITS, read_holdouts, read_split, usable
 from encore.sources.plays import usable_condition
 
@@ -76,9 +76,15 @@ WHERE user_id IS NOT NULL AND track_id IS NOT NULL AND "count" IS NOT NULL
 
 
 def warm_rows(holdout: DataFrame, train: DataFrame) -> DataFrame:
-    """Holdout rows whose user and track both occur in (usable) train rows."""
-    users = train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_train_rows"))
-    tracks = train.groupBy("track_id").agg(F.count(F.lit(1)).alias("_train_rows"))
+    """Holdout rows whose user and track both occur in (usable) train rows.
+
+    The per-user and per-track train counts serve as lookup and as the source
+    of hot keys; each is checkpointed once instead of re-aggregating train.
+    """
+    users = reliable_checkpoint(
+        train.groupBy("user_id").agg(F.count(F.lit(1)).alias("_train_rows")))
+    tracks = reliable_checkpoint(
+        train.groupBy("track_id").agg(F.count(F.lit(1)).alias("_train_rows")))
     kept = lookup_join(holdout, users.select("user_id"), "user_id", "inner",
                        hot=hot_keys(users, "user_id", "_train_rows"))
     kept = lookup_join(kept, tracks.select("track_id"), "track_id", "inner",
