@@ -135,8 +135,9 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def flagged(key: str, flag: str) -> DataFrame:
         counts = holdout.groupBy("split", key).agg(F.count(F.lit(1)).alias("n"))
         known = train.select(key).distinct().withColumn(flag, F.lit(True))
-        return (counts.join(known, key, "left")
-                .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+        # Read twice below (totals and cold ids): flag the distinct ids once.
+        return reliable_checkpoint(counts.join(known, key, "left")
+                                   .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
     users = flagged("user_id", "warm")
     tracks = flagged("track_id", "warm")
