@@ -228,30 +228,44 @@ FROM base JOIN d USING (split) LEFT JOIN pr USING (split)
 
 
 def split_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw split: nulls, zero and negative counts, repeats and ids of unusual form."""
+    """Per raw split: nulls, zero and negative counts, repeats and ids of unusual form.
+
+    One scan: rows are counted per distinct row (map-side partial aggregation
+    collapses copies before the shuffle), those per (user, track) pair, and the
+    pairs per split; every figure is a sum over one of those levels.
+    """
     raw = _all_splits(spark, data_dir)
-    base = raw.groupBy("split").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("user_id").isNull()).alias("null_user_id"),
-        F.count_if(F.col("track_id").isNull()).alias("null_track_id"),
-        F.count_if(F.col("count").isNull()).alias("null_count"),
-        F.count_if(F.col("count") == 0).alias("zero_count"),
-        F.count_if(F.col("count") < 0).alias("negative_count"),
-        F.count_if(odd_track_id()).alias("odd_track_id"),
-        F.count_if(odd_user_id()).alias("odd_user_id"))
     # Grouping keys treat null as equal to null, as the repeat test requires.
-    repeated_rows = (raw.groupBy("split", "user_id", "track_id", "count")
-                     .agg(F.count(F.lit(1)).alias("n"))
-                     .groupBy("split").agg(F.sum(F.col("n") - 1).alias("repeated_rows")))
-    repeated_pairs = (raw.where(F.col("user_id").isNotNull() & F.col("track_id").isNotNull())
-                      .groupBy("split", "user_id", "track_id").agg(F.count(F.lit(1)).alias("n"))
-                      .groupBy("split").agg(F.sum(F.col("n") - 1).alias("repeated_pairs")))
-    return (base.join(repeated_rows, "split").join(repeated_pairs, "split", "left")
-            .select("split", "rows", "null_user_id", "null_track_id", "null_count",
-                    "zero_count", "negative_count",
-                    F.col("repeated_rows").cast("bigint").alias("repeated_rows"),
-                    F.coalesce("repeated_pairs", F.lit(0)).cast("bigint").alias("repeated_pairs"),
-                    "odd_track_id", "odd_user_id"))
+    per_row = raw.groupBy("split", "user_id", "track_id", "count").agg(
+        F.count(F.lit(1)).alias("n"))
+
+    def rows_where(cond):
+        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0)))
+
+    per_pair = per_row.groupBy("split", "user_id", "track_id").agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+        rows_where(F.col("count").isNull()).alias("null_count"),
+        rows_where(F.col("count") == 0).alias("zero_count"),
+        rows_where(F.col("count") < 0).alias("negative_count"))
+
+    def pair_rows_where(cond):
+        return F.sum(F.when(cond, F.col("rows")).otherwise(F.lit(0)))
+
+    full_pair = F.col("user_id").isNotNull() & F.col("track_id").isNotNull()
+    out = per_pair.groupBy("split").agg(
+        F.sum("rows").alias("rows"),
+        pair_rows_where(F.col("user_id").isNull()).alias("null_user_id"),
+        pair_rows_where(F.col("track_id").isNull()).alias("null_track_id"),
+        F.sum("null_count").alias("null_count"),
+        F.sum("zero_count").alias("zero_count"),
+        F.sum("negative_count").alias("negative_count"),
+        (F.sum("rows") - F.sum("distinct_rows")).alias("repeated_rows"),
+        (pair_rows_where(full_pair) - F.count_if(full_pair)).alias("repeated_pairs"),
+        pair_rows_where(odd_track_id()).alias("odd_track_id"),
+        pair_rows_where(odd_user_id()).alias("odd_user_id"))
+    return out.select("split", *[F.col(c).cast("bigint").alias(c) for c in (
+        "rows", "null_user_id", "null_track_id", "null_count", "zero_count", "negative_count",
+        "repeated_rows", "repeated_pairs", "odd_track_id", "odd_user_id")])
 
 
 QUARANTINE_BAD_ROWS_SQL = """
@@ -307,17 +321,15 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: all rows, usable rows, distinct users and tracks, total plays."""
     raw = _all_splits(spark, data_dir)
     ok = usable_condition()
-    counts = raw.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
-                                      F.count_if(ok).alias("usable_rows"),
-                                      F.sum(F.when(ok, F.col("count"))).cast("bigint")
-                                      .alias("plays"))
-    good = raw.where(ok)
-    users = good.groupBy("split").agg(F.countDistinct("user_id").alias("users"))
-    tracks = good.groupBy("split").agg(F.countDistinct("track_id").alias("tracks"))
-    return (counts.join(users, "split", "left").join(tracks, "split", "left")
-            .select("split", "rows", "usable_rows",
-                    F.coalesce("users", F.lit(0)).cast("bigint").alias("users"),
-                    F.coalesce("tracks", F.lit(0)).cast("bigint").alias("tracks"), "plays"))
+    # One scan: null ids of unusable rows drop out of the distinct counts.
+    counts = raw.groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(ok).alias("usable_rows"),
+        F.countDistinct(F.when(ok, F.col("user_id"))).alias("users"),
+        F.countDistinct(F.when(ok, F.col("track_id"))).alias("tracks"),
+        F.sum(F.when(ok, F.col("count"))).cast("bigint").alias("plays"))
+    return counts.select("split", "rows", "usable_rows", F.col("users").cast("bigint"),
+                         F.col("tracks").cast("bigint"), "plays")
 
 
 HOLDOUT_PLAY_ORDER_SQL = """
