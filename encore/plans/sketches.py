@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from encore.operators.joins import hot_keys
+from encore.session import reliable_checkpoint
 from encore.sources import SPLITS, read_split, usable
 
 #: Relative standard deviation of the per-track listener sketch (4096 registers).
@@ -50,7 +51,8 @@ def approx_distinct_listeners_per_track(spark: SparkSession, data_dir: str,
     (track, user) pairs, which a shuffle on the pair spreads evenly.
     """
     train = usable(read_split(spark, data_dir, "train")).select("track_id", "user_id")
-    rows = train.groupBy("track_id").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per track, read three times below: computed once.
+    rows = reliable_checkpoint(train.groupBy("track_id").agg(F.count(F.lit(1)).alias("rows")))
     # Above 1/max_sketched of all rows there can be at most max_sketched tracks.
     heavy = F.broadcast(hot_keys(rows, "track_id", "rows", max_sketched)
                         .join(rows.where(F.col("rows") > sketch_above_rows), "track_id",

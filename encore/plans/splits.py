@@ -183,10 +183,14 @@ FROM v JOIN te USING (user_id, track_id) LEFT JOIN tr USING (user_id, track_id)
 def split_leakage_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(user, track) pairs of a holdout split that also occur in train, and in both holdouts."""
     keys = ["user_id", "track_id"]
-    train = (usable(read_split(spark, data_dir, "train")).groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("train_rows")))
-    hold = (read_holdouts(spark, data_dir).groupBy("split", *keys)
-            .agg(F.count(F.lit(1)).alias("holdout_rows")))
+    # Each input is read once: the holdout pair counts, and the train pair
+    # counts of just the pairs a holdout has, are checkpointed and read twice.
+    hold = reliable_checkpoint(read_holdouts(spark, data_dir).groupBy("split", *keys)
+                               .agg(F.count(F.lit(1)).alias("holdout_rows")))
+    train = reliable_checkpoint(
+        usable(read_split(spark, data_dir, "train")).groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("train_rows"))
+        .join(hold.select(*keys).distinct(), keys, "left_semi"))
     leaked = hold.join(train, keys).select("split", *keys, "train_rows", "holdout_rows")
     val = hold.where(F.col("split") == "validation").select(*keys, F.col("holdout_rows").alias("v"))
     test = hold.where(F.col("split") == "test").select(*keys, F.col("holdout_rows").alias("t"))
