@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 #: sizes, splits skewed shuffle partitions and coalesces small ones.  Streaming
 #: state (one entry per track, user or pair) lives in RocksDB on local disk
 #: rather than in executor memory; a checkpoint keeps the provider it began with.
+#: Spark deletes a checkpoint's files once nothing references its data any more.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
