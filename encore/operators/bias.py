@@ -27,7 +27,8 @@ from encore.session import reliable_checkpoint
 
 @dataclass(frozen=True)
 class BiasModel:
-    """``mean`` is a one-row frame (global_mean); biases are (id, rows, bias)."""
+    """``mean`` is a one-row frame (global_mean), used as a scalar subquery;
+    biases are (id, rows, bias)."""
 
     mean: DataFrame
     track_bias: DataFrame
@@ -47,10 +48,10 @@ def global_mean(stats: DataFrame) -> DataFrame:
 
 def item_bias(stats: DataFrame, mean: DataFrame) -> DataFrame:
     """(track_id, rows, bias, global_mean): each track's mean of count - mu."""
-    mu = F.col("global_mean")
-    return stats.crossJoin(F.broadcast(mean)).select(
+    mu = mean.select("global_mean").scalar()
+    return stats.select(
         "track_id", "rows", ((F.col("plays") - F.col("rows") * mu) / F.col("rows")).alias("bias"),
-        "global_mean")
+        mu.alias("global_mean"))
 
 
 def user_bias(train: DataFrame, track_bias: DataFrame) -> DataFrame:
@@ -61,9 +62,8 @@ def user_bias(train: DataFrame, track_bias: DataFrame) -> DataFrame:
     sums = joined.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"),
                                          F.sum("count").alias("plays"),
                                          F.sum("b_t").alias("sum_b_t"))
-    mu = F.col("global_mean")
-    mean = track_bias.select("global_mean").limit(1)
-    return sums.crossJoin(F.broadcast(mean)).select(
+    mu = track_bias.agg(F.max("global_mean")).scalar()
+    return sums.select(
         "user_id", "rows",
         ((F.col("plays") - F.col("rows") * mu - F.col("sum_b_t")) / F.col("rows")).alias("bias"))
 
@@ -91,7 +91,6 @@ def predict_bias(model: BiasModel, pairs: DataFrame) -> DataFrame:
                       hot=hot_keys(model.track_bias, "track_id", "rows"))
     out = lookup_join(out, ub, "user_id", "left",
                       hot=hot_keys(model.user_bias, "user_id", "rows"))
-    out = out.crossJoin(F.broadcast(model.mean))
-    prediction = (F.col("global_mean") + F.coalesce(F.col("_b_t"), F.lit(0.0))
-                  + F.coalesce(F.col("_b_u"), F.lit(0.0)))
-    return out.withColumn("prediction", prediction).drop("_b_t", "_b_u", "global_mean")
+    prediction = (model.mean.select("global_mean").scalar()
+                  + F.coalesce(F.col("_b_t"), F.lit(0.0)) + F.coalesce(F.col("_b_u"), F.lit(0.0)))
+    return out.withColumn("prediction", prediction).drop("_b_t", "_b_u")

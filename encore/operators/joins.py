@@ -27,13 +27,13 @@ def hot_keys(freq: DataFrame, key: str | list[str], weight: str, n: int = HOT_KE
 
     At most n keys can pass, so the set is safe to broadcast, and it is found
     with a map-side filter against one scalar total -- no global sort and no
-    single task merging every partition's candidates.  Keys below the bar
+    single task merging every partition's candidates; the total is a scalar
+    subquery, computed once.  Keys below the bar
     hold too little to skew a shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    total = freq.agg(F.sum(weight).alias("_total"))
-    return (freq.crossJoin(F.broadcast(total))
-            .where(F.col(weight) * F.lit(n) > F.col("_total")).select(*keys))
+    total = freq.agg(F.sum(weight)).scalar()
+    return freq.where(F.col(weight) * F.lit(n) > total).select(*keys)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str | list[str], how: str = "inner",

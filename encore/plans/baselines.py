@@ -152,9 +152,9 @@ def evaluate_bias(spark: SparkSession, data_dir: str, split: str = "validation")
         F.sqrt(F.sum("sse") / F.sum("n")).alias("rmse"),
         F.count(F.lit(1)).alias("users"),
         F.avg(F.sqrt(F.col("sse") / F.col("n"))).alias("mean_user_rmse"))
-    return (model.mean.crossJoin(overall)
-            .select("global_mean", F.coalesce("scored_rows", F.lit(0)).alias("scored_rows"),
-                    "rmse", "users", "mean_user_rmse"))
+    return overall.select(model.mean.select("global_mean").scalar().alias("global_mean"),
+                          F.coalesce("scored_rows", F.lit(0)).alias("scored_rows"),
+                          "rmse", "users", "mean_user_rmse")
 
 
 def bias_baseline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
