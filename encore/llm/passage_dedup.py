@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,55 +37,90 @@ GAP = 80
 #: Up to this many sentence hashes (8 bytes each) are broadcast; beyond, they are shuffled.
 BROADCAST_HASHES = 500_000
 
-SENTENCE = re.compile(r"[^\s.!?][^\n]*?(?:[.!?]+(?=\s|\Z)|(?=\n)|\Z)")
+#: A sentence ends with its line or with a full stop, question or exclamation mark before white space.
+SENTENCE = re.compile(r"\S[^.!?\n]*(?:[.!?]+(?![\s.!?]|\Z)[^.!?\n]*)*[.!?]*")
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
-def sentence_shingles(sentence: str) -> np.ndarray:
-    """Hashes of the five-word shingles of a sentence in lower case."""
-    found = sentence.lower().encode("utf-8", "replace").split()
-    joined = memoryview(b" ".join(found))
-    ends = np.cumsum([len(w) + 1 for w in found]).tolist()
-    starts = [0, *ends]
-    return np.fromiter((xxhash.xxh64_intdigest(joined[a: b - 1]) for a, b in zip(starts, ends[WIDTH - 1:])), np.uint64)
+class _Text:
+    """A text's sentences of at least ``MIN_SENTENCE`` words, and the hashes of its words' runs."""
 
+    def __init__(self, text: str):
+        found = text.lower().split()
+        self.joined = memoryview(" ".join(found).encode("utf-8", "replace"))
+        self.begins = [0]
+        for word in found:
+            self.begins.append(self.begins[-1] + len(word.encode("utf-8", "replace")) + 1)
+        self.sentences, at = [], 0
+        for m in SENTENCE.finditer(text):
+            n = len(m[0].split())
+            if n >= MIN_SENTENCE:
+                self.sentences.append((m.start(), m.end(), at, n))
+            at += n
+
+    def run(self, at: int, n: int) -> int:
+        return xxhash.xxh64_intdigest(self.joined[self.begins[at]: self.begins[at + n] - 1])
+
+    def units(self) -> list[int]:
+        return [self.run(at, n) - 2 ** 63 for _, _, at, n in self.sentences]
+
+    def shingles(self, at: int, n: int) -> list[int]:
+        digest, joined, begins = xxhash.xxh64_intdigest, self.joined, self.begins
+        return [digest(joined[a: b - 1]) for a, b in zip(begins[at: at + n - WIDTH + 1], begins[at + WIDTH: at + n + 1])]
+
+    def band_keys(self) -> list[list[int]]:
+        """For each sentence its number of different shingles and the least mixed hash of each band."""
+        hashes = [self.shingles(at, n) for _, _, at, n in self.sentences]
+        starts = np.cumsum([0, *map(len, hashes[:-1])])
+        mixed = np.array(list(chain.from_iterable(hashes)), dtype=np.uint64)[:, None] * MIXERS[:BANDS]
+        least = (np.minimum.reduceat(mixed, starts) >> np.uint64(1)).tolist()
+        return [[len(set(own)), *keys] for own, keys in zip(hashes, least)]
+
+
+def _sentences(docs: DataFrame) -> DataFrame:
+    """The sentences of ``docs (doc, text_key, text)``, each with a hash and its band keys."""
+    columns = ["doc", "text_key", "start", "end", "words", "unit", "size", *(f"band{i}" for i in range(BANDS))]
 
-def _sentences(docs: DataFrame, shingles: bool) -> DataFrame:
-    """Sentences of ``docs (doc, text)`` with a hash, and their band keys or all their shingles."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for doc, key, text in zip(batch["doc"], batch["text_key"], batch["text"]):
-                for m in SENTENCE.finditer(text):
-                    n = len(m[0].split())
-                    if n >= MIN_SENTENCE:
-                        found = sentence_shingles(m[0])
-                        unit = xxhash.xxh64_intdigest(found.tobytes()) - 2 ** 63
-                        if shingles:
-                            out.append((unit, np.unique(found).tobytes()))
-                        else:
-                            with np.errstate(over="ignore"):
-                                keys = [int((found * m).min() >> np.uint64(1)) for m in MIXERS[:BANDS]]
-                            out.append((doc, key, m.start(), m.end(), n, unit, *keys))
-                if len(out) > 20_000:
-                    yield pd.DataFrame(out, columns=names)
-                    out = []
-            yield pd.DataFrame(out, columns=names)
-
-    schema = ("unit long, shingles binary" if shingles else
-              "doc long, text_key long, start int, end int, words int, unit long, "
-              + ", ".join(f"band{i} long" for i in range(BANDS)))
-    names = [field.split()[0] for field in schema.split(", ")]
-    return docs.mapInPandas(cut, schema)
+                if (found := _Text(text)).sentences:
+                    out += [(doc, key, start, end, n, unit, *keys) for (start, end, _, n), unit, keys in
+                            zip(found.sentences, found.units(), found.band_keys())]
+            yield pd.DataFrame(out, columns=columns)
+
+    return docs.mapInPandas(cut, ", ".join(
+        f"{c} {'int' if c in ('start', 'end', 'words', 'size') else 'long'}" for c in columns))
+
+
+def _shingle_sets(docs: DataFrame, units: DataFrame) -> DataFrame:
+    """``(unit, shingles)`` of the sentences in ``units``, read from the texts again."""
+    wanted = None
+    if units.count() <= BROADCAST_HASHES:
+        wanted = docs.sparkSession.sparkContext.broadcast(frozenset(r[0] for r in units.collect()))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for text in batch["text"]:
+                found = _Text(text)
+                out += [(unit, np.array(found.shingles(at, n), dtype=np.uint64).tobytes())
+                        for unit, (_, _, at, n) in zip(found.units(), found.sentences)
+                        if wanted is None or unit in wanted.value]
+            yield pd.DataFrame(out, columns=["unit", "shingles"])
+
+    content = docs.select("text").mapInPandas(cut, "unit long, shingles binary")
+    content = content if wanted else content.join(units, "unit", "left_semi")
+    # Copies of a sentence are as many as its documents: they are reduced before the shuffle.
+    return reliable_checkpoint(content.groupBy("unit").agg(F.max("shingles").alias("shingles")))
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs (a, b)`` of sentence hashes whose shingle sets are at least ``SIMILARITY`` alike."""
-    asked = reliable_checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct())
-    small = asked.count() <= BROADCAST_HASHES
-    content = reliable_checkpoint(
-        _sentences(docs, shingles=True).join(F.broadcast(asked) if small else asked, "unit", "left_semi")
-        .groupBy("unit").agg(F.max("shingles").alias("shingles")))
+    if pairs.isEmpty():
+        return pairs
+    content = _shingle_sets(docs, reliable_checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct()))
 
     @F.pandas_udf("double")
     def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -101,15 +137,18 @@ def near_sentences(units: DataFrame, docs: DataFrame) -> DataFrame:
     Two sentences of one component need no comparison, so after the first round
     only bands that still hold several components are compared in pairs.
     """
-    bands = units.select("unit", F.explode(F.array(*[F.struct(F.lit(i).alias("band"), F.col(f"band{i}").alias("key"))
-                                                     for i in range(BANDS)])).alias("b")).select("unit", "b.*")
+    # Sets of unlike sizes cannot be similar, so they need no comparison.
+    alike = lambda a, b: F.least(a, b) >= SIMILARITY * F.greatest(a, b)
+    bands = units.select("unit", "size", F.explode(F.array(*[F.struct(F.lit(i).alias("band"), F.col(f"band{i}").alias("key"))
+                                                     for i in range(BANDS)])).alias("b")).select("unit", "size", "b.*")
     full = bands.groupBy("band", "key").agg(F.min("unit").alias("first"), F.max("unit").alias("last"),
-                                            F.count("*").alias("n")).where("first < last")
+                                            F.min_by("size", "unit").alias("first_size"), F.count("*").alias("n")
+                                            ).where("first < last")
     full = reliable_checkpoint(full)
-    members = reliable_checkpoint(lookup_join(bands, full.select("band", "key", "first"), ["band", "key"],
+    members = reliable_checkpoint(lookup_join(bands, full.select("band", "key", "first", "first_size"), ["band", "key"],
                                               hot=hot_keys(full, ["band", "key"], "n")))
     links = reliable_checkpoint(_similar(
-        members.where("unit != first").select(F.col("first").alias("a"), F.col("unit").alias("b")).distinct(), docs))
+        members.where((F.col("unit") != F.col("first")) & alike("size", "first_size")).select(F.col("first").alias("a"), F.col("unit").alias("b")).distinct(), docs))
     parts = connected_components(links).select(F.col("node").alias("unit"), "component")
     placed = members.join(parts, "unit", "left").withColumn("component", F.coalesce("component", "unit"))
     # One member per band and component stands for those already joined to it only if it is alone;
@@ -117,11 +156,14 @@ def near_sentences(units: DataFrame, docs: DataFrame) -> DataFrame:
     divided = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                 F.count("*").alias("n")).where("low < high and n > 2")
     apart = reliable_checkpoint(placed.join(divided.select("band", "key"), ["band", "key"])
-                                .select("band", "key", "unit", "component", "first"))
-    other = apart.select("band", "key", F.col("unit").alias("b"), F.col("component").alias("of_b"))
+                                .select("band", "key", "unit", "size", "component", "first"))
+    other = apart.select("band", "key", F.col("unit").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b"))
     rest = (apart.withColumnRenamed("unit", "a").join(other, ["band", "key"])
-            .where("a < b and component != of_b and a != first").select("a", "b").distinct())
-    return connected_components(links.union(_similar(reliable_checkpoint(rest), docs))).withColumnRenamed("node", "unit")
+            .where("a < b and component != of_b and a != first").where(alike("size", "size_b")).select("a", "b").distinct())
+    rest = reliable_checkpoint(rest)
+    if not rest.isEmpty():
+        parts = connected_components(links.union(_similar(rest, docs))).withColumnRenamed("node", "unit")
+    return parts
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -138,10 +180,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     last = 2 ** 63 - 1
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("doc"),
                        F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")).where("text is not null")
-    found = reliable_checkpoint(_sentences(docs, shingles=False))
+    found = reliable_checkpoint(_sentences(docs))
     units = reliable_checkpoint(found.groupBy("unit").agg(
         F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"),
-        *[F.min(f"band{i}").alias(f"band{i}") for i in range(BANDS)]))
+        F.min("size").alias("size"), *[F.min(f"band{i}").alias(f"band{i}") for i in range(BANDS)]))
     near = near_sentences(units, docs)
     classes = (units.join(near, "unit", "left").withColumn("component", F.coalesce("component", "unit")))
     merged = (classes.where("component != unit or first < last").select("component").distinct())
