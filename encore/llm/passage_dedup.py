@@ -2,10 +2,8 @@
 
 The smallest paragraphs that survive being quoted are whole sentences, so these
 are the units compared.  Equal sentences are grouped first.  Different ones
-that share a least hash of their five-word shingles meet in a band; each is
-compared with one member of its band, then bands whose members are still apart
-are compared across components.  Links need an exact Jaccard similarity.  Of
-every connected component the first document keeps its sentence, and sentences
+that share a least hash of their five-word shingles meet in a band and are compared
+with its head.  Links need an exact Jaccard similarity.  Of every connected component the first document keeps its sentence, and sentences
 removed next to each other form a passage.
 """
 
@@ -30,6 +28,8 @@ WIDTH, SIMILARITY = 5, 0.8
 #: Bands of one least hash each: copies at the threshold meet with 1 - (1 - 0.8) ** 2 = 96 %,
 #: and a passage has several sentences.
 BANDS = 2
+#: Strict bands: copies at the threshold share one with 1 - (1 - 0.8 ** 3) ** 8 = 99.7 %.
+STRICT_BANDS, STRICT_ROWS = 8, 3
 #: Words of the shortest sentence compared, and of the shortest passage removed.
 MIN_SENTENCE, MIN_PASSAGE = 8, 20
 #: Removed sentences at most this many characters apart belong to one passage.
@@ -69,17 +69,16 @@ class _Text:
         return [digest(joined[a: b - 1]) for a, b in zip(begins[at: at + n - WIDTH + 1], begins[at + WIDTH: at + n + 1])]
 
     def band_keys(self) -> list[list[int]]:
-        """For each sentence its number of different shingles and the least mixed hash of each band."""
+        """The least mixed shingle hash of each band, for each sentence."""
         hashes = [self.shingles(at, n) for _, _, at, n in self.sentences]
         starts = np.cumsum([0, *map(len, hashes[:-1])])
         mixed = np.array(list(chain.from_iterable(hashes)), dtype=np.uint64)[:, None] * MIXERS[:BANDS]
-        least = (np.minimum.reduceat(mixed, starts) >> np.uint64(1)).tolist()
-        return [[len(set(own)), *keys] for own, keys in zip(hashes, least)]
+        return (np.minimum.reduceat(mixed, starts) >> np.uint64(1)).tolist()
 
 
 def _sentences(docs: DataFrame) -> DataFrame:
     """The sentences of ``docs (doc, text_key, text)``, each with a hash and its band keys."""
-    columns = ["doc", "text_key", "start", "end", "words", "unit", "size", *(f"band{i}" for i in range(BANDS))]
+    columns = ["doc", "text_key", "start", "end", "words", "unit", *(f"band{i}" for i in range(BANDS))]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -91,7 +90,7 @@ def _sentences(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=columns)
 
     return docs.mapInPandas(cut, ", ".join(
-        f"{c} {'int' if c in ('start', 'end', 'words', 'size') else 'long'}" for c in columns))
+        f"{c} {'int' if c in ('start', 'end', 'words') else 'long'}" for c in columns))
 
 
 def _shingle_sets(docs: DataFrame, units: DataFrame) -> DataFrame:
@@ -116,12 +115,8 @@ def _shingle_sets(docs: DataFrame, units: DataFrame) -> DataFrame:
     return reliable_checkpoint(content.groupBy("unit").agg(F.max("shingles").alias("shingles")))
 
 
-def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, content: DataFrame) -> DataFrame:
     """The ``pairs (a, b)`` of sentence hashes whose shingle sets are at least ``SIMILARITY`` alike."""
-    if pairs.isEmpty():
-        return pairs
-    content = _shingle_sets(docs, reliable_checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("unit")).distinct()))
-
     @F.pandas_udf("double")
     def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
         sets = ((set(memoryview(x).cast("Q")), set(memoryview(y).cast("Q"))) for x, y in zip(a, b))
@@ -131,39 +126,44 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return (pairs.join(side("a"), "a").join(side("b"), "b").where(jaccard("sa", "sb") >= SIMILARITY).select("a", "b"))
 
 
+def _strict_keys(content: DataFrame) -> DataFrame:
+    """``(unit, key)`` for ``STRICT_BANDS`` bands of ``STRICT_ROWS`` least hashes each."""
+    mixers = np.random.default_rng(1).integers(2 ** 62, size=STRICT_BANDS * STRICT_ROWS).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            least = [(np.frombuffer(s, dtype=np.uint64)[:, None] * mixers).min(axis=0).reshape(STRICT_BANDS, STRICT_ROWS)
+                     for s in batch["shingles"]]
+            yield pd.DataFrame([(unit, xxhash.xxh64_intdigest(row.tobytes(), band) - 2 ** 63)
+                                for unit, rows in zip(batch["unit"], least) for band, row in enumerate(rows)],
+                               columns=["unit", "key"])
+
+    return content.mapInPandas(keys, "unit long, key long")
+
+
 def near_sentences(units: DataFrame, docs: DataFrame) -> DataFrame:
     """``(unit, component)`` for the sentences of ``units`` that have a similar, different one.
 
-    Two sentences of one component need no comparison, so after the first round
-    only bands that still hold several components are compared in pairs.
+    A loose band brings together all sentences that may be similar; only these
+    are read again.  Within a loose band, and within strict bands that only very
+    similar sentences share, each is compared with the band's least member.  So
+    comparisons grow with the sentences, however many share a phrase.
     """
-    # Sets of unlike sizes cannot be similar, so they need no comparison.
-    alike = lambda a, b: F.least(a, b) >= SIMILARITY * F.greatest(a, b)
-    bands = units.select("unit", "size", F.explode(F.array(*[F.struct(F.lit(i).alias("band"), F.col(f"band{i}").alias("key"))
-                                                     for i in range(BANDS)])).alias("b")).select("unit", "size", "b.*")
-    full = bands.groupBy("band", "key").agg(F.min("unit").alias("first"), F.max("unit").alias("last"),
-                                            F.min_by("size", "unit").alias("first_size"), F.count("*").alias("n")
-                                            ).where("first < last")
-    full = reliable_checkpoint(full)
-    members = reliable_checkpoint(lookup_join(bands, full.select("band", "key", "first", "first_size"), ["band", "key"],
-                                              hot=hot_keys(full, ["band", "key"], "n")))
-    links = reliable_checkpoint(_similar(
-        members.where((F.col("unit") != F.col("first")) & alike("size", "first_size")).select(F.col("first").alias("a"), F.col("unit").alias("b")).distinct(), docs))
-    parts = connected_components(links).select(F.col("node").alias("unit"), "component")
-    placed = members.join(parts, "unit", "left").withColumn("component", F.coalesce("component", "unit"))
-    # One member per band and component stands for those already joined to it only if it is alone;
-    # the others may be closer, so all members of a divided band are compared across components.
-    divided = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                F.count("*").alias("n")).where("low < high and n > 2")
-    apart = reliable_checkpoint(placed.join(divided.select("band", "key"), ["band", "key"])
-                                .select("band", "key", "unit", "size", "component", "first"))
-    other = apart.select("band", "key", F.col("unit").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("size_b"))
-    rest = (apart.withColumnRenamed("unit", "a").join(other, ["band", "key"])
-            .where("a < b and component != of_b and a != first").where(alike("size", "size_b")).select("a", "b").distinct())
-    rest = reliable_checkpoint(rest)
-    if not rest.isEmpty():
-        parts = connected_components(links.union(_similar(rest, docs))).withColumnRenamed("node", "unit")
-    return parts
+    bands = units.select("unit", F.explode(F.array(*[F.struct(F.lit(i).alias("band"), F.col(f"band{i}").alias("key"))
+                                                     for i in range(BANDS)])).alias("b")).select("unit", "b.*")
+    full = reliable_checkpoint(bands.groupBy("band", "key").agg(
+        F.min("unit").alias("first"), F.max("unit").alias("last"), F.count("*").alias("n")).where("first < last"))
+    members = reliable_checkpoint(lookup_join(bands, full.select("band", "key", "first"), ["band", "key"],
+                                              hot=hot_keys(full, ["band", "key"], "n")).select("unit", "first"))
+    content = _shingle_sets(docs, reliable_checkpoint(members.select("unit").distinct()))
+    strict = reliable_checkpoint(_strict_keys(content))
+    heads = strict.groupBy("key").agg(F.min("unit").alias("first"), F.max("unit").alias("last"),
+                                      F.count("*").alias("n")).where("first < last")
+    heads = reliable_checkpoint(heads)
+    close = lookup_join(strict, heads.select("key", "first"), "key", hot=hot_keys(heads, "key", "n"))
+    pairs = (members.union(close.select("unit", "first")).where("unit != first")
+             .select(F.col("first").alias("a"), F.col("unit").alias("b")).distinct())
+    return connected_components(_similar(pairs, content)).withColumnRenamed("node", "unit")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -183,7 +183,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = reliable_checkpoint(_sentences(docs))
     units = reliable_checkpoint(found.groupBy("unit").agg(
         F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"),
-        F.min("size").alias("size"), *[F.min(f"band{i}").alias(f"band{i}") for i in range(BANDS)]))
+        *[F.min(f"band{i}").alias(f"band{i}") for i in range(BANDS)]))
     near = near_sentences(units, docs)
     classes = (units.join(near, "unit", "left").withColumn("component", F.coalesce("component", "unit")))
     merged = (classes.where("component != unit or first < last").select("component").distinct())
