@@ -73,7 +73,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprints and the groups of documents within two bits of each other."""
-    return simhash_groups(_read(spark, data_dir, "documents"))
+    return simhash_groups(_read(spark, data_dir, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,11 +157,11 @@ def near_fingerprints(prints: DataFrame, bits: int) -> DataFrame:
 
 def simhash_groups(docs: DataFrame, width: int = 3, bits: int = 2, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
-    """``(id, fingerprint, component_id, text_hash)`` for every row of ``docs``.
+    """``(id, fingerprint, component_id, text_hash, group_key)`` for every row of ``docs``.
 
     Texts are compared in ASCII lower case.  Documents whose fingerprints differ
     in at most ``bits`` bits are linked; ``component_id`` is the least id that
-    links can reach.  Texts without words, null included, have fingerprint 0 and
+    links can reach, and ``group_key`` tells groups apart where ids repeat.  Texts without words, null included, have fingerprint 0 and
     are linked like others.  Rows with a null id are grouped too, but a null is
     never a component's id unless no other is there.
     """
@@ -179,10 +179,10 @@ def simhash_groups(docs: DataFrame, width: int = 3, bits: int = 2, id_col: str =
     grouped = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     least = grouped.groupBy("component").agg(F.min("_least").alias("component_id"))
-    named = reliable_checkpoint(grouped.join(least, "component").select("fingerprint", "component_id"))
+    named = reliable_checkpoint(grouped.join(least, "component").select("fingerprint", "component_id", F.col("component").alias("group_key")))
     return rows.join(named, "fingerprint").select(
         F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id",
-        "text_hash")
+        "text_hash", "group_key")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, bits: int = 2, id_col: str = "doc_id",
@@ -193,7 +193,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, bits: int = 2, id_col:
     """
     groups = simhash_groups(docs, width, bits, id_col, text_col)
     # The group's representative is known by id and text, whatever else its row holds.
-    kept = groups.groupBy("component_id").agg(F.min("text_hash").alias("_any"), F.min(
+    kept = groups.groupBy("group_key", "component_id").agg(F.min("text_hash").alias("_any"), F.min(
         F.when(F.col(id_col) == F.col("component_id"), F.col("text_hash"))).alias("_own"))
     kept = kept.select(F.col("component_id").alias("_id"), F.coalesce("_own", "_any").alias("_hash"))
     same = F.col(f"d.{id_col}").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(f"d.{text_col}")) == F.col("_hash"))

@@ -50,8 +50,11 @@ def token_counts(docs: DataFrame, vocabulary: str, cache_dir: str, id_col: str =
     picked = missing.groupBy("_digest").agg(F.min("_pick").alias("_pick"))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load(content.value, version)
+        tokenizer, seen = load(content.value, version), set()
         for batch in batches:
+            # Rows that repeat an id and a text are picked together and meet in one task.
+            batch = batch[~batch["_digest"].isin(seen)].drop_duplicates("_digest")
+            seen.update(batch["_digest"])
             yield pd.DataFrame({"digest": batch["_digest"], "tokenizer": version,
                                 "n_tokens": [len(tokenizer.ids(t)) for t in batch["_text"]]})
 
@@ -60,7 +63,7 @@ def token_counts(docs: DataFrame, vocabulary: str, cache_dir: str, id_col: str =
     (texts.select("_digest", "_pick", "_text")
      .join(picked.hint("shuffle_hash"), ["_digest", "_pick"], "left_semi")
      .mapInPandas(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_dir))
-    # Rows that repeat an id and a text are picked together, hence the grouping.
+    # Runs that append at the same time may store a text twice, hence the grouping.
     counts = (spark.read.schema(CACHE_SCHEMA).parquet(cache_dir).where(F.col("tokenizer") == version)
               .groupBy(F.col("digest").alias("_digest")).agg(F.max("n_tokens").alias("n_tokens")))
     return rows.join(counts, "_digest").select(F.col("_id").alias(id_col), "n_bytes", "n_tokens")
