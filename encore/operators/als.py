@@ -29,6 +29,8 @@ from encore.operators.dictionary import (
 from encore.session import ensure_checkpoint_dir
 
 SEED = 125
+#: Training rows for each block of track factors.
+ROWS_PER_ITEM_BLOCK = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,9 @@ def fit_als(encoded: DataFrame, rank: int, reg: float, max_iter: int = 5, alpha:
     """Fit implicit ALS on (user_idx, track_idx, count) rows, repeats counted.
 
     Factors are checkpointed to the shared folder every ``checkpoint_interval``
-    sweeps, so a lost executor does not replay the whole fit.  Users and
-    tracks are split into one block per core unless given.
+    sweeps, so a lost executor does not replay the whole fit.  Users
+    are split into one block per core and tracks into one per ``ROWS_PER_ITEM_BLOCK``
+    rows unless given: top-k lists merge candidates from every item block.
     """
     spark = encoded.sparkSession
     ensure_checkpoint_dir(spark)
@@ -57,7 +60,7 @@ def fit_als(encoded: DataFrame, rank: int, reg: float, max_iter: int = 5, alpha:
     als = ALS(userCol="user_idx", itemCol="track_idx", ratingCol="count", rank=rank,
               regParam=reg, maxIter=max_iter, alpha=alpha, implicitPrefs=True,
               coldStartStrategy="drop", seed=seed, nonnegative=False,
-              numUserBlocks=num_user_blocks or blocks, numItemBlocks=num_item_blocks or blocks,
+              numUserBlocks=num_user_blocks or blocks, numItemBlocks=num_item_blocks or 1 + encoded.count() // ROWS_PER_ITEM_BLOCK,
               checkpointInterval=checkpoint_interval)
     return als.fit(encoded.select("user_idx", "track_idx",
                                   F.col("count").cast("float").alias("count")))

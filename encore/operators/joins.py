@@ -66,10 +66,9 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str | list[str], how:
         # A null key matches nothing: such rows leave before any shuffle.
         facts = facts.where(~null_key)
     tagged = facts.join(F.broadcast(hot_lookup), keys, "left")
-    # A hot row's salt comes from its position in its input partition, so even
-    # identical copies of one row spread, and a rerun of a lost task, reading
-    # the same split in the same order, picks the same salts.
-    spread_by = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(spread))
+    # A hot row's salt is a hash of the row itself, so a rerun of a lost task picks
+    # the same salts in whatever order it reads its rows.
+    spread_by = F.pmod(F.xxhash64(*facts.columns), F.lit(spread))
     # Rows with a null key match nothing either; salted, they spread like hot rows.
     tagged = tagged.withColumn("_salt", F.when(F.col("_hot") | null_key, spread_by + 1)
                                .otherwise(F.lit(0)))

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hash_bucket(cols: list[str], salt: str, buckets: int = 100) -> Column:
-    """A bucket in ``[0, buckets)`` from an md5 hash of the columns and a salt.
+def hash_share(cols: list[str], salt: str) -> Column:
+    """A number in ``[0, 1)`` from an md5 hash of the columns and a salt.
 
     Unlike ``DataFrame.sample`` it does not depend on how the data is
     partitioned, and any SQL engine with md5 can reproduce it.
     """
     digest = F.md5(F.concat_ws("|", *[F.col(c).cast("string") for c in cols], F.lit(salt)))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(2.0 ** 32)
 
 
 def sample_interactions(df: DataFrame, fraction: float = 0.1, seed: int = 125,
@@ -22,8 +22,8 @@ def sample_interactions(df: DataFrame, fraction: float = 0.1, seed: int = 125,
 
     ``bernoulli`` uses Spark's seeded sampler: every row, repeats included, is
     an independent draw, and the choice is repeatable for the same input
-    files and partitioning.  ``hash`` keeps rows whose salted hash bucket is
-    below ``fraction * 100``; identical rows share a fate.
+    files and partitioning.  ``hash`` keeps rows whose salted hash, as a share
+    of its range, is below ``fraction``; identical rows share a fate.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
@@ -31,7 +31,7 @@ def sample_interactions(df: DataFrame, fraction: float = 0.1, seed: int = 125,
         return df.sample(withReplacement=False, fraction=fraction, seed=seed)
     if method == "hash":
         cols = cols or df.columns
-        return df.where(hash_bucket(cols, f"sample{seed}") < F.lit(round(fraction * 100)))
+        return df.where(hash_share(cols, f"sample{seed}") < F.lit(float(fraction)))
     raise ValueError(f"unknown sampling method {method!r}")
 
 

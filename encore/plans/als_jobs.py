@@ -7,6 +7,7 @@ keeps tracks the model has never seen, as it should.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from functools import reduce
 
@@ -231,15 +232,20 @@ GRID_RMSE_SCHEMA = T.StructType([
 
 
 def _run_grid(spark: SparkSession, data_dir: str, results_dir: str, ranks, regs, measure,
-              schema: T.StructType) -> DataFrame:
+              schema: T.StructType, kind: str) -> DataFrame:
     """Fit each (rank, reg) cell missing from ``results_dir`` and record its row there
-    as soon as it is measured; return all recorded rows."""
+    as soon as it is measured; return the rows of this grid.
+
+    A cell is known by its rank, reg, the input folder and ``kind``, which names
+    the measure and its settings, so another ``k`` or input never reads its row.
+    """
+    key = hashlib.sha256(f"{kind}|{data_dir}".encode()).hexdigest()[:12]
     prepared = None
     validation = None
     try:
         for rank in ranks:
             for reg in regs:
-                cell = os.path.join(results_dir, f"cell-r{rank}-g{reg}")
+                cell = os.path.join(results_dir, f"cell-r{rank}-g{reg}-{key}")
                 if path_exists(spark, os.path.join(cell, "_SUCCESS")):
                     continue
                 if prepared is None:
@@ -253,7 +259,7 @@ def _run_grid(spark: SparkSession, data_dir: str, results_dir: str, ranks, regs,
         if prepared is not None:
             prepared.release()
             validation.release()
-    cells = [os.path.join(results_dir, f"cell-r{r}-g{g}") for r in ranks for g in regs]
+    cells = [os.path.join(results_dir, f"cell-r{r}-g{g}-{key}") for r in ranks for g in regs]
     return spark.read.schema(schema).parquet(*cells)
 
 
@@ -266,7 +272,7 @@ def grid_search_als(spark: SparkSession, data_dir: str, results_dir: str | None
     """
     results_dir = results_dir or run_folder(spark, "als-grid")
     return _run_grid(spark, data_dir, results_dir, ranks, regs,
-                     lambda fm, v: _ranking_row(fm, v, k), GRID_SCHEMA)
+                     lambda fm, v: _ranking_row(fm, v, k), GRID_SCHEMA, f"ranking@{k}")
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +283,7 @@ def als_grid_rmse(spark: SparkSession, data_dir: str, results_dir: str | None =
                   ranks=GRID_RANKS, regs=GRID_REGS) -> DataFrame:
     """Validation RMSE of ALS on all of train over the rows it can score, per grid cell."""
     results_dir = results_dir or run_folder(spark, "als-grid-rmse")
-    return _run_grid(spark, data_dir, results_dir, ranks, regs, _rmse_row, GRID_RMSE_SCHEMA)
+    return _run_grid(spark, data_dir, results_dir, ranks, regs, _rmse_row, GRID_RMSE_SCHEMA, "rmse")
 
 
 def best_config(grid: DataFrame) -> DataFrame:

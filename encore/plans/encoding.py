@@ -90,14 +90,14 @@ def sample_train_rows(spark: SparkSession, data_dir: str, fraction: float = 0.1,
 HASH_SAMPLE_TRAIN_ROWS_SQL = """
 SELECT user_id, track_id, "count" FROM plays_train
 WHERE CAST('0x' || substr(md5(concat_ws('|', user_id, track_id, CAST("count" AS VARCHAR),
-                                        'sample125')), 1, 8) AS BIGINT) % 100 < 10
+                                        'sample125')), 1, 8) AS BIGINT) / 4294967296 < 0.1
 """
 
 
 def hash_sample_train_rows(spark: SparkSession, data_dir: str, fraction: float = 0.1,
                            seed: int = 125) -> DataFrame:
     """A 10% train sample that does not depend on partitioning: rows whose salted
-    md5 bucket is below 10, so any engine with md5 draws the same rows."""
+    md5 hash lies in the first tenth of its range, so any engine with md5 draws the same rows."""
     return sample_interactions(read_split(spark, data_dir, "train"), fraction, seed,
                                method="hash", cols=["user_id", "track_id", "count"])
 
@@ -107,13 +107,13 @@ WITH u AS ({USER_DICTIONARY_SQL}), t AS ({TRACK_DICTIONARY_SQL})
 SELECT u.user_idx, t.track_idx, v."count"
 FROM plays_validation v LEFT JOIN u USING (user_id) LEFT JOIN t USING (track_id)
 WHERE v.user_id IS NOT NULL AND v.track_id IS NOT NULL AND v."count" IS NOT NULL
-ORDER BY u.user_idx NULLS FIRST, t.track_idx NULLS FIRST, v."count" LIMIT 5
+ORDER BY u.user_idx NULLS LAST, t.track_idx NULLS LAST, v."count" LIMIT 5
 """
 
 
 def preview_encoded_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five validation rows encoded with the train dictionaries, unknown
-    ids as null indexes, ordered by user_idx, track_idx and count (nulls first)."""
+    ids as null indexes, ordered by user_idx, track_idx and count; known ids come first."""
     encoded = encode_holdout(spark, data_dir).where(F.col("split") == "validation")
-    return preview(encoded.select("user_idx", "track_idx", "count"), 5,
-                   ["user_idx", "track_idx", "count"])
+    return (encoded.select("user_idx", "track_idx", "count")
+            .orderBy(F.asc_nulls_last("user_idx"), F.asc_nulls_last("track_idx"), "count").limit(5))

@@ -13,16 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from encore.operators.joins import hot_keys
-from encore.session import reliable_checkpoint
 from encore.sources import SPLITS, read_split, usable
 
-#: Relative standard deviation of the per-track listener sketch (4096 registers).
-LISTENER_RSD = 0.02
-#: Tracks with more rows than this have their listeners sketched ...
-SKETCH_ABOVE_ROWS = 10_000
-#: ... up to this many of the largest such tracks (a broadcast-sized set).
-MAX_SKETCHED = 10_000
+#: Binary logarithm of the registers in a track's listener sketch (about 1.6% standard error).
+LISTENER_LOG_REGISTERS = 12
 #: Relative standard deviation of the split-level sketches.
 SPLIT_RSD = 0.01
 #: percentile_approx accuracy: rank error at most N / accuracy.
@@ -37,33 +31,16 @@ def _usable_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_listeners_per_track(spark: SparkSession, data_dir: str,
-                                        rsd: float = LISTENER_RSD,
-                                        sketch_above_rows: int = SKETCH_ABOVE_ROWS,
-                                        max_sketched: int = MAX_SKETCHED) -> DataFrame:
+                                        log_registers: int = LISTENER_LOG_REGISTERS) -> DataFrame:
     """Every train track with an estimate of its distinct listeners.
 
-    A fixed-size sketch miscounts tiny groups (one register collision among
-    five listeners is a 20% error), while exact counting of a hot track's
-    listeners is what the sketch saves.  So tracks with more than
-    ``sketch_above_rows`` rows and more than 1/``max_sketched`` of all rows
-    (at most ``max_sketched`` of them) are sketched, in bounded state per
-    track, and every other track is counted exactly from its deduplicated
-    (track, user) pairs, which a shuffle on the pair spreads evenly.
+    One sketch serves all tracks: it lists its first few listeners exactly and
+    turns into a fixed number of registers as it fills, so rare tracks are not
+    miscounted and a hot one needs no more memory.
     """
-    train = usable(read_split(spark, data_dir, "train")).select("track_id", "user_id")
-    # One row per track, read three times below: computed once.
-    rows = reliable_checkpoint(train.groupBy("track_id").agg(F.count(F.lit(1)).alias("rows")))
-    # Above 1/max_sketched of all rows there can be at most max_sketched tracks.
-    heavy = F.broadcast(hot_keys(rows, "track_id", "rows", max_sketched)
-                        .join(rows.where(F.col("rows") > sketch_above_rows), "track_id",
-                              "left_semi"))
-    sketched = (train.join(heavy, "track_id", "left_semi").groupBy("track_id")
-                .agg(F.approx_count_distinct("user_id", rsd).alias("listeners_estimate")))
-    exact = (train.join(heavy, "track_id", "left_anti").distinct().groupBy("track_id")
-             .agg(F.count(F.lit(1)).alias("listeners_estimate")))
-    return sketched.unionByName(exact).select(
-        "track_id", F.greatest("listeners_estimate", F.lit(1)).cast("bigint")
-        .alias("listeners_estimate"))
+    train = usable(read_split(spark, data_dir, "train"))
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_registers))
+    return train.groupBy("track_id").agg(sketch.alias("listeners_estimate"))
 
 
 def approx_play_count_quantiles(spark: SparkSession, data_dir: str, quantiles=QUANTILES,

@@ -13,10 +13,8 @@ def data(sf01):
     return sf01
 
 
-@pytest.mark.parametrize("sketch_above", [10_000, 50])
-def test_listener_estimates_within_bounds(spark, data, sketch_above):
-    job = sketches.approx_distinct_listeners_per_track(spark, data,
-                                                       sketch_above_rows=sketch_above)
+def test_listener_estimates_within_bounds(spark, data):
+    job = sketches.approx_distinct_listeners_per_track(spark, data)
     got = {r.track_id: r.listeners_estimate for r in job.collect()}
     exact, _ = duck(data, f"SELECT track_id, count(DISTINCT user_id) FROM plays_train "
                           f"WHERE {USABLE} GROUP BY track_id")
