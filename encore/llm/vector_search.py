@@ -26,6 +26,8 @@ from encore.session import reliable_checkpoint
 SAMPLE, PROBES, BRANCHES = 20_000, 300, 8
 #: Vectors per leaf aimed at, most leaves, and most vectors that one task compares at once.
 PER_LEAF, MAX_LEAVES, BLOCK = 400, 4096, 20_000
+#: Queries whose visits are listed at once.
+SENT = 32
 
 
 class Tree:
@@ -157,10 +159,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, recall: f
         tree, visits = shared.value
         for batch in batches:
             if len(batch):
-                out = [(key, v, leaf, block)
-                       for key, v, q in zip(batch["_key"], batch["_v"], lift(np.stack(batch["_v"])))
-                       for leaf in tree.best_bins(q[:], visits) for block in range(blocks.get(leaf, 0))]
-                yield pd.DataFrame(out, columns=["_key", "_v", "leaf", "block"])
+                # A query goes out once per leaf it visits, so a few are sent at a time.
+                lifted = lift(np.stack(batch["_v"]))
+                for at in range(0, len(batch), SENT):
+                    out = [(key, v, leaf, block) for key, v, q in
+                           zip(batch["_key"][at: at + SENT], batch["_v"][at: at + SENT], lifted[at: at + SENT])
+                           for leaf in tree.best_bins(q, visits) for block in range(blocks.get(leaf, 0))]
+                    yield pd.DataFrame(out, columns=["_key", "_v", "leaf", "block"])
 
     visited = (asked.select("_key", "_v").dropDuplicates(["_key"])
                .mapInPandas(visit, "_key long, _v array<double>, leaf long, block long"))
