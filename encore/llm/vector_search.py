@@ -4,6 +4,7 @@ The tree is fitted on a bounded sample and broadcast; every vector is filed
 under one leaf.  A query visits leaves best-bin-first: a priority queue holds
 the branches seen so far, nearest centre first.  How many leaves it visits is
 calibrated on the sample: widened until the recall aimed at is reached.
+Neighbouring leaves are stored in one block, which is compared as a whole.
 
 Searching for the largest inner product becomes a nearest-point search with
 one more coordinate, which lifts all vectors to the same length.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -26,8 +28,8 @@ from encore.session import reliable_checkpoint
 SAMPLE, PROBES, BRANCHES = 20_000, 300, 8
 #: Vectors per leaf aimed at, most leaves, and most vectors that one task compares at once.
 PER_LEAF, MAX_LEAVES, BLOCK = 400, 4096, 20_000
-#: Queries whose visits are listed at once.
-SENT = 32
+#: Blocks that even a small table is cut into, and queries whose visits are listed at once.
+FEWEST_BLOCKS, SENT = 16, 256
 
 
 class Tree:
@@ -74,15 +76,15 @@ class Tree:
 
     def best_bins(self, query: np.ndarray, visits: int) -> list[int]:
         """The first ``visits`` leaves reached when the nearest open branch is always followed."""
-        distance = ((self.matrix - query) ** 2).sum(axis=1)
+        distance = ((self.matrix - query) ** 2).sum(axis=1).tolist()
         queue, leaves = [(0.0, 0)], []
         while queue and len(leaves) < visits:
             _, node = heapq.heappop(queue)
             if self.children[node] is None:
                 leaves.append(node)
             else:
-                for child in self.children[node]:
-                    heapq.heappush(queue, (distance[child], int(child)))
+                for child in self.children[node].tolist():
+                    heapq.heappush(queue, (distance[child], child))
         return leaves
 
 
@@ -96,6 +98,26 @@ def calibrated_visits(tree: Tree, points: np.ndarray, queries: np.ndarray, k: in
     return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]) if len(needed) else 1
 
 
+def leaf_blocks(sizes: dict[int, int]) -> dict[int, tuple[int, int]]:
+    """The first block and the number of blocks of every leaf, given the leaves' vector counts.
+
+    Neighbouring small leaves share a block, so that a query that visits
+    several of them is sent once; a leaf with many vectors has several blocks.
+    """
+    full = min(BLOCK, -(-sum(sizes.values()) // FEWEST_BLOCKS))
+    places, following, room = {}, 0, 0
+    for leaf, size in sorted(sizes.items()):
+        if size <= room:
+            places[leaf] = (following - 1, 1)
+            room -= size
+        else:
+            needed = -(-size // full)
+            places[leaf] = (following, needed)
+            following += needed
+            room = full - size if needed == 1 else 0
+    return places
+
+
 def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     rest = np.maximum(longest ** 2 - (vectors ** 2).sum(axis=1), 0)
     return np.column_stack([vectors, np.sqrt(rest)])
@@ -150,48 +172,53 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, recall: f
                 yield batch[["_id", "_v"]].assign(leaf=leaf)
 
     filed = reliable_checkpoint(kept.select("_id", "_v").mapInPandas(file, "_id long, _v array<double>, leaf long"))
-    # A row per leaf; a leaf with many vectors is compared in several blocks.
-    blocks = {r["leaf"]: -(-r["count"] // BLOCK) for r in filed.groupBy("leaf").count().collect()}
-    cut = spark.createDataFrame([*blocks.items()], "leaf long, blocks long")
-    filed = filed.join(F.broadcast(cut), "leaf").withColumn("block", F.pmod(F.xxhash64("_id"), F.col("blocks")))
+    # A row per leaf, of which there are at most about twice MAX_LEAVES.
+    places = leaf_blocks({r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()})
+    cut = spark.createDataFrame([(leaf, *place) for leaf, place in places.items()], "leaf long, first long, n long")
+    filed = filed.join(F.broadcast(cut), "leaf").select(
+        (F.col("first") + F.pmod(F.xxhash64("_id"), F.col("n"))).alias("block"), "_id", "_v")
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tree, visits = shared.value
         for batch in batches:
-            if len(batch):
-                # A query goes out once per leaf it visits, so a few are sent at a time.
-                lifted = lift(np.stack(batch["_v"]))
-                for at in range(0, len(batch), SENT):
-                    out = [(key, v, leaf, block) for key, v, q in
-                           zip(batch["_key"][at: at + SENT], batch["_v"][at: at + SENT], lifted[at: at + SENT])
-                           for leaf in tree.best_bins(q, visits) for block in range(blocks.get(leaf, 0))]
-                    yield pd.DataFrame(out, columns=["_key", "_v", "leaf", "block"])
-
-    visited = (asked.select("_key", "_v").dropDuplicates(["_key"])
-               .mapInPandas(visit, "_key long, _v array<double>, leaf long, block long"))
+            # A query goes out once per block it visits, so a few are sent at a time.
+            for at in range(0, len(batch), SENT):
+                some = batch.iloc[at: at + SENT]
+                out = [(key, v, block) for key, v, q in zip(some["_key"], some["_v"], lift(np.stack(some["_v"])))
+                       for block in sorted({first + i for first, n in map(places.get, tree.best_bins(q, visits), repeat((0, 0)))
+                                            for i in range(n)})]
+                yield pd.DataFrame(out, columns=["_key", "_v", "block"])
+
+    visited = reliable_checkpoint(asked.select("_key", "_v").dropDuplicates(["_key"])
+                                  .mapInPandas(visit, "_key long, _v array<double>, block long"))
+    # Where many queries visit a block, several tasks share them, each with the block's vectors.
+    parts = visited.groupBy("block").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    queries = visited.join(parts, "block").withColumn("part", F.pmod("_key", "parts")).drop("parts")
+    filed = filed.join(parts, "block").select(
+        "block", "_id", "_v", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
 
     def compare(queries: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
-        if not len(queries) or not len(own):
-            return pd.DataFrame({"_key": [], "_id": [], "score": []})
-        own = own.sort_values("_id")
-        ids, matrix = own["_id"].to_numpy(), np.stack(own["_v"])
-        found = []
-        for at in range(0, len(queries), 256):
-            some = queries.iloc[at: at + 256]
-            scores = np.stack(some["_v"]) @ matrix.T
-            for key, row in zip(some["_key"], scores):
-                if len(row) > k + 1:  # ties at the last place stay in
-                    best = np.nonzero(row >= np.partition(row, -k - 1)[-k - 1] - 1e-9)[0]
-                else:
+        keys, found = [], []
+        if len(queries) and len(own):
+            own = own.sort_values("_id")
+            ids, matrix = own["_id"].to_numpy(), np.stack(own["_v"])
+            for at in range(0, len(queries), 256):
+                some = queries.iloc[at: at + 256]
+                for key, row in zip(some["_key"], np.stack(some["_v"]) @ matrix.T):
                     best = np.arange(len(row))
-                best = best[np.lexsort((ids[best], -row[best]))][:k + 1]
-                found.append(pd.DataFrame({"_key": key, "_id": ids[best], "score": row[best]}))
-        return pd.concat(found)
-
-    found = (visited.groupBy("leaf", "block").cogroup(filed.groupBy("leaf", "block"))
-             .applyInPandas(compare, "_key long, _id long, score double"))
-    best = reliable_checkpoint(found.groupBy("_key").agg(F.slice(F.array_sort(F.collect_list(
-        F.struct((-F.col("score")).alias("minus"), F.col("_id").alias("id")))), 1, k + 1).alias("_best")))
+                    if len(row) > k + 1:  # ties at the last place stay in
+                        best = np.nonzero(row >= np.partition(row, -k - 1)[-k - 1] - 1e-9)[0]
+                    best = best[np.lexsort((ids[best], -row[best]))][:k + 1]
+                    keys.append(key)
+                    found.append((ids[best], row[best]))
+        return pd.DataFrame({"_key": keys, "ids": [i for i, _ in found], "scores": [x for _, x in found]})
+
+    found = (queries.groupBy("block", "part").cogroup(filed.groupBy("block", "part"))
+             .applyInPandas(compare, "_key long, ids array<long>, scores array<double>"))
+    ranked = F.transform(F.arrays_zip("ids", "scores"),
+                         lambda x: F.struct((-x["scores"]).alias("minus"), x["ids"].alias("id")))
+    best = reliable_checkpoint(found.groupBy("_key").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list(ranked))), 1, k + 1).alias("_best")))
     asked = asked.select("_key", F.col("_id").alias("query_id"))
     hot = hot_keys(asked.groupBy("_key").count(), "_key", "count")
     others = F.slice(F.filter("_best", lambda x: x["id"] != F.col("query_id")), 1, k)
