@@ -28,7 +28,7 @@ from encore.operators.dictionary import encode_interactions, index_items, index_
 from encore.operators.interactions import list_overlap
 from encore.operators.metrics import mean_ranking_metrics, ranking_metrics_per_user, rmse
 from encore.operators.sampling import sample_interactions
-from encore.session import path_exists, run_folder
+from encore.session import path_exists, reliable_checkpoint, run_folder
 from encore.sources import read_split, usable
 
 GRID_RANKS = (10, 50, 100, 150)
@@ -62,9 +62,11 @@ class PreparedTrain:
 
 def _train(spark: SparkSession, data_dir: str, sample: bool) -> DataFrame:
     raw = read_split(spark, data_dir, "train")
-    if sample:
-        raw = sample_interactions(raw, SAMPLE_FRACTION, SAMPLE_SEED)
-    return usable(raw)
+    if not sample:
+        return usable(raw)
+    # Drawn once: the dictionaries and the encoder must see the same rows, and
+    # another draw could differ if the files were split differently.
+    return reliable_checkpoint(usable(sample_interactions(raw, SAMPLE_FRACTION, SAMPLE_SEED)))
 
 
 def _holdout(spark: SparkSession, data_dir: str, split: str) -> DataFrame:

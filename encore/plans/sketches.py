@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.operators.reports import with_all_groups
 from encore.sources import SPLITS, read_split, usable
 
 #: Binary logarithm of the registers in a track's listener sketch (about 1.6% standard error).
@@ -75,9 +76,10 @@ def approx_split_cardinalities(spark: SparkSession, data_dir: str,
                                rsd: float = SPLIT_RSD) -> DataFrame:
     """Per split: exact usable rows and estimated distinct users, tracks and pairs."""
     rows = _usable_splits(spark, data_dir)
-    return rows.groupBy("split").agg(
+    report = rows.groupBy("split").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_estimate"),
         F.approx_count_distinct("track_id", rsd).cast("bigint").alias("tracks_estimate"),
         F.approx_count_distinct(F.struct("user_id", "track_id"), rsd).cast("bigint")
         .alias("pairs_estimate"))
+    return with_all_groups(report, split=SPLITS)

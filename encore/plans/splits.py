@@ -13,6 +13,7 @@ from encore.operators.interactions import evaluation_users as evaluation_users_o
 from encore.operators.interactions import ground_truth
 from encore.operators.joins import hot_keys, lookup_join
 from encore.operators.ordinal import ordinal_within_groups
+from encore.operators.reports import with_all_groups
 from encore.session import reliable_checkpoint, run_folder
 from encore.sources import HOLDOUT_SPLITS, SPLITS, read_holdouts, read_split, usable
 from encore.sources.plays import usable_condition
@@ -155,11 +156,12 @@ def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("split").agg(F.count(F.lit(1)).alias("both_rows")))
     cold_rows = (F.col("cold_user_rows") + F.col("cold_track_rows")
                  - F.coalesce(F.col("both_rows"), F.lit(0)))
-    return (user_side.join(track_side, "split").join(both, "split", "left")
+    report = (user_side.join(track_side, "split").join(both, "split", "left")
             .select("split", "users", "cold_users", "tracks", "cold_tracks",
                     F.col("rows").cast("bigint").alias("rows"),
                     cold_rows.cast("bigint").alias("cold_rows"),
                     (F.col("rows") - cold_rows).cast("bigint").alias("warm_rows")))
+    return with_all_groups(report, split=HOLDOUT_SPLITS)
 
 
 SPLIT_LEAKAGE_PAIRS_SQL = """
@@ -267,9 +269,10 @@ def split_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         (pair_rows_where(full_pair) - F.count_if(full_pair)).alias("repeated_pairs"),
         pair_rows_where(odd_track_id()).alias("odd_track_id"),
         pair_rows_where(odd_user_id()).alias("odd_user_id"))
-    return out.select("split", *[F.col(c).cast("bigint").alias(c) for c in (
+    report = out.select("split", *[F.col(c).cast("bigint").alias(c) for c in (
         "rows", "null_user_id", "null_track_id", "null_count", "zero_count", "negative_count",
         "repeated_rows", "repeated_pairs", "odd_track_id", "odd_user_id")])
+    return with_all_groups(report, split=SPLITS)
 
 
 QUARANTINE_BAD_ROWS_SQL = """
@@ -332,8 +335,9 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct(F.when(ok, F.col("user_id"))).alias("users"),
         F.countDistinct(F.when(ok, F.col("track_id"))).alias("tracks"),
         F.sum(F.when(ok, F.col("count"))).cast("bigint").alias("plays"))
-    return counts.select("split", "rows", "usable_rows", F.col("users").cast("bigint"),
+    report = counts.select("split", "rows", "usable_rows", F.col("users").cast("bigint"),
                          F.col("tracks").cast("bigint"), "plays")
+    return with_all_groups(report, split=SPLITS)
 
 
 HOLDOUT_PLAY_ORDER_SQL = """
@@ -440,9 +444,10 @@ def dictionary_refit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
                                                              F.col("idx").alias("train_idx"))
     hold = indexed.where(F.col("split").isin(*HOLDOUT_SPLITS))
     joined = hold.join(train, ["kind", "id"], "left")
-    return joined.groupBy("split", "kind").agg(
+    report = joined.groupBy("split", "kind").agg(
         F.count(F.lit(1)).alias("ids"),
         F.count_if(F.col("train_idx").isNull()).alias("unknown"),
         F.count_if(F.col("train_idx") == F.col("idx")).alias("same_index"),
         F.count_if(F.col("train_idx").isNotNull() & (F.col("train_idx") != F.col("idx")))
         .alias("moved"))
+    return with_all_groups(report, split=HOLDOUT_SPLITS, kind=("user", "track"))

@@ -1,7 +1,8 @@
 import pytest
 
-from encore.plans import splits
+from encore.plans import sketches, splits
 from tests.compare import assert_same
+from tests.fixtures import TINY_TRAIN, TINY_VALIDATION, write_splits
 
 CASES = [
     (splits.holdout_ground_truth, splits.HOLDOUT_GROUND_TRUTH_SQL),
@@ -24,3 +25,15 @@ CASES = [
 def test_split_jobs_match_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("job,rows", [
+    (splits.split_summary, 1), (splits.split_quality_report, 1), (splits.cold_start_report, 1),
+    (splits.dictionary_refit_drift, 2), (sketches.approx_split_cardinalities, 1)],
+    ids=lambda x: getattr(x, "__name__", ""))
+def test_an_empty_split_is_reported_with_zeros(spark, job, rows):
+    report = job(spark, write_splits(TINY_TRAIN, TINY_VALIDATION, [])).collect()
+    empty = [r for r in report if r["split"] == "test"]
+    assert len(empty) == rows
+    assert all(value == 0 for r in empty for name, value in r.asDict().items() if name not in ("split", "kind"))
+    assert all(max(v for v in r if isinstance(v, int)) > 0 for r in report if r["split"] != "test")
