@@ -241,3 +241,14 @@ def test_main_text_leaves_the_rest_of_the_page(spark):
     lambda d: nearest_vectors(d.selectExpr("doc_id vec_id", "array(1.0D) embedding"), F.lit(True))])
 def test_empty_tables_give_empty_results(empty, operator):
     assert operator(empty).count() == 0
+
+
+def test_small_leaves_share_a_block_and_large_ones_are_cut():
+    from encore.llm.vector_search import BLOCK, leaf_blocks
+
+    sizes = {1: 10, 2: 5, 3: 100 * BLOCK, 4: BLOCK // 2, 5: BLOCK // 2}
+    places = leaf_blocks(sizes)
+    assert places[1] == places[2] == (0, 1)
+    assert places[3] == (1, 100)
+    assert places[4] == places[5] == (101, 1)
+    assert leaf_blocks({}) == {}
