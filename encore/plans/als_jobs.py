@@ -28,7 +28,7 @@ from encore.operators.dictionary import encode_interactions, index_items, index_
 from encore.operators.interactions import list_overlap
 from encore.operators.metrics import mean_ranking_metrics, ranking_metrics_per_user, rmse
 from encore.operators.sampling import sample_interactions
-from encore.session import path_exists, reliable_checkpoint, run_folder
+from encore.session import job_folder, path_exists, reliable_checkpoint, run_folder
 from encore.sources import read_split, usable
 
 GRID_RANKS = (10, 50, 100, 150)
@@ -150,6 +150,36 @@ def popularity_vs_als_overlap(spark: SparkSession, data_dir: str, rank: int = CH
         .alias("shared_share"))
 
 
+def recommendation_coverage_report(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK,
+                                   reg: float = CHOSEN_REG, k: int = TOP_K) -> DataFrame:
+    """How much of the catalogue the ALS and popularity lists reach, and how popular
+    the listed tracks are, for the validation users that train knows.
+
+    List entries are counted per track before they meet the tracks' popularity.
+    """
+    from encore.plans.baselines import popular_lists
+
+    prepared = PreparedTrain(_train(spark, data_dir, sample=False))
+    users = reliable_checkpoint(
+        PreparedHoldout(_holdout(spark, data_dir, "validation"), prepared).known)
+    popular = popular_lists(spark, data_dir, users, k)
+    # Nothing can be fitted on an empty train table; its lists are empty for both models.
+    als = recommend_for_users(prepared.fit(rank, reg), users, k) if prepared.tracks.size else popular
+    catalogue = F.lit(prepared.tracks.size).cast("bigint")
+
+    def report(model: str, lists: DataFrame) -> DataFrame:
+        entries = lists.groupBy("track_id").agg(F.count(F.lit(1)).alias("n")).join(
+            prepared.tracks.table.select("track_id", "freq"), "track_id")
+        return entries.agg(
+            F.count(F.lit(1)).alias("listed_tracks"),
+            (F.sum(F.col("n") * F.col("freq")) / F.sum("n")).alias("mean_popularity")).select(
+            F.lit(model).alias("model"), users.agg(F.count(F.lit(1))).scalar().alias("users"),
+            catalogue.alias("catalogue"), "listed_tracks",
+            F.when(catalogue > 0, F.col("listed_tracks") / catalogue).alias("coverage"), "mean_popularity")
+
+    return report("als", als).unionByName(report("popularity", popular))
+
+
 def als_recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             rank: int = CHOSEN_RANK, reg: float = CHOSEN_REG,
                             k: int = TOP_K) -> DataFrame:
@@ -238,10 +268,13 @@ def _run_grid(spark: SparkSession, data_dir: str, results_dir: str, ranks, regs,
     """Fit each (rank, reg) cell missing from ``results_dir`` and record its row there
     as soon as it is measured; return the rows of this grid.
 
-    A cell is known by its rank, reg, the input folder and ``kind``, which names
+    A cell is known by its rank, reg, the input's rows and ``kind``, which names
     the measure and its settings, so another ``k`` or input never reads its row.
     """
-    key = hashlib.sha256(f"{kind}|{data_dir}".encode()).hexdigest()[:12]
+    rows = [_holdout(spark, data_dir, s).agg(
+        F.count(F.lit(1)), F.sum(F.xxhash64("user_id", "track_id", "count").cast("decimal(38,0)"))).first()
+        for s in ("train", "validation")]
+    key = hashlib.sha256(f"{kind}|{[tuple(map(str, r)) for r in rows]}".encode()).hexdigest()[:12]
     prepared = None
     validation = None
     try:
@@ -270,9 +303,10 @@ def grid_search_als(spark: SparkSession, data_dir: str, results_dir: str | None
     """Validation MAP, precision@k and NDCG@k of ALS on all of train, per grid cell.
 
     Rows are recorded in ``results_dir`` one cell at a time; a rerun with the
-    same folder fits only the cells still missing.
+    same folder fits only the cells still missing.  The jobs that need a grid
+    share one folder unless another is given.
     """
-    results_dir = results_dir or run_folder(spark, "als-grid")
+    results_dir = results_dir or job_folder(spark, "als-grid")
     return _run_grid(spark, data_dir, results_dir, ranks, regs,
                      lambda fm, v: _ranking_row(fm, v, k), GRID_SCHEMA, f"ranking@{k}")
 
@@ -284,7 +318,7 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_grid_rmse(spark: SparkSession, data_dir: str, results_dir: str | None = None,
                   ranks=GRID_RANKS, regs=GRID_REGS) -> DataFrame:
     """Validation RMSE of ALS on all of train over the rows it can score, per grid cell."""
-    results_dir = results_dir or run_folder(spark, "als-grid-rmse")
+    results_dir = results_dir or job_folder(spark, "als-grid-rmse")
     return _run_grid(spark, data_dir, results_dir, ranks, regs, _rmse_row, GRID_RMSE_SCHEMA, "rmse")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import bias as bias_ops
+from encore.operators.dictionary import apply_dictionary, index_items, lookup_items
 from encore.operators.interactions import align_with_truth, lists_to_arrays
 from encore.operators.metrics import mean_ranking_metrics, ranking_metrics_per_user, rmse_per_user
 from encore.operators.popularity import (
@@ -15,6 +16,8 @@ from encore.operators.popularity import (
     rank_popularity,
     track_popularity as popularity_table,
 )
+from encore.operators.sampling import preview
+from encore.plans.encoding import TRACK_DICTIONARY_SQL
 from encore.session import reliable_checkpoint, run_folder
 from encore.sources import read_holdouts, read_split, usable
 
@@ -126,9 +129,9 @@ ORDER BY user_id, track_id, "count" LIMIT 5
 
 def preview_bias_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five validation predictions of the bias model, by user, track and count."""
-    pred, _ = _bias_predictions(spark, data_dir, ("validation",))
-    return (pred.orderBy("user_id", "track_id", "count").limit(5)
-            .select("user_id", "track_id", "count", "prediction"))
+    rows = preview(usable(read_split(spark, data_dir, "validation")), 5, ["user_id", "track_id", "count"])
+    return bias_ops.predict_bias(_bias_model(spark, data_dir), rows).select(
+        "user_id", "track_id", "count", "prediction")
 
 
 def bias_rmse_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,6 +263,19 @@ def popular_tracks_report(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     return popular_lists(spark, data_dir, _holdout_users(spark, data_dir, "validation"), k)
 
 
+LISTED_TRACK_IDS_SQL = f"""
+SELECT track_idx, track_id FROM ({TRACK_DICTIONARY_SQL})
+WHERE track_id IN (SELECT track_id FROM ({POPULAR_TRACKS_REPORT_SQL}))
+"""
+
+
+def listed_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original ids behind the dictionary indexes that ``popular_tracks_report`` names."""
+    tracks = index_items(usable(read_split(spark, data_dir, "train")))
+    listed = popular_tracks_report(spark, data_dir).select("track_id").distinct()
+    return lookup_items(tracks, apply_dictionary(listed, tracks, "error"))
+
+
 def popular_recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 k: int = 10) -> DataFrame:
     """Write every train user's k popular unseen tracks to a recommendations table

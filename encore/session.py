@@ -78,6 +78,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A folder that later runs of a job find again, below ``spark.checkpoint.dir``.
+
+    Without that setting nothing outlives the session, and the folder is new.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    return os.path.join(root, f"encore-{name}") if root else run_folder(spark, name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm

@@ -12,6 +12,7 @@ CASES = [
     (encoding.hash_sample_train_rows, encoding.HASH_SAMPLE_TRAIN_ROWS_SQL),
     (encoding.preview_encoded_validation, encoding.PREVIEW_ENCODED_VALIDATION_SQL),
     (baselines.preview_bias_predictions, baselines.PREVIEW_BIAS_PREDICTIONS_SQL),
+    (baselines.listed_track_ids, baselines.LISTED_TRACK_IDS_SQL),
     (baselines.track_popularity, baselines.TRACK_POPULARITY_SQL),
     (baselines.track_bias, baselines.TRACK_BIAS_SQL),
     (baselines.user_bias, baselines.USER_BIAS_SQL),
