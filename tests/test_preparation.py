@@ -22,7 +22,7 @@ def test_jobs_match_sql(spark, request, folder, job, sql):
 def test_clean_matrix_repairs_ids_and_keeps_every_row(spark, tmp_path):
     user, track = "0a" * 20, "TR" + "A1" * 8
     # Ids damaged on purpose for this test.
-    rows = [(user, track, 3), (f" {user.upper()} ", f" {track.lower()}\n", 7),
+    rows = [(user, track, 3), (f"\u2003{user.upper()}\xa0", f" {track.lower()}\u3000\n", 7),
             (f"{user}|{user}", track, 1), (user, track + "A", 1), (user, track, None), (None, track, 1)]
     got = preparation.clean_play_matrix(spark, write_splits(rows, [], []), str(tmp_path)).collect()
     assert [tuple(r) for r in got] == [("train", user, track, 7, 2)]
