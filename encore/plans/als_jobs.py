@@ -25,11 +25,12 @@ from encore.operators.als import (
     score_pairs,
 )
 from encore.operators.dictionary import encode_interactions, index_items, index_users
+from encore.operators.fold_in import recommend_for_new_listeners, save_factor_model
 from encore.operators.interactions import list_overlap
 from encore.operators.metrics import mean_ranking_metrics, ranking_metrics_per_user, rmse
 from encore.operators.sampling import sample_interactions
 from encore.session import job_folder, path_exists, reliable_checkpoint, run_folder
-from encore.sources import read_split, usable
+from encore.sources import read_holdouts, read_split, usable
 
 GRID_RANKS = (10, 50, 100, 150)
 GRID_REGS = (0.01, 0.1, 1.0, 1.5)
@@ -150,6 +151,21 @@ def popularity_vs_als_overlap(spark: SparkSession, data_dir: str, rank: int = CH
         .alias("shared_share"))
 
 
+def als_fold_in_new_listeners(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK,
+                              reg: float = CHOSEN_REG, k: int = TOP_K) -> DataFrame:
+    """Top-k tracks for holdout listeners without train rows, from their own plays.
+
+    The model fitted on train is saved with its track dictionary, and the lists
+    come from the saved model without another fit.
+    """
+    prepared = PreparedTrain(_train(spark, data_dir, sample=False))
+    folder = run_folder(spark, "als-model")
+    save_factor_model(prepared.fit(rank, reg), folder)
+    history = read_holdouts(spark, data_dir).drop("split").join(
+        prepared.users.table.select("user_id"), "user_id", "left_anti")
+    return recommend_for_new_listeners(spark, folder, history, reg, k)
+
+
 def recommendation_coverage_report(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK,
                                    reg: float = CHOSEN_REG, k: int = TOP_K) -> DataFrame:
     """How much of the catalogue the ALS and popularity lists reach, and how popular
