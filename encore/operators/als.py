@@ -29,6 +29,10 @@ from encore.operators.dictionary import (
 from encore.session import ensure_checkpoint_dir
 
 SEED = 125
+#: Tracks that top-k scores at once.  Every further item block adds k candidates per user.
+TRACKS_PER_BLOCK = 4096
+#: Rows that one block of users or tracks may hold on average.
+ROWS_PER_BLOCK = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,18 @@ class FactorModel:
     reg: float
 
 
+def block_counts(tracks: Dictionary) -> tuple[int, int]:
+    """Numbers of user and item blocks for a fit on the rows ``tracks`` was fitted on.
+
+    Both grow with the rows, so that a block fits a task.  Users take at least
+    one block per core; tracks take no more than scoring and memory need.
+    """
+    rows = tracks.table.agg(F.sum("freq")).first()[0] or 0
+    by_rows = -(-rows // ROWS_PER_BLOCK)
+    cores = tracks.table.sparkSession.sparkContext.defaultParallelism
+    return max(cores, by_rows), max(1, -(-tracks.size // TRACKS_PER_BLOCK), by_rows)
+
+
 def fit_als(encoded: DataFrame, rank: int, reg: float, max_iter: int = 5, alpha: float = 1.0,
             seed: int = SEED, num_user_blocks: int | None = None,
             num_item_blocks: int | None = None, checkpoint_interval: int = 2) -> ALSModel:
@@ -68,7 +84,9 @@ def fit_factor_model(train: DataFrame, rank: int, reg: float, max_iter: int = 5,
     """Fit dictionaries on usable ``train`` rows, encode them and fit ALS."""
     users, tracks = index_users(train), index_items(train)
     encoded = encode_interactions(train, users, tracks, unknown="error")
-    model = fit_als(encoded, rank, reg, max_iter=max_iter, alpha=alpha, seed=seed)
+    user_blocks, item_blocks = block_counts(tracks)
+    model = fit_als(encoded, rank, reg, max_iter=max_iter, alpha=alpha, seed=seed,
+                    num_user_blocks=user_blocks, num_item_blocks=item_blocks)
     return FactorModel(model, users, tracks, rank, reg)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from encore.operators.als import (
     FactorModel,
+    block_counts,
     factors,
     fit_als,
     recommend_for_all,
@@ -50,12 +51,14 @@ class PreparedTrain:
         self.users = index_users(train)
         self.tracks = index_items(train)
         self.encoded = encode_interactions(train, self.users, self.tracks, unknown="error")
+        self.blocks = block_counts(self.tracks)
         if persist:
             self.encoded = self.encoded.persist(StorageLevel.MEMORY_AND_DISK)
 
     def fit(self, rank: int, reg: float, max_iter: int = 5) -> FactorModel:
-        return FactorModel(fit_als(self.encoded, rank, reg, max_iter=max_iter), self.users,
-                           self.tracks, rank, reg)
+        model = fit_als(self.encoded, rank, reg, max_iter=max_iter,
+                        num_user_blocks=self.blocks[0], num_item_blocks=self.blocks[1])
+        return FactorModel(model, self.users, self.tracks, rank, reg)
 
     def release(self) -> None:
         self.encoded.unpersist()

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators.als import fit_als
+from encore.operators.als import block_counts, fit_als
+from encore.operators.dictionary import Dictionary
 from encore.plans import als_jobs
 from encore.sources import read_split, usable
 
@@ -191,3 +192,10 @@ def test_grid_refit_uses_the_best_cell_on_test(spark, sf001, tmp_path):
     assert got["validation_map"] == pytest.approx(best["map"])
     for c in ("users_scored", "map", "precision_at_k", "ndcg_at_k"):
         assert got[c] == pytest.approx(want[c])
+
+
+@pytest.mark.parametrize("tracks,rows,item_blocks", [(0, None, 1), (4096, 9, 1), (4097, 9, 2), (3, 50_000_001, 11)])
+def test_blocks_follow_tracks_and_rows(spark, tracks, rows, item_blocks):
+    table = spark.createDataFrame([("t", 0, rows)], "track_id string, track_idx int, freq bigint")
+    cores = spark.sparkContext.defaultParallelism
+    assert block_counts(Dictionary(table, "track_id", "track_idx", tracks)) == (max(cores, (rows or 0) // 5_000_000 + 1), item_blocks)
