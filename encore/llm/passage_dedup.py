@@ -3,8 +3,10 @@
 The smallest paragraphs that survive being quoted are whole sentences, so these
 are the units compared.  Equal sentences are grouped first.  Different ones
 that share a least hash of their five-word shingles meet in a band and are compared
-with its head.  Links need an exact Jaccard similarity.  Of every connected component the first document keeps its sentence, and sentences
-removed next to each other form a passage.
+with its head; members of a strict band that this leaves in different components are
+compared with each other.  Links need an exact Jaccard similarity.  Of every connected
+component the first document keeps its sentence, and sentences removed next to each
+other form a passage.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ WIDTH, SIMILARITY = 5, 0.8
 BANDS = 2
 #: Strict bands: copies at the threshold share one with 1 - (1 - 0.8 ** 3) ** 8 = 99.7 %.
 STRICT_BANDS, STRICT_ROWS = 8, 3
+#: Members of a strict band that a task compares with as many others at a time.
+BLOCK = 1000
 #: Words of the shortest sentence compared, and of the shortest passage removed.
 MIN_SENTENCE, MIN_PASSAGE = 8, 20
 #: Removed sentences at most this many characters apart belong to one passage.
@@ -141,13 +145,71 @@ def _strict_keys(content: DataFrame) -> DataFrame:
     return content.mapInPandas(keys, "unit long, key long")
 
 
+def _joining_links(cells: Iterator) -> Iterator:
+    """Links ``(a, b)`` between components that have similar members in one cell.
+
+    A cell's links form a forest, so they are fewer than its members.
+    """
+    import pyarrow as pa
+
+    for batch in cells:
+        links = []
+        for components, asks, shingles in zip(*(batch.column(c) for c in ("components", "asks", "shingles"))):
+            components, asks = np.array(components.as_py()), np.array(asks.as_py())
+            sets = [np.unique(np.frombuffer(x.as_buffer(), dtype=np.uint64)) for x in shingles.values]
+            sizes = np.array([len(x) for x in sets])
+            _, codes = np.unique(np.concatenate(sets), return_inverse=True)
+            order = np.argsort(codes, kind="stable")
+            holders = np.repeat(np.arange(len(sets)), sizes)[order]
+            begins = np.searchsorted(codes[order], np.arange(codes.max() + 2))
+            ends = np.cumsum(sizes)
+            root = components.copy()
+            for i in np.flatnonzero(asks):
+                own = codes[ends[i] - sizes[i]: ends[i]]
+                common = np.bincount(np.concatenate([holders[begins[c]: begins[c + 1]] for c in own]), minlength=len(sets))
+                alike = common >= SIMILARITY * (sizes + sizes[i] - common)
+                for other in np.unique(root[alike & (root != root[i])]).tolist():
+                    links.append((int(root[i]), other))
+                    root[root == other] = root[i]
+        a, b = zip(*links) if links else ((), ())
+        yield pa.RecordBatch.from_pydict({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_between(strict: DataFrame, found: DataFrame, content: DataFrame) -> DataFrame:
+    """Links between components of ``found (unit, component)`` that have similar members in a band of ``strict``.
+
+    Of two members in different components, one at least is outside the band's largest
+    component.  So only those are compared with all members, in cells of ``BLOCK`` by ``BLOCK``.
+    """
+    members = reliable_checkpoint(strict.join(found, "unit", "left").withColumn("component", F.coalesce("component", "unit")))
+    bands = (members.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+             .agg(F.max_by("component", "n").alias("largest"), F.max("n").alias("most"), F.sum("n").alias("n"))
+             # Of two members one is the head, with which the other was compared.
+             .where("most < n and n > 2"))
+    bands = reliable_checkpoint(bands.select("key", "largest", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"),
+                                             F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int").alias("ask_blocks")))
+    open_members = lookup_join(members, bands, "key", hot=hot_keys(bands, "key", "n"))
+    block = lambda n: F.pmod(F.xxhash64("unit", "key"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asked = open_members.select("key", "unit", "component", F.lit(False).alias("ask"),
+                                block("blocks").alias("block"), every("ask_blocks").alias("ask_block"))
+    asking = open_members.where("component != largest").select(
+        "key", "unit", "component", F.lit(True).alias("ask"), every("blocks").alias("block"),
+        block("ask_blocks").alias("ask_block"))
+    cells = (asked.union(asking).join(content, "unit").groupBy("key", "block", "ask_block").agg(
+        F.collect_list("component").alias("components"), F.collect_list("ask").alias("asks"),
+        F.collect_list("shingles").alias("shingles")))
+    return cells.mapInArrow(_joining_links, "a long, b long").distinct()
+
+
 def near_sentences(units: DataFrame, docs: DataFrame) -> DataFrame:
     """``(unit, component)`` for the sentences of ``units`` that have a similar, different one.
 
     A loose band brings together all sentences that may be similar; only these
     are read again.  Within a loose band, and within strict bands that only very
-    similar sentences share, each is compared with the band's least member.  So
-    comparisons grow with the sentences, however many share a phrase.
+    similar sentences share, each is compared with one member, the band's head.
+    This links most copies at the cost of one comparison each.  Members of a strict
+    band that are still in different components are then compared with each other.
     """
     bands = units.select("unit", F.explode(F.array(*[F.struct(F.lit(i).alias("band"), F.col(f"band{i}").alias("key"))
                                                      for i in range(BANDS)])).alias("b")).select("unit", "b.*")
@@ -157,13 +219,19 @@ def near_sentences(units: DataFrame, docs: DataFrame) -> DataFrame:
                                               hot=hot_keys(full, ["band", "key"], "n")).select("unit", "first"))
     content = _shingle_sets(docs, reliable_checkpoint(members.select("unit").distinct()))
     strict = reliable_checkpoint(_strict_keys(content))
-    heads = strict.groupBy("key").agg(F.min("unit").alias("first"), F.max("unit").alias("last"),
-                                      F.count("*").alias("n")).where("first < last")
+    # Ordered by a hash with the key, the members of several bands have a different head in each.
+    heads = strict.groupBy("key").agg(F.min_by("unit", F.xxhash64("unit", "key")).alias("first"),
+                                      F.count("*").alias("n")).where("n > 1")
     heads = reliable_checkpoint(heads)
-    close = lookup_join(strict, heads.select("key", "first"), "key", hot=hot_keys(heads, "key", "n"))
+    close = reliable_checkpoint(lookup_join(strict, heads.select("key", "first"), "key", hot=hot_keys(heads, "key", "n")))
     pairs = (members.union(close.select("unit", "first")).where("unit != first")
-             .select(F.col("first").alias("a"), F.col("unit").alias("b")).distinct())
-    return connected_components(_similar(pairs, content)).withColumnRenamed("node", "unit")
+             .select(F.least("first", "unit").alias("a"), F.greatest("first", "unit").alias("b")).distinct())
+    found = connected_components(_similar(pairs, content)).withColumnRenamed("node", "unit")
+    links = reliable_checkpoint(_links_between(close.select("unit", "key"), found, content))
+    if links.isEmpty():
+        return found
+    return connected_components(found.select(F.col("unit").alias("a"), F.col("component").alias("b")).union(links)
+                                ).withColumnRenamed("node", "unit")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -96,6 +96,17 @@ def test_repeated_passages_are_cut_once(spark):
     assert all(len(left[i].split()) < 110 for i in range(3, 9))
 
 
+def test_edited_copies_are_linked_through_their_original(spark, monkeypatch):
+    """Two variants with different edits are unlike each other; each is like the original."""
+    monkeypatch.setattr("encore.llm.passage_dedup.BLOCK", 100)
+    original = [w.strip(".") for w in prose(7, 60).split()]
+    rows = [(i, " ".join([*original[:i % 60], f"edit{i}", *original[i % 60 + 1:]]) + ".", "s", 1, "") for i in range(1, 301)]
+    rows.append((1000, " ".join(original) + ".", "s", 1, ""))
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id for r in found} == {*range(2, 301), 1000}
+    assert {r.first_id for r in found} == {1} and len({r.cluster_id for r in found}) == 1
+
+
 def test_simhash_groups_equal_brute_force(docs):
     rows = docs.collect()
 
