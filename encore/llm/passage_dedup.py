@@ -1,19 +1,19 @@
 """Removing passages that repeat across documents, found by MinHash banding.
 
-The smallest paragraphs that survive being quoted are whole sentences, so these
-are the units compared.  Equal sentences are grouped first.  Different ones
+Two kinds of units are compared.  Runs of ``RUN`` words, chosen by their hashes alone,
+find every longer verbatim repeat, whatever its lines and punctuation.  Whole sentences
+find edited copies too.  Equal units are grouped first.  Different sentences
 that share a least hash of their five-word shingles meet in a band and are compared
 with its head; members of a strict band that this leaves in different components are
 compared with each other.  Links need an exact Jaccard similarity.  Of every connected
-component the first document keeps its sentence, and sentences removed next to each
-other form a passage.
+component the first document keeps its unit, and units removed next to each other form
+a passage.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,16 +27,18 @@ from encore.session import reliable_checkpoint
 
 #: Words per shingle, and the similarity that makes two sentences copies.
 WIDTH, SIMILARITY = 5, 0.8
-#: Bands of one least hash each: copies at the threshold meet with 1 - (1 - 0.8) ** 2 = 96 %,
-#: and a passage has several sentences.
-BANDS = 2
+#: Bands of one least hash each: copies at the threshold share one with 1 - (1 - 0.8) ** 4 = 99.8 %.
+BANDS = 4
 #: Strict bands: copies at the threshold share one with 1 - (1 - 0.8 ** 3) ** 8 = 99.7 %.
 STRICT_BANDS, STRICT_ROWS = 8, 3
 #: Members of a strict band that a task compares with as many others at a time.
 BLOCK = 1000
 #: Words of the shortest sentence compared, and of the shortest passage removed.
 MIN_SENTENCE, MIN_PASSAGE = 8, 20
-#: Removed sentences at most this many characters apart belong to one passage.
+#: Words of a run, and how many neighbouring runs have at least one chosen among them: texts
+#: that share RUN + WINDOW - 1 = 35 words in a row share a chosen run.
+RUN, WINDOW = 20, 16
+#: Removed units at most this many characters apart belong to one passage.
 GAP = 80
 #: Up to this many sentence hashes (8 bytes each) are broadcast; beyond, they are shuffled.
 BROADCAST_HASHES = 500_000
@@ -46,55 +48,85 @@ SENTENCE = re.compile(r"\S[^.!?\n]*(?:[.!?]+(?![\s.!?]|\Z)[^.!?\n]*)*[.!?]*")
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
 
 
+#: The hash of several words is a polynomial of theirs in this number, modulo 2 ** 64.
+BASE = 0x9E3779B97F4A7C15
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.array([1] + [base] * n, dtype=np.uint64))
+
+
 class _Text:
-    """A text's sentences of at least ``MIN_SENTENCE`` words, and the hashes of its words' runs."""
+    """A text's sentences of at least ``MIN_SENTENCE`` words, its chosen runs, and their hashes."""
 
     def __init__(self, text: str):
-        found = text.lower().split()
-        self.joined = memoryview(" ".join(found).encode("utf-8", "replace"))
-        self.begins = [0]
-        for word in found:
-            self.begins.append(self.begins[-1] + len(word.encode("utf-8", "replace")) + 1)
+        self.text = text
+        words = np.array([xxhash.xxh64_intdigest(word) for word in text.lower().split()], dtype=np.uint64)
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(BASE, len(words))[:-1])])
+        self.inverse = _powers(pow(BASE, -1, 2 ** 64), len(words))
         self.sentences, at = [], 0
         for m in SENTENCE.finditer(text):
             n = len(m[0].split())
             if n >= MIN_SENTENCE:
                 self.sentences.append((m.start(), m.end(), at, n))
             at += n
+        #: The hashes of all runs of ``WIDTH`` words.
+        self.all_shingles = self.hashes(np.arange(max(0, len(words) - WIDTH + 1)), WIDTH)
 
-    def run(self, at: int, n: int) -> int:
-        return xxhash.xxh64_intdigest(self.joined[self.begins[at]: self.begins[at + n] - 1])
+    def hashes(self, at: np.ndarray, n: np.ndarray | int) -> np.ndarray:
+        return (self.sums[at + n] - self.sums[at]) * self.inverse[at]
 
-    def units(self) -> list[int]:
-        return [self.run(at, n) - 2 ** 63 for _, _, at, n in self.sentences]
+    def units(self) -> np.ndarray:
+        at, n = np.array([s[2:] for s in self.sentences], dtype=np.int64).reshape(-1, 2).T
+        return self.hashes(at, n).view(np.int64)
 
-    def shingles(self, at: int, n: int) -> list[int]:
-        digest, joined, begins = xxhash.xxh64_intdigest, self.joined, self.begins
-        return [digest(joined[a: b - 1]) for a, b in zip(begins[at: at + n - WIDTH + 1], begins[at + WIDTH: at + n + 1])]
+    def shingles(self, at: int, n: int) -> np.ndarray:
+        return self.all_shingles[at: at + n - WIDTH + 1]
 
-    def band_keys(self) -> list[list[int]]:
-        """The least mixed shingle hash of each band, for each sentence."""
+    def band_keys(self) -> np.ndarray:
+        """The least mixed shingle hash of each sentence, for each band."""
         hashes = [self.shingles(at, n) for _, _, at, n in self.sentences]
+        if not hashes:
+            return np.zeros((BANDS, 0), dtype=np.int64)
         starts = np.cumsum([0, *map(len, hashes[:-1])])
-        mixed = np.array(list(chain.from_iterable(hashes)), dtype=np.uint64)[:, None] * MIXERS[:BANDS]
-        return (np.minimum.reduceat(mixed, starts) >> np.uint64(1)).tolist()
+        mixed = np.concatenate(hashes)[:, None] * MIXERS[:BANDS]
+        return (np.minimum.reduceat(mixed, starts) >> np.uint64(1)).astype(np.int64).T
+
+    def runs(self) -> tuple[list[tuple[int, int, int, int]], np.ndarray]:
+        """The runs with the least hash of ``WINDOW`` neighbours, placed like sentences, and their hashes."""
+        count = len(self.sums) - RUN
+        if count < 1:
+            return [], np.zeros(0, dtype=np.int64)
+        hashes = self.hashes(np.arange(count), RUN)
+        least = np.lib.stride_tricks.sliding_window_view(hashes, min(WINDOW, count)).argmin(axis=1)
+        at = np.unique(np.arange(len(least)) + least)
+        # Where one word repeats, all runs are equal; one in a window is enough.
+        at = at[(hashes[at] != hashes[at - 1]) | (at % WINDOW == 0)]
+        words = [m.span() for m in re.finditer(r"\S+", self.text)]
+        return [(words[i][0], words[i + RUN - 1][1], i, RUN) for i in at.tolist()], hashes[at].view(np.int64)
+
+
+PLACES, HASHES = ["start", "end", "at", "words"], ["unit", *(f"band{i}" for i in range(BANDS))]
 
 
-def _sentences(docs: DataFrame) -> DataFrame:
-    """The sentences of ``docs (doc, text_key, text)``, each with a hash and its band keys."""
-    columns = ["doc", "text_key", "start", "end", "words", "unit", *(f"band{i}" for i in range(BANDS))]
+def _units(docs: DataFrame) -> DataFrame:
+    """The units of ``docs (doc, text_key, text)`` as arrays, one row per text.
 
+    Sentences stand first; only they have band keys, so those arrays are shorter.
+    """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for doc, key, text in zip(batch["doc"], batch["text_key"], batch["text"]):
-                if (found := _Text(text)).sentences:
-                    out += [(doc, key, start, end, n, unit, *keys) for (start, end, _, n), unit, keys in
-                            zip(found.sentences, found.units(), found.band_keys())]
-            yield pd.DataFrame(out, columns=columns)
+                found = _Text(text)
+                runs, hashes = found.runs()
+                if places := found.sentences + runs:
+                    out.append((doc, key, *np.array(places, dtype=np.int32).T, np.concatenate([found.units(), hashes]),
+                                *found.band_keys()))
+            yield pd.DataFrame(out, columns=["doc", "text_key", *PLACES, *HASHES])
 
-    return docs.mapInPandas(cut, ", ".join(
-        f"{c} {'int' if c in ('start', 'end', 'words') else 'long'}" for c in columns))
+    return docs.mapInPandas(cut, ", ".join(["doc long, text_key long", *(f"{c} array<int>" for c in PLACES),
+                                            *(f"{c} array<long>" for c in HASHES)]))
 
 
 def _shingle_sets(docs: DataFrame, units: DataFrame) -> DataFrame:
@@ -108,8 +140,8 @@ def _shingle_sets(docs: DataFrame, units: DataFrame) -> DataFrame:
             out = []
             for text in batch["text"]:
                 found = _Text(text)
-                out += [(unit, np.array(found.shingles(at, n), dtype=np.uint64).tobytes())
-                        for unit, (_, _, at, n) in zip(found.units(), found.sentences)
+                out += [(unit, found.shingles(at, n).tobytes())
+                        for unit, (_, _, at, n) in zip(found.units().tolist(), found.sentences)
                         if wanted is None or unit in wanted.value]
             yield pd.DataFrame(out, columns=["unit", "shingles"])
 
@@ -239,8 +271,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Returns ``(id, text_key, start, end, n_words, first_id, cluster_id)``: the
     characters ``start`` to ``end`` of the text repeat; ``first_id`` is the
-    smallest id that holds its first sentence and keeps it, and ``cluster_id``
-    names the component of that sentence.
+    smallest id that keeps a unit from its beginning, and ``cluster_id`` names
+    the component of that unit.
 
     Null and empty texts have no passages.  Rows with one id count as one
     document; rows without an id come last, and keep only what no other has.
@@ -248,34 +280,55 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     last = 2 ** 63 - 1
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("doc"),
                        F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")).where("text is not null")
-    found = reliable_checkpoint(_sentences(docs))
-    units = reliable_checkpoint(found.groupBy("unit").agg(
+    found = reliable_checkpoint(_units(docs))
+    # Shorter arrays are filled with nulls: a run has no band keys.
+    units = found.select("doc", F.inline(F.arrays_zip(*HASHES))).groupBy("unit").agg(
         F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"),
-        *[F.min(f"band{i}").alias(f"band{i}") for i in range(BANDS)]))
-    near = near_sentences(units, docs)
+        *[F.min(f"band{i}").alias(f"band{i}") for i in range(BANDS)])
+    units = reliable_checkpoint(units.where("band0 is not null or first < last"))
+    near = near_sentences(units.where("band0 is not null"), docs)
     classes = (units.join(near, "unit", "left").withColumn("component", F.coalesce("component", "unit")))
     merged = (classes.where("component != unit or first < last").select("component").distinct())
     several = (classes.join(merged, "component", "left_semi").groupBy("component")
                .agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last"))
     repeated = reliable_checkpoint(classes.select("unit", "component", "n").join(
         several.select("component", "first"), "component"))
-    spans = (lookup_join(found.select("doc", "text_key", "start", "end", "words", "unit"),
+    spans = (lookup_join(found.select("doc", "text_key", F.inline(F.arrays_zip(*PLACES, "unit"))),
                          repeated.select("unit", "component", "first"), "unit", hot=hot_keys(repeated, "unit", "n"))
              .where("doc != first"))
     # One row per document; its list is no longer than its text.
-    lists = spans.groupBy("doc", "text_key").agg(F.array_sort(F.collect_set(
-        F.struct("start", "end", "words", "first", "component"))).alias("s"))
-    begins = lambda x, i: (i == 0) | (x["start"] - F.get("s", i - 1)["end"] > GAP)
-    marks = F.filter(F.transform("s", lambda x, i: F.when(begins(x, i), i)), lambda i: i.isNotNull())
-    runs = (lists.withColumn("m", marks).select("doc", "text_key", "s", "m", F.posexplode("m").alias("k", "at"))
-            .withColumn("run", F.slice("s", F.col("at") + 1,
-                                       F.coalesce(F.get("m", F.col("k") + 1), F.size("s")) - F.col("at"))))
-    return (runs.select(
-        F.when(F.col("doc") < last, F.col("doc")).alias(id_col), "text_key", F.col("run")[0]["start"].alias("start"),
-        F.element_at("run", -1)["end"].alias("end"),
-        F.aggregate("run", F.lit(0), lambda n, x: n + x["words"]).cast("long").alias("n_words"),
-        F.col("run")[0]["first"].alias("first_id"), F.col("run")[0]["component"].alias("cluster_id"))
-        .where(F.col("n_words") >= MIN_PASSAGE))
+    lists = spans.groupBy("doc", "text_key").agg(F.collect_set(
+        F.struct("start", "end", "at", "words", "first", "component")).alias("s"))
+    return (lists.mapInArrow(_passages, "doc long, text_key long, start int, end int, n_words long, first_id long, cluster_id long")
+            .where(F.col("n_words") >= MIN_PASSAGE)
+            .select(F.when(F.col("doc") < last, F.col("doc")).alias(id_col), "text_key", "start", "end", "n_words",
+                    "first_id", "cluster_id"))
+
+
+def _passages(batches: Iterator) -> Iterator:
+    """Join the units ``s`` of each text to passages; words that units share count once."""
+    import pyarrow as pa
+
+    names = ["doc", "text_key", "start", "end", "n_words", "first_id", "cluster_id"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+    for batch in batches:
+        out = []
+        for doc, key, units in zip(*(batch.column(c).to_pylist() for c in ("doc", "text_key", "s"))):
+            end, upto = None, 0
+            for x in sorted(units, key=lambda x: x["start"]):
+                holder = x["first"], x["start"] - x["end"], x["component"]
+                if end is None or x["start"] - end > GAP:
+                    out.append([doc, key, x["start"], 0, 0, None, None])
+                    end, opening, least = 0, x["end"], holder
+                # An earlier document may hold the first unit's words within another unit.
+                if x["start"] < opening:
+                    least = min(least, holder)
+                    out[-1][5:] = least[0], least[2]
+                end = out[-1][3] = max(end, x["end"])
+                out[-1][4] += max(0, x["at"] + x["words"] - max(x["at"], upto))
+                upto = max(upto, x["at"] + x["words"])
+        columns = zip(*out) if out else [()] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -107,6 +107,21 @@ def test_edited_copies_are_linked_through_their_original(spark, monkeypatch):
     assert {r.first_id for r in found} == {1} and len({r.cluster_id for r in found}) == 1
 
 
+@pytest.mark.parametrize("mark, every", [("\n", 4), ("? ", 3), (" ", 1)])
+def test_verbatim_repeats_are_found_whatever_their_lines(spark, mark, every):
+    """Short lines, short sentences, and a text without any mark, each repeated inside other words."""
+    def lines(seed, n):
+        words = prose(seed, n).replace(".", "").split()
+        return mark.join(" ".join(words[i:i + every]) for i in range(0, n, every))
+
+    rows = [(i, mark.join([lines(100 + i, 60 + i), lines(i // 2, 50), lines(200 + i, 60)]), "s", 1, "") for i in range(40)]
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.doc_id, r.first_id) for r in found} == {(i, i - 1) for i in range(1, 40, 2)}
+    for r in found:
+        part = " ".join(rows[r.doc_id][1][r.start:r.end].split())
+        assert len(part.split()) == r.n_words >= 20 and part in " ".join(rows[r.first_id][1].split())
+
+
 def test_simhash_groups_equal_brute_force(docs):
     rows = docs.collect()
 
