@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.jobs import MIX_SHARE, MIX_WEIGHTS, pack_documents
+from encore.llm.jobs import MIX_SHARE, MIX_WEIGHTS, pack_training_sequences
 from encore.llm.line_rules import apply_line_rules
 from encore.llm.mixing import mix_documents, repeating_weights
 from encore.llm.passage_dedup import remove_repeated_passages
@@ -39,8 +39,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of equal length."""
-    return pack_documents(docs)
+    """Pack the tokens of all documents into sequences of equal length."""
+    return pack_training_sequences(docs)
 
 
 STAGES = [

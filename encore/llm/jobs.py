@@ -22,7 +22,7 @@ from encore.llm.shards import pack_shards
 from encore.llm.simhash import simhash_groups
 from encore.llm.token_counts import token_counts
 from encore.llm.vector_search import nearest_vectors
-from encore.session import run_folder
+from encore.session import reliable_checkpoint, run_folder
 
 #: Source weights in code point order, repeating, and the mix's size as a share of all words.
 MIX_WEIGHTS, MIX_SHARE = [3, 1, 2], 1.5
@@ -87,6 +87,16 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return pack_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def pack_training_sequences(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` with their token ids (little-endian unsigned 32-bit) and their places."""
+    pieces = reliable_checkpoint(
+        token_pieces(docs, vocabulary or _tokenizer("byte_bpe_50k.json"), SEQUENCE_TOKENS)
+        .withColumn("_piece", F.monotonically_increasing_id()))
+    # Places are planned on narrow rows; repeated documents need a key of their own.
+    places = pack_sequences(pieces.select("_piece", "length"), SEQUENCE_TOKENS)
+    return pieces.join(places.drop("length"), "_piece").drop("_piece")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of one and a half times all words takes."""
     docs = _read(spark, data_dir, "documents")
