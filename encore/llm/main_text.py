@@ -33,9 +33,9 @@ SAMPLE_PAGES, TRAINING_PAGES = 200, 1200
 #: Log-odds below which a page is taken to have no article at all.
 LEAST_GAIN = -4.0
 
-#: Markup: comments, declarations, elements whose content is no text, and tags.
+#: Markup: comments, declarations, elements whose content holds no tags, and tags.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|button|title|head(?=[\s>]))\b"
+    r"<!--.*?(?:-->|\Z)|<(script|style|iframe|textarea|title)\b"
     r"[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
     re.S | re.I)
 ATTRIBUTE = re.compile(r"(class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -44,6 +44,8 @@ TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark "
                    "meter picture q s samp small source span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements whose text is not the page's.  They may lack an end tag, and then end with their parent.
+HIDDEN = frozenset("noscript template svg select button".split())
 #: A new block of the key's kind ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -52,12 +54,13 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 class Node:
     """A block element; ``parts`` holds its own text runs and its child nodes in page order."""
 
-    __slots__ = ("tag", "tokens", "parent", "depth", "parts", "links", "label")
+    __slots__ = ("tag", "tokens", "parent", "depth", "parts", "links", "label", "hidden")
 
     def __init__(self, tag: str, tokens: list[str], parent: Node | None, label: int = 0):
         self.tag, self.tokens, self.parent, self.parts, self.links = tag, tokens, parent, [], 0
         self.depth = parent.depth + 1 if parent else 0
         self.label = label
+        self.hidden = tag in HIDDEN or parent is not None and parent.hidden
 
 
 def parse(page: str) -> list[Node]:
@@ -78,11 +81,19 @@ def parse(page: str) -> list[Node]:
         if not m[3]:
             continue
         tag = m[3].lower()
-        if tag == "a":
+        if tag == "head":
+            # Its end tag may be missing; what it holds is skipped element by element.
+            continue
+        if not m[2] and (node.hidden or tag in HIDDEN):
+            # Hidden elements hang on their parent, but no part of the page leads to them.
+            closes_itself = (node.hidden or tag == "svg") and m[4].rstrip().endswith("/")
+            if tag not in VOID and not closes_itself:
+                node = Node(tag, [], node)
+        elif tag == "a" and not node.hidden:
             in_link = not m[2]
         elif tag == "br":
             node.parts.append(" ")
-        elif tag in INLINE or tag in VOID and tag != "hr":
+        elif tag in INLINE and not node.hidden or tag in VOID and tag != "hr":
             continue
         elif m[2]:
             up = node
@@ -259,7 +270,7 @@ class MainTextModel:
             # The marks stand in opening tags, in page order, as the parsed nodes do.
             marks = [int(m[1]) if (m := MARK.search(tag[4])) else 0 for tag in
                      (t.groups(default="") and ["", *t.groups(default="")] for t in MARKUP.finditer(page))
-                     if tag[3] and not tag[2] and tag[3].lower() not in INLINE and tag[3].lower() not in VOID]
+                     if tag[3] and not tag[2] and tag[3].lower() not in INLINE | VOID | {"head"}]
             nodes = parse(page)
             for node, mark in zip(nodes[1:], marks, strict=True):
                 node.label = mark or node.parent.label

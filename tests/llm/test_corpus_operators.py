@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from encore.llm.components import connected_components
 from encore.llm.line_rules import apply_line_rules, line_frequency_rules
-from encore.llm.main_text import MainTextModel, extract_main_text
+from encore.llm.main_text import MainTextModel, blocks, extract_main_text, parse
 from encore.llm.mixing import mix_documents, mix_sources, repeating_weights
 from encore.llm.passage_dedup import remove_repeated_passages, repeated_passages
 from encore.llm.quality_classifier import fit_quality, score_quality
@@ -260,6 +260,18 @@ def test_main_text_leaves_the_rest_of_the_page(spark):
     assert got[2] == got[3] == ""
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>t</title><meta charset=utf-8><body><p>one<p>two</body></html>",
+    "<head><title>t</title><script>'<body>'</script><p>one<p>two",
+    "<body><p>one<svg width='1' /></p><p>two</p></body>",
+    "<body><p>one <svg><a><path d=''/></a><g><text>x</text></svg></p><p>two</p></body>",
+    "<body><div><button>menu</div><p>one</p><p>two<button>x</button></p></body>",
+    "<body><div><select><option>a<option>b</div><p>one<p>two"])
+def test_missing_end_tags_cost_no_text(page):
+    nodes = parse(page)
+    assert blocks(nodes, [True] * len(nodes)) == "one\ntwo"
+
+
 @pytest.mark.parametrize("operator", [
     line_frequency_rules, apply_line_rules, repeated_passages, remove_repeated_passages, simhash_groups, drop_near_duplicates,
     lambda d: pack_shards(d, 4), lambda d: pack_sequences(token_pieces(d, VOCABULARY, 64).drop("ids"), 64),
