@@ -17,7 +17,7 @@ from __future__ import annotations
 import html
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -130,6 +130,10 @@ def node_features(nodes: list[Node], odds: dict[str, float]) -> np.ndarray:
         up = place[id(nodes[i].parent)]
         for total in (size, links, dots, below, paragraphs):
             total[up] += total[i]
+    tags = [Counter() for _ in nodes]
+    for x in nodes[1:]:
+        tags[place[id(x.parent)]][x.tag] += 1
+    children = [sum(found.values()) for found in tags]
     rows = np.zeros((n, 18))
     path = np.zeros((n, 2))
     for i, x in enumerate(nodes):
@@ -137,11 +141,11 @@ def node_features(nodes: list[Node], odds: dict[str, float]) -> np.ndarray:
         tag = odds.get(f"<{x.tag}>", 0.0)
         up = place[id(x.parent)] if x.parent else 0
         path[i] = min(path[up][0], tag, *tokens), max(path[up][1], tag, *tokens)
-        siblings = [p for p in x.parent.parts if isinstance(p, Node)] if x.parent and len(x.parent.parts) < 200 else []
+        siblings = tags[up] if x.parent else {}
         rows[i] = (tag, min(tokens, default=0), max(tokens, default=0), sum(tokens), *path[i], x.depth,
                    np.log1p(size[i]), np.log1p(own[i]), links[i] / (size[i] + 1), size[i] / below[i],
                    dots[i] / (size[i] + 1), paragraphs[i], size[i] / (size[0] + 1), size[i] / (size[up] + 1),
-                   np.log1p(len(siblings)), np.log1p(sum(s.tag == x.tag for s in siblings)), np.log1p(below[i]))
+                   np.log1p(children[up] if x.parent else 0), np.log1p(siblings.get(x.tag, 0)), np.log1p(below[i]))
     return rows
 
 

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from encore.llm.components import connected_components
 from encore.llm.line_rules import apply_line_rules, line_frequency_rules
-from encore.llm.main_text import MainTextModel, blocks, extract_main_text, parse
+from encore.llm.main_text import MainTextModel, blocks, extract_main_text, node_features, parse
 from encore.llm.mixing import mix_documents, mix_sources, repeating_weights
 from encore.llm.passage_dedup import remove_repeated_passages, repeated_passages
 from encore.llm.quality_classifier import fit_quality, score_quality
@@ -272,6 +272,11 @@ def test_missing_end_tags_cost_no_text(page):
     assert blocks(nodes, [True] * len(nodes)) == "one\ntwo"
 
 
+def test_siblings_count_in_long_articles():
+    rows = node_features(parse("<div>" + "<p>one</p>" * 500 + "<ul></ul></div>"), {})
+    assert np.expm1(rows[2, 15:17]).round().tolist() == [501, 500]
+
+
 @pytest.mark.parametrize("operator", [
     line_frequency_rules, apply_line_rules, repeated_passages, remove_repeated_passages, simhash_groups, drop_near_duplicates,
     lambda d: pack_shards(d, 4), lambda d: pack_sequences(token_pieces(d, VOCABULARY, 64).drop("ids"), 64),
