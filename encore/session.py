@@ -29,6 +29,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Whether the shuffle files of a finished query are removed at once.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(app_name: str = "encore", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -67,9 +70,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The shuffle files behind ``df`` are removed at once, since nothing needs
+    them again; otherwise those of all steps of a job would pile up on the
+    executors' disks until the driver next collects its garbage.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        # A plan takes the setting when it is made, so this one is made anew.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
