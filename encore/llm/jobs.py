@@ -7,6 +7,7 @@ environment variable ``TOKENIZER_DIR`` names, unless a path is given.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,14 @@ from encore.llm.main_text import extract_main_text, fit_main_text
 from encore.llm.mixing import mix_sources, repeating_weights
 from encore.llm.passage_dedup import repeated_passages
 from encore.llm.quality_classifier import fit_quality, score_quality
+from encore.llm.repeated_bytes import without_repeated_bytes
 from encore.llm.sequence_packing import pack_sequences, token_pieces
 from encore.llm.shards import pack_shards
 from encore.llm.simhash import simhash_groups
 from encore.llm.token_counts import token_counts
+from encore.llm.vector_codes import encode_vectors, fit_codebooks
 from encore.llm.vector_search import nearest_vectors
+from encore.llm.whitening import fit_whitening, identity_error, whiten
 from encore.session import reliable_checkpoint, run_folder
 
 #: Source weights in code point order, repeating, and the mix's size as a share of all words.
@@ -114,3 +118,27 @@ def document_token_counts(spark: SparkSession, data_dir: str, cache_dir: str | N
     cache_dir = cache_dir or run_folder(spark, "token-counts")
     return (token_counts(_read(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"), cache_dir)
             .withColumn("over_limit", F.col("n_tokens") > LONG_DOCUMENT_TOKENS))
+
+
+def document_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the byte strings that earlier ones hold, as a digest."""
+    return without_repeated_bytes(_read(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as eight codebook indexes, with the errors and a digest of the codebooks."""
+    vectors = _read(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return encode_vectors(vectors, codebooks).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every vector."""
+    vectors = _read(spark, data_dir, "embeddings")
+    model = fit_whitening(vectors)
+    return whiten(vectors, model).select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), F.col("deviation").cast("long").alias("deviation"),
+        "whitened", "explained", F.lit(identity_error(vectors, model)).alias("identity_error"))
