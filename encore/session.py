@@ -10,6 +10,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,20 +72,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Queries made and run inside leave no shuffle files behind.
 
-    The shuffle files behind ``df`` are removed at once, since nothing needs
-    them again; otherwise those of all steps of a job would pile up on the
-    executors' disks until the driver next collects its garbage.
+    Otherwise those of all steps of a job pile up on the executors' disks until
+    Spark's driver next collects its garbage.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     before = spark.conf.get(SHUFFLE_CLEANUP, None)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        # A plan takes the setting when it is made, so this one is made anew.
-        return df.select("*").checkpoint(eager=True)
+        yield
     finally:
         if before is None:
             spark.conf.unset(SHUFFLE_CLEANUP)
@@ -90,6 +90,36 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
             spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder, cut its lineage and remove its shuffle files."""
+    ensure_checkpoint_dir(df.sparkSession)
+    with _shuffles_removed(df.sparkSession):
+        # A plan takes the setting when it is made, so this one is made anew.
+        return df.select("*").checkpoint(eager=True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that stores a frame below the checkpoint folder and reads it back.
+
+    Unlike checkpoints, the tables are compressed columns, a fraction of the size.  They
+    are removed at the end, so a result that reads them must be checkpointed before.
+    """
+    folder, made = run_folder(spark, name), count()
+
+    def keep(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(made)}"
+        with _shuffles_removed(spark):
+            df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run's tables."""
     root = ensure_checkpoint_dir(spark)
