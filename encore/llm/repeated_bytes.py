@@ -12,7 +12,8 @@ an occurrence is covered if the repeat also stands in a document with a smaller
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators.joins import hot_keys, lookup_join
-from encore.session import reliable_checkpoint
+from encore.session import reliable_checkpoint, scratch_tables
 
 #: Bytes of the shortest repeat, and of the strings that serve as anchors.
 LEAST, ANCHOR = 50, 20
@@ -28,13 +29,15 @@ LEAST, ANCHOR = 50, 20
 SEGMENT_WINDOWS = 256
 #: Bytes of text hashed at a time, and bytes of segments that share a suffix array.
 SLICE, BLOCK = 1 << 18, 1 << 20
+#: Anchors are worked through in so many turns by their hashes, each with its share of the disk space.
+TURNS = 2
 #: Anchors with more different segments than this are compared by single windows instead.
 MANY_SEGMENTS = 10_000
 
 LAST_ID = 2 ** 63 - 1
 #: Texts are hashed as polynomials in this number, modulo 2 ** 64.
 BASE = 0x9E3779B97F4A7C15
-BYTE_CODES = np.random.default_rng(7).integers(2 ** 64, size=256, dtype=np.uint64)
+BYTE_CODES, OTHER_CODES = np.random.default_rng(7).integers(2 ** 64, size=(2, 256), dtype=np.uint64)
 
 _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
@@ -97,8 +100,8 @@ def _slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
         begin = stop
 
 
-def _anchored(docs: DataFrame, places: bool) -> DataFrame:
-    """The anchor of every segment in ``docs (doc, text_key, text)``, and its hash and place if asked for."""
+def _anchored(docs: DataFrame, turn: int, places: bool) -> DataFrame:
+    """The anchor of every segment of a turn in ``docs (doc, text_key, text)``, and its hash and place if asked for."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
@@ -106,7 +109,9 @@ def _anchored(docs: DataFrame, places: bool) -> DataFrame:
             content = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
             for begin, stop in _slices(offsets[1:] - offsets[0]):
                 origin = offsets[begin]
-                anchor, unit, start, size = segments(content[origin: offsets[stop]], offsets[begin + 1: stop + 1] - origin)
+                found = segments(content[origin: offsets[stop]], offsets[begin + 1: stop + 1] - origin)
+                now = found[0] % np.uint64(TURNS) == turn
+                anchor, unit, start, size = (column[now] for column in found)
                 if not places:
                     yield pa.RecordBatch.from_pydict({"anchor": anchor.view(np.int64)})
                     continue
@@ -124,25 +129,26 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
     return np.unique(keys, return_inverse=True)[1].astype(np.int64)
 
 
-def window_classes(text: np.ndarray) -> np.ndarray:
-    """A number for the ``LEAST`` bytes from each place on; equal windows have equal numbers."""
-    padded = np.concatenate([text, np.zeros(LEAST, np.uint8)])
-    ranks, width = padded.astype(np.int64), 1
-    while width < LEAST:
-        step = min(width, LEAST - width)
-        size = ranks.max() + 1
-        pairs = ranks[:-step] * size + ranks[step:]
-        width += step
-        # Up to four bytes fit a number as they are.
-        ranks = pairs if width <= 2 else _ranks(pairs)
-    return ranks[:len(text)]
+def window_classes(text: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A number for the ``LEAST`` bytes from each of ``places`` on; equal windows have equal numbers."""
+    powers, inverse = _powers_up_to(len(text) + 1)
+    hashes = []
+    for codes in (BYTE_CODES, OTHER_CODES):
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[text] * powers[:len(text)])])
+        hashes.append((sums[places + LEAST] - sums[places]) * inverse[places])
+    # Two hashes of 64 bits tell all windows apart.
+    order = np.lexsort(hashes)
+    new = (hashes[0][order[1:]] != hashes[0][order[:-1]]) | (hashes[1][order[1:]] != hashes[1][order[:-1]])
+    classes = np.empty(len(places), np.int64)
+    classes[order] = np.concatenate([[0], np.cumsum(new)])
+    return classes
 
 
-def suffix_array(symbols: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the suffixes of several runs of numbers, by prefix doubling.
+def suffix_array(symbols: np.ndarray, left: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the suffixes that begin at ``starts`` in several runs of numbers, by prefix doubling.
 
     ``left`` is how many numbers remain in the run from each place on.  Returns the
-    places in order, and how many numbers each has in common with the one before.
+    starts in order, and how many numbers each has in common with the one before.
     """
     levels, width = [_ranks(symbols)], 1
     while width < left.max() and levels[-1].max() + 1 < len(symbols):
@@ -152,7 +158,7 @@ def suffix_array(symbols: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.
         later[inside] = ranks[inside + width] + 1
         levels.append(_ranks(ranks * (len(ranks) + 1) + later))
         width *= 2
-    order = np.argsort(levels[-1], kind="stable")
+    order = starts[np.argsort(levels[-1][starts], kind="stable")]
     a, b, common = order[:-1], order[1:], np.zeros(len(order) - 1, np.int64)
     for level in reversed(range(len(levels))):
         width = 1 << level
@@ -177,6 +183,14 @@ def common_prefix_intervals(common: list[int]) -> Iterator[tuple[int, int, int]]
             stack.append((length, first))
 
 
+def _differ(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each group has different values."""
+    low, high = np.full(groups.max() + 1, LAST_ID), np.full(groups.max() + 1, -LAST_ID - 1)
+    np.minimum.at(low, groups, values)
+    np.maximum.at(high, groups, values)
+    return low < high
+
+
 def covered_spans(text: np.ndarray, ends: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
     """What the segments in ``text`` share with segments of smaller owners.
 
@@ -185,13 +199,10 @@ def covered_spans(text: np.ndarray, ends: np.ndarray, owners: np.ndarray) -> tup
     begins = np.concatenate([[0], ends[:-1]])
     segment = np.repeat(np.arange(len(ends)), ends - begins)
     windows = np.flatnonzero(np.arange(len(text)) + LEAST <= ends[segment])
-    classes = _ranks(window_classes(text)[windows])
+    classes = window_classes(text, windows)
     owner = owners[segment[windows]]
     # Windows that only one owner has are no repeats; they part the others into runs.
-    low, high = np.full(classes.max() + 1, LAST_ID), np.full(classes.max() + 1, -LAST_ID - 1)
-    np.minimum.at(low, classes, owner)
-    np.maximum.at(high, classes, owner)
-    shared = (low < high)[classes]
+    shared = _differ(classes, owner)[classes]
     windows, classes, owner = windows[shared], classes[shared], owner[shared]
     empty = np.zeros(0, np.int64)
     if not len(windows):
@@ -199,10 +210,11 @@ def covered_spans(text: np.ndarray, ends: np.ndarray, owners: np.ndarray) -> tup
     joined = (np.diff(windows) == 1) & (np.diff(segment[windows]) == 0)
     run_ends = np.append(np.flatnonzero(~joined), len(windows) - 1)
     left = run_ends[np.searchsorted(run_ends, np.arange(len(windows)))] - np.arange(len(windows)) + 1
-    order, common = suffix_array(classes, left)
-    # What stands left of each place; the first of a run has nothing in common with others.
-    before = np.where(np.append(False, joined), np.roll(classes, 1), -1 - np.arange(len(windows)))[order]
-    changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])]).tolist()
+    # What stands left of each window; the first of a run has nothing in common with others.
+    before = np.where(np.append(False, joined), np.roll(classes, 1), -1 - np.arange(len(windows)))
+    # With one byte left of all its occurrences, a repeat is part of a longer one.
+    order, common = suffix_array(classes, left, np.flatnonzero(_differ(classes, before)[classes]))
+    changes = np.concatenate([[0], np.cumsum(np.diff(before[order]) != 0)]).tolist()
     held, places = owner[order].tolist(), windows[order].tolist()
     found, waiting, seen = [], [], 0
     for first, last, length in common_prefix_intervals(common.tolist()):
@@ -211,7 +223,6 @@ def covered_spans(text: np.ndarray, ends: np.ndarray, owners: np.ndarray) -> tup
         cut = bisect_left(waiting, first)
         inside = waiting[cut:]
         least = min(held[i] for i in inside)
-        # With one byte left of all occurrences, the repeat is part of a longer one.
         if changes[last] > changes[first]:
             found += [(places[i], length) for i in inside if held[i] > least]
         # Shorter repeats matter only where this one has no smaller owner.
@@ -239,7 +250,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     rows, size = [], 0
     for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
+        for row in zip(*(batch.column(name).to_pylist() for name in ("anchor", "place", "first", "content"))):
             if size >= BLOCK and row[0] != rows[-1][0]:
                 yield compared(rows)
                 rows, size = [], 0
@@ -261,12 +272,13 @@ def _compare_windows(content: DataFrame) -> DataFrame:
 
 
 def _contents(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(anchor, place, first, content)`` for the segments ``wanted``, read from their documents."""
+    """``(anchor, place, first, units, content)`` for the segments ``wanted``, read from their documents."""
     lists = wanted.groupBy("doc", "text_key").agg(F.collect_list(F.struct(
-        "anchor", "place", "first", "start", "size")).alias("s"))
+        "anchor", "place", "first", "units", "start", "size")).alias("s"))
     # Repeated rows would repeat their segments.
     return (docs.join(lists, ["doc", "text_key"]).select("text", F.explode("s").alias("s"))
-            .select("s.anchor", "s.place", "s.first", F.substring("text", F.col("s.start") + 1, F.col("s.size")).alias("content"))
+            .select("s.anchor", "s.place", "s.first", "s.units",
+                    F.substring("text", F.col("s.start") + 1, F.col("s.size")).alias("content"))
             .dropDuplicates(["place"]))
 
 
@@ -275,42 +287,49 @@ def repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """The bytes of each text that stand in ``LEAST``-byte strings of documents with smaller ids too.
 
     Returns ``(doc, text_key, spans)`` for texts that have any: ``doc`` is the id, or
-    ``LAST_ID`` without one, ``text_key`` the text's ``xxhash64``, and ``spans`` an
-    array of ``(start, end)`` in UTF-8 bytes, which may overlap.
+    ``LAST_ID`` without one, ``text_key`` the text's ``xxhash64``, and ``spans`` an array
+    of ``start * 2 ** 32 + end`` in UTF-8 bytes, which may overlap.
 
     Null and shorter texts repeat nothing.  Rows with one id count as one document,
     and rows without an id come after all others.
     """
     docs = _keyed(docs, id_col, text_col).where(F.length("text") >= LEAST)
-    counts = _anchored(docs, False).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    counts = reliable_checkpoint(counts)
-    shared = reliable_checkpoint(
-        lookup_join(_anchored(docs, True), counts.select("anchor", F.lit(True).alias("again")), "anchor",
-                    hot=hot_keys(counts, "anchor", "n"))
-        .drop("again").withColumn("place", F.monotonically_increasing_id()))
-    # Equal segments are one unit, held first by the document with the least id.
-    units = reliable_checkpoint(shared.groupBy("anchor", "unit").agg(
-        F.min("doc").alias("first"), F.max("doc").alias("last"), F.min("place").alias("place"), F.count("*").alias("n")))
-    several = units.groupBy("anchor").agg(F.count("*").alias("units"), F.min("first").alias("low"), F.max("first").alias("high")
-                                          ).where("units > 1 and low < high").select("anchor", "units")
-    wanted = shared.select("place", "doc", "text_key", "start", "size").join(
-        units.join(several, "anchor").select("anchor", "first", "place", "units"), "place")
-    wanted = reliable_checkpoint(wanted)
-    few = (_contents(docs, wanted.where(F.col("units") <= many_segments)).repartition("anchor")
-           .sortWithinPartitions("anchor").mapInArrow(_compare, "place long, from int, to int"))
-    many = wanted.where(F.col("units") > many_segments)
-    parts = few if many.isEmpty() else few.union(_compare_windows(_contents(docs, many)))
-    # The first holder of a unit loses what smaller documents have of it, later holders all of it.
-    first = (parts.join(units.select("place", "anchor", "unit", F.col("first").alias("doc")), "place").drop("place")
-             .join(shared, ["anchor", "unit", "doc"])
-             .select("doc", "text_key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end")))
-    held = units.where("first < last")
-    later = (lookup_join(shared.drop("place"), held.select("anchor", "unit", "first"), ["anchor", "unit"],
-                         hot=hot_keys(held, ["anchor", "unit"], "n")).where("doc > first")
-             .select("doc", "text_key", "start", (F.col("start") + F.col("size")).alias("end")))
-    # One row per document; its list is no longer than its text.
-    return reliable_checkpoint(first.union(later).groupBy("doc", "text_key").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans")))
+    with scratch_tables(docs.sparkSession, "repeated-bytes") as keep:
+        shared = reduce(DataFrame.union, [keep(_shared_segments(docs, turn, keep)) for turn in range(TURNS)])
+        # Equal segments are one unit, held first by the document with the least id.
+        units = keep(shared.groupBy("anchor", "unit").agg(
+            F.min("doc").alias("first"), F.max("doc").alias("last"), F.min("place").alias("place"), F.count("*").alias("n")))
+        several = units.groupBy("anchor").agg(
+            F.count("*").alias("units"), F.min("first").alias("low"), F.max("first").alias("high")
+        ).where("units > 1 and low < high").select("anchor", "units")
+        wanted = keep(shared.select("place", "doc", "text_key", "start", "size").join(
+            units.join(several, "anchor").select("anchor", "first", "place", "units"), "place"))
+        contents = keep(_contents(docs, wanted))
+        parts = (contents.where(F.col("units") <= many_segments).drop("units").repartition("anchor")
+                 .sortWithinPartitions("anchor").mapInArrow(_compare, "place long, from int, to int"))
+        many = contents.where(F.col("units") > many_segments)
+        if not many.isEmpty():
+            parts = parts.union(_compare_windows(many))
+        # The first holder of a unit loses what smaller documents have of it, later holders all of it.
+        span = lambda start, end: F.shiftleft(start.cast("long"), 32) + end
+        own = parts.groupBy("place").agg(F.collect_list(span(F.col("from"), F.col("to"))).alias("own"))
+        held = keep(units.join(own, "place", "left").where("first < last or own is not null"))
+        spans = (lookup_join(shared.drop("place"), held.select("anchor", "unit", "first", "own"), ["anchor", "unit"],
+                             hot=hot_keys(held, ["anchor", "unit"], "n"))
+                 .select("doc", "text_key", "start", F.explode(F.when(
+                     F.col("doc") > F.col("first"), F.array(F.col("size").cast("long"))).otherwise(F.col("own"))).alias("span")))
+        # One row per document; its list is no longer than its text.
+        return reliable_checkpoint(spans.groupBy("doc", "text_key").agg(
+            F.collect_list(F.col("span") + span(F.col("start"), F.col("start"))).alias("spans")))
+
+
+def _shared_segments(docs: DataFrame, turn: int, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The segments of a turn whose anchors are found more than once, each with a ``place`` of its own."""
+    counts = keep(_anchored(docs, turn, False).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    # Few anchors are left, so a hash join saves sorting all segments.
+    again = counts.select("anchor", F.lit(turn).alias("turn")).hint("shuffle_hash")
+    return (lookup_join(_anchored(docs, turn, True), again, "anchor", hot=hot_keys(counts, "anchor", "n"))
+            .withColumn("place", F.monotonically_increasing_id() * TURNS + F.col("turn")).drop("turn"))
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -319,6 +338,14 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
 
 
+def _runs(spans: np.ndarray) -> tuple[list[int], list[int]]:
+    """Starts and ends of the runs that the spans cover together."""
+    starts, ends = np.divmod(np.sort(spans), 2 ** 32)
+    reach = np.maximum.accumulate(ends)
+    new = np.flatnonzero(np.append(True, starts[1:] > reach[:-1]))
+    return starts[new].tolist(), reach[np.append(new[1:] - 1, len(reach) - 1)].tolist()
+
+
 def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits) -> DataFrame:
     """Every row's text without the bytes of ``repeated_bytes``, one row for each row of ``docs``.
 
@@ -329,15 +356,10 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                kept, at, runs = [], 0, 0
-                for span in sorted(spans or (), key=lambda s: s["start"]):
-                    if span["start"] > at or not runs:
-                        kept.append(text[at: span["start"]])
-                        runs += 1
-                    at = max(at, span["end"])
-                kept = b"".join([*kept, text[at:]])
-                out.append((len(text), len(text) - len(kept), runs, kept))
+            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans")):
+                starts, ends = _runs(spans.values.to_numpy()) if spans.is_valid else ([], [])
+                kept = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
+                out.append((len(text), len(text) - len(kept), len(starts), kept))
             yield pa.RecordBatch.from_arrays([batch.column("doc"), *map(pa.array, zip(*out))] if out else [
                 pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())],
                 ["doc", "n_bytes", "n_removed", "n_spans", "kept"])

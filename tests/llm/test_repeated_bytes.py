@@ -75,7 +75,7 @@ def test_segments_hold_every_window_once():
 
 def test_repeats_come_with_all_occurrences():
     text = np.random.default_rng(1).integers(2, size=60)
-    order, common = suffix_array(text, 60 - np.arange(60))
+    order, common = suffix_array(text, 60 - np.arange(60), np.arange(60))
     suffixes = [text[i:].tolist() for i in order]
     assert suffixes == sorted(text[i:].tolist() for i in range(60))
     groups = {(length, frozenset(order[first: last + 1].tolist())) for first, last, length in common_prefix_intervals(common.tolist())}
