@@ -12,18 +12,20 @@ a passage.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
+from encore.llm.text_arrays import powers_up_to, text_slices
+from encore.llm.words import WORD
 from encore.operators.joins import hot_keys, lookup_join
-from encore.session import reliable_checkpoint
+from encore.session import reliable_checkpoint, scratch_tables
 
 #: Words per shingle, and the similarity that makes two sentences copies.
 WIDTH, SIMILARITY = 5, 0.8
@@ -33,121 +35,160 @@ BANDS = 4
 STRICT_BANDS, STRICT_ROWS = 8, 3
 #: Members of a strict band that a task compares with as many others at a time.
 BLOCK = 1000
-#: Words of the shortest sentence compared, and of the shortest passage removed.
-MIN_SENTENCE, MIN_PASSAGE = 8, 20
+#: Words of the shortest and the longest sentence compared, and of the shortest passage removed.
+MIN_SENTENCE, MAX_SENTENCE, MIN_PASSAGE = 8, 256, 20
 #: Words of a run, and how many neighbouring runs have at least one chosen among them: texts
-#: that share RUN + WINDOW - 1 = 35 words in a row share a chosen run.
-RUN, WINDOW = 20, 16
+#: that share RUN + WINDOW - 1 = 39 words in a row share a chosen run, and chosen runs leave no gap.
+RUN, WINDOW = 20, 20
 #: Removed units at most this many characters apart belong to one passage.
 GAP = 80
-#: Up to this many sentence hashes (8 bytes each) are broadcast; beyond, they are shuffled.
-BROADCAST_HASHES = 500_000
 
-#: A sentence ends with its line or with a full stop, question or exclamation mark before white space.
-SENTENCE = re.compile(r"\S[^.!?\n]*(?:[.!?]+(?![\s.!?]|\Z)[^.!?\n]*)*[.!?]*")
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], dtype=np.uint64)
+#: A number for every byte; capital letters have those of the small ones.
+LETTERS = np.random.default_rng(11).integers(2 ** 64, size=256, dtype=np.uint64)
+LETTERS[ord("A"): ord("Z") + 1] = LETTERS[ord("a"): ord("z") + 1]
+SPACES = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
-#: The hash of several words is a polynomial of theirs in this number, modulo 2 ** 64.
-BASE = 0x9E3779B97F4A7C15
+class _Texts:
+    """The words of several texts that stand one after another, with the hashes of any words in a row.
 
+    ``start`` and ``end`` are the words' first and last places in ``content``, ``doc`` their
+    texts' indexes, and ``first`` is the first word of each text.
+    """
 
-def _powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.array([1] + [base] * n, dtype=np.uint64))
-
-
-class _Text:
-    """A text's sentences of at least ``MIN_SENTENCE`` words, its chosen runs, and their hashes."""
-
-    def __init__(self, text: str):
-        self.text = text
-        words = np.array([xxhash.xxh64_intdigest(word) for word in text.lower().split()], dtype=np.uint64)
-        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * _powers(BASE, len(words))[:-1])])
-        self.inverse = _powers(pow(BASE, -1, 2 ** 64), len(words))
-        self.sentences, at = [], 0
-        for m in SENTENCE.finditer(text):
-            n = len(m[0].split())
-            if n >= MIN_SENTENCE:
-                self.sentences.append((m.start(), m.end(), at, n))
-            at += n
-        #: The hashes of all runs of ``WIDTH`` words.
-        self.all_shingles = self.hashes(np.arange(max(0, len(words) - WIDTH + 1)), WIDTH)
+    def __init__(self, content: np.ndarray, ends: np.ndarray):
+        powers, self.inverse = powers_up_to(len(content) + 1)
+        inside = ~SPACES[content]
+        border = np.zeros(len(content) + 1, bool)
+        border[np.append(0, ends)] = True
+        self.start = np.flatnonzero(inside & (border[:-1] | ~np.append(False, inside[:-1])))
+        self.end = np.flatnonzero(inside & (border[1:] | ~np.append(inside[1:], False))) + 1
+        self.doc = np.searchsorted(ends, self.start, side="right")
+        self.first = np.searchsorted(self.doc, np.arange(len(ends) + 1))
+        letters = np.append(np.uint64(0), np.cumsum(LETTERS[content] * powers[:len(content)]))
+        words = (letters[self.end] - letters[self.start]) * self.inverse[self.start]
+        words ^= words >> np.uint64(32)
+        self.words = words * MIXERS[2]
+        self.sums = np.append(np.uint64(0), np.cumsum(self.words * powers[:len(words)]))
+        # A sentence ends with its line or with a full stop, question or exclamation mark.
+        lines = np.append(0, np.cumsum(content == ord("\n")))
+        following = np.append(self.start[1:], len(content))
+        self.closing = np.isin(content[self.end - 1], [ord(c) for c in ".!?"]) | (lines[following] > lines[self.end])
+        self.closing[self.first[1:][self.first[1:] > self.first[:-1]] - 1] = True
 
     def hashes(self, at: np.ndarray, n: np.ndarray | int) -> np.ndarray:
+        """The hash of the ``n`` words from each of ``at`` on."""
         return (self.sums[at + n] - self.sums[at]) * self.inverse[at]
 
-    def units(self) -> np.ndarray:
-        at, n = np.array([s[2:] for s in self.sentences], dtype=np.int64).reshape(-1, 2).T
-        return self.hashes(at, n).view(np.int64)
-
-    def shingles(self, at: int, n: int) -> np.ndarray:
-        return self.all_shingles[at: at + n - WIDTH + 1]
-
-    def band_keys(self) -> np.ndarray:
+    def sentences(self) -> tuple[np.ndarray, np.ndarray]:
+        """First words and lengths of all sentences of at least ``MIN_SENTENCE`` words.
+
+        Longer ones than ``MAX_SENTENCE`` are parted after words that their hashes choose,
+        so that copies are parted alike, and where that leaves too long a part, by count.
+        """
+        closing = self.closing
+        for chosen in (self.words >> np.uint64(40) & np.uint64(63) == 0, None):
+            ends = np.flatnonzero(closing) + 1
+            begins = np.append(0, ends[:-1])
+            long = ends - begins > MAX_SENTENCE
+            if not long.any():
+                break
+            place = np.arange(len(closing)) - np.repeat(begins, ends - begins)
+            cut = chosen if chosen is not None else place % MAX_SENTENCE == MAX_SENTENCE - 1
+            closing = closing | np.repeat(long, ends - begins) & cut
+        ends = np.flatnonzero(closing) + 1
+        n = np.diff(ends, prepend=0)
+        return (ends - n)[n >= MIN_SENTENCE], n[n >= MIN_SENTENCE]
+
+    def band_keys(self, at: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The least mixed shingle hash of each sentence, for each band."""
-        hashes = [self.shingles(at, n) for _, _, at, n in self.sentences]
-        if not hashes:
-            return np.zeros((BANDS, 0), dtype=np.int64)
-        starts = np.cumsum([0, *map(len, hashes[:-1])])
-        mixed = np.concatenate(hashes)[:, None] * MIXERS[:BANDS]
-        return (np.minimum.reduceat(mixed, starts) >> np.uint64(1)).astype(np.int64).T
-
-    def runs(self) -> tuple[list[tuple[int, int, int, int]], np.ndarray]:
-        """The runs with the least hash of ``WINDOW`` neighbours, placed like sentences, and their hashes."""
-        count = len(self.sums) - RUN
+        if not len(at):
+            return np.zeros((BANDS, 0), np.int64)
+        shingles = self.hashes(np.arange(len(self.words) - WIDTH + 1), WIDTH)
+        # Between a sentence's last shingle and the next sentence's first stand some of neither.
+        edges = np.stack([at, at + n - WIDTH + 1], axis=1).ravel()
+        mixed = np.append(shingles, shingles[-1])[:, None] * MIXERS[:BANDS]
+        return (np.minimum.reduceat(mixed, edges)[::2] >> np.uint64(1)).astype(np.int64).T
+
+    def runs(self) -> np.ndarray:
+        """The first words of the runs with the least hash of ``WINDOW`` neighbours in one text."""
+        count = len(self.words) - RUN - WINDOW + 2
         if count < 1:
-            return [], np.zeros(0, dtype=np.int64)
-        hashes = self.hashes(np.arange(count), RUN)
-        least = np.lib.stride_tricks.sliding_window_view(hashes, min(WINDOW, count)).argmin(axis=1)
-        at = np.unique(np.arange(len(least)) + least)
-        # Where one word repeats, all runs are equal; one in a window is enough.
-        at = at[(hashes[at] != hashes[at - 1]) | (at % WINDOW == 0)]
-        words = [m.span() for m in re.finditer(r"\S+", self.text)]
-        return [(words[i][0], words[i + RUN - 1][1], i, RUN) for i in at.tolist()], hashes[at].view(np.int64)
+            return np.zeros(0, np.int64)
+        least = hashes = self.hashes(np.arange(len(self.words) - RUN + 1), RUN)
+        width = 1
+        while width < WINDOW:
+            step = min(width, WINDOW - width)
+            least = np.minimum(least[:-step], least[step:])
+            width += step
+        whole = self.doc[:count] == self.doc[RUN + WINDOW - 2:]
+        new = np.flatnonzero(whole & np.append(True, (least[1:] != least[:-1]) | ~whole[:-1]))
+        return np.unique(new + np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[new].argmin(axis=1))
+
+
+def _read(docs: DataFrame, cut: Callable[[_Texts], dict[str, np.ndarray]], schema: str, places: bool = False) -> DataFrame:
+    """The columns that ``cut`` finds in the texts of ``docs (doc, text_key, text)``, beside each row's ``doc``.
+
+    ``at`` and ``words`` among them place each row by its words.  With ``places`` these become
+    ``text_key``, the characters ``start`` to ``end``, and ``at`` within the text.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, content, ends in text_slices(batch.column("text")):
+                texts = _Texts(content, ends)
+                found = cut(texts)
+                at, n = found.pop("at"), found.pop("words")
+                doc = texts.doc[at]
+                row = pa.array(doc + begin)
+                columns = {"doc": batch.column("doc").take(row)}
+                if places:
+                    characters = np.append(0, np.cumsum(content & 0xC0 != 0x80))
+                    before = characters[np.append(0, ends)[doc]]
+                    columns |= {"text_key": batch.column("text_key").take(row),
+                                "start": (characters[texts.start[at]] - before).astype(np.int32),
+                                "end": (characters[texts.end[at + n - 1]] - before).astype(np.int32),
+                                "at": (at - texts.first[doc]).astype(np.int32), "words": n.astype(np.int32)}
+                yield pa.RecordBatch.from_pydict(columns | found)
 
+    return docs.mapInArrow(read, "doc long, " + places * "text_key long, start int, end int, at int, words int, " + schema)
 
-PLACES, HASHES = ["start", "end", "at", "words"], ["unit", *(f"band{i}" for i in range(BANDS))]
 
+def _sentences(texts: _Texts) -> dict[str, np.ndarray]:
+    at, n = texts.sentences()
+    return {"at": at, "words": n, "unit": texts.hashes(at, n).view(np.int64),
+            **{f"band{i}": keys for i, keys in enumerate(texts.band_keys(at, n))}}
 
-def _units(docs: DataFrame) -> DataFrame:
-    """The units of ``docs (doc, text_key, text)`` as arrays, one row per text.
 
-    Sentences stand first; only they have band keys, so those arrays are shorter.
-    """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for doc, key, text in zip(batch["doc"], batch["text_key"], batch["text"]):
-                found = _Text(text)
-                runs, hashes = found.runs()
-                if places := found.sentences + runs:
-                    out.append((doc, key, *np.array(places, dtype=np.int32).T, np.concatenate([found.units(), hashes]),
-                                *found.band_keys()))
-            yield pd.DataFrame(out, columns=["doc", "text_key", *PLACES, *HASHES])
+def _runs(texts: _Texts) -> dict[str, np.ndarray]:
+    at = texts.runs()
+    return {"at": at, "words": np.full(len(at), RUN), "unit": texts.hashes(at, RUN).view(np.int64)}
 
-    return docs.mapInPandas(cut, ", ".join(["doc long, text_key long", *(f"{c} array<int>" for c in PLACES),
-                                            *(f"{c} array<long>" for c in HASHES)]))
 
+def _all_units(texts: _Texts) -> dict[str, np.ndarray]:
+    at, n = texts.sentences()
+    runs = texts.runs()
+    at, n = np.append(at, runs), np.append(n, np.full(len(runs), RUN))
+    return {"at": at, "words": n, "unit": texts.hashes(at, n).view(np.int64)}
 
-def _shingle_sets(docs: DataFrame, units: DataFrame) -> DataFrame:
-    """``(unit, shingles)`` of the sentences in ``units``, read from the texts again."""
-    wanted = None
-    if units.count() <= BROADCAST_HASHES:
-        wanted = docs.sparkSession.sparkContext.broadcast(frozenset(r[0] for r in units.collect()))
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shingle_sets(docs: DataFrame, units: DataFrame) -> DataFrame:
+    """``(unit, shingles)`` of the sentences in ``units (unit, first)``, read from the documents ``first`` again."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text in batch["text"]:
-                found = _Text(text)
-                out += [(unit, found.shingles(at, n).tobytes())
-                        for unit, (_, _, at, n) in zip(found.units().tolist(), found.sentences)
-                        if wanted is None or unit in wanted.value]
-            yield pd.DataFrame(out, columns=["unit", "shingles"])
-
-    content = docs.select("text").mapInPandas(cut, "unit long, shingles binary")
-    content = content if wanted else content.join(units, "unit", "left_semi")
-    # Copies of a sentence are as many as its documents: they are reduced before the shuffle.
+            wanted = batch.column("units")
+            for begin, content, ends in text_slices(batch.column("text")):
+                texts = _Texts(content, ends)
+                at, n = texts.sentences()
+                units = texts.hashes(at, n).view(np.int64)
+                asked = np.isin(units, wanted[begin: begin + len(ends)].flatten().to_numpy())
+                at, n, units = at[asked], n[asked], units[asked]
+                yield pa.RecordBatch.from_pydict({"unit": units, "shingles": pa.array(
+                    [texts.hashes(np.arange(a, a + m - WIDTH + 1), WIDTH).tobytes() for a, m in zip(at, n)], pa.binary())})
+
+    lists = units.groupBy(F.col("first").alias("doc")).agg(F.collect_list("unit").alias("units"))
+    content = docs.join(lists, "doc").select("text", "units").mapInArrow(cut, "unit long, shingles binary")
+    # A document may repeat a sentence.
     return reliable_checkpoint(content.groupBy("unit").agg(F.max("shingles").alias("shingles")))
 
 
@@ -182,8 +223,6 @@ def _joining_links(cells: Iterator) -> Iterator:
 
     A cell's links form a forest, so they are fewer than its members.
     """
-    import pyarrow as pa
-
     for batch in cells:
         links = []
         for components, asks, shingles in zip(*(batch.column(c) for c in ("components", "asks", "shingles"))):
@@ -249,7 +288,7 @@ def near_sentences(units: DataFrame, docs: DataFrame) -> DataFrame:
         F.min("unit").alias("first"), F.max("unit").alias("last"), F.count("*").alias("n")).where("first < last"))
     members = reliable_checkpoint(lookup_join(bands, full.select("band", "key", "first"), ["band", "key"],
                                               hot=hot_keys(full, ["band", "key"], "n")).select("unit", "first"))
-    content = _shingle_sets(docs, reliable_checkpoint(members.select("unit").distinct()))
+    content = _shingle_sets(docs, units.select("unit", "first").join(members.select("unit").distinct(), "unit"))
     strict = reliable_checkpoint(_strict_keys(content))
     # Ordered by a hash with the key, the members of several bands have a different head in each.
     heads = strict.groupBy("key").agg(F.min_by("unit", F.xxhash64("unit", "key")).alias("first"),
@@ -278,28 +317,31 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     document; rows without an id come last, and keep only what no other has.
     """
     last = 2 ** 63 - 1
-    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("doc"),
-                       F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text")).where("text is not null")
-    found = reliable_checkpoint(_units(docs))
-    # Shorter arrays are filled with nulls: a run has no band keys.
-    units = found.select("doc", F.inline(F.arrays_zip(*HASHES))).groupBy("unit").agg(
-        F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n"),
-        *[F.min(f"band{i}").alias(f"band{i}") for i in range(BANDS)])
-    units = reliable_checkpoint(units.where("band0 is not null or first < last"))
-    near = near_sentences(units.where("band0 is not null"), docs)
-    classes = (units.join(near, "unit", "left").withColumn("component", F.coalesce("component", "unit")))
-    merged = (classes.where("component != unit or first < last").select("component").distinct())
-    several = (classes.join(merged, "component", "left_semi").groupBy("component")
-               .agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last"))
-    repeated = reliable_checkpoint(classes.select("unit", "component", "n").join(
-        several.select("component", "first"), "component"))
-    spans = (lookup_join(found.select("doc", "text_key", F.inline(F.arrays_zip(*PLACES, "unit"))),
-                         repeated.select("unit", "component", "first"), "unit", hot=hot_keys(repeated, "unit", "n"))
-             .where("doc != first"))
-    # One row per document; its list is no longer than its text.
-    lists = spans.groupBy("doc", "text_key").agg(F.collect_set(
-        F.struct("start", "end", "at", "words", "first", "component")).alias("s"))
-    return (lists.mapInArrow(_passages, "doc long, text_key long, start int, end int, n_words long, first_id long, cluster_id long")
+    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("doc"), F.xxhash64(text_col).alias("text_key"),
+                       F.col(text_col).cast("binary").alias("text")).where("text is not null")
+    held = [F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("n")]
+    bands = [f"band{i}" for i in range(BANDS)]
+    with scratch_tables(docs.sparkSession, "passages") as keep:
+        # Most runs are found once, and go at once.
+        runs = keep(_read(docs, _runs, "unit long").groupBy("unit").agg(*held).where("first < last"))
+        sentences = keep(_read(docs, _sentences, "unit long, " + ", ".join(f"{b} long" for b in bands))
+                         .groupBy("unit").agg(*held, *[F.min(b).alias(b) for b in bands]))
+        near = near_sentences(sentences, docs)
+        classes = (sentences.drop(*bands).join(near, "unit", "left").unionByName(runs, allowMissingColumns=True)
+                   .withColumn("component", F.coalesce("component", "unit")))
+        several = (classes.groupBy("component").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+                   .where("first < last").drop("last"))
+        repeated = keep(classes.select("unit", "component", "n").join(several, "component")
+                        .groupBy("unit").agg(F.min_by("component", "first").alias("component"), F.min("first").alias("first"),
+                                             F.sum("n").alias("n")))
+        spans = (lookup_join(_read(docs, _all_units, "unit long", places=True),
+                             repeated.select("unit", "component", "first").hint("shuffle_hash"), "unit",
+                             hot=hot_keys(repeated, "unit", "n")).where("doc != first"))
+        # One row per document; its list is no longer than its text.
+        lists = spans.groupBy("doc", "text_key").agg(F.collect_set(
+            F.struct("start", "end", "at", "words", "first", "component")).alias("s"))
+        return reliable_checkpoint(
+            lists.mapInArrow(_passages, "doc long, text_key long, start int, end int, n_words long, first_id long, cluster_id long")
             .where(F.col("n_words") >= MIN_PASSAGE)
             .select(F.when(F.col("doc") < last, F.col("doc")).alias(id_col), "text_key", "start", "end", "n_words",
                     "first_id", "cluster_id"))
@@ -307,8 +349,6 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def _passages(batches: Iterator) -> Iterator:
     """Join the units ``s`` of each text to passages; words that units share count once."""
-    import pyarrow as pa
-
     names = ["doc", "text_key", "start", "end", "n_words", "first_id", "cluster_id"]
     types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
     for batch in batches:
@@ -332,16 +372,19 @@ def _passages(batches: Iterator) -> Iterator:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the passages of ``repeated_passages``; a document left without a word goes."""
-    spans = repeated_passages(docs, id_col, text_col).groupBy(F.col(id_col).alias("_doc"), "text_key").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_cut"))
-    text = F.col(f"d.{text_col}")
-    before = lambda i: F.when(i == 0, 0).otherwise(F.get("_cut", i - 1)["end"])
+    """``docs`` without the passages of ``repeated_passages``; a document left without a word goes.
+
+    All columns come back as they were, whatever their names.
+    """
+    spans = (repeated_passages(docs, id_col, text_col).groupBy(F.col(id_col).alias("doc"), "text_key")
+             .agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cut")))
+    own, cut = (lambda name: F.col(f"d.`{name}`")), F.col("s.cut")
+    text = own(text_col)
+    before = lambda i: F.when(i == 0, 0).otherwise(F.get(cut, i - 1)["end"])
     kept = F.concat(
-        F.array_join(F.transform("_cut", lambda x, i: F.substring(text, before(i) + 1, x["start"] - before(i))), ""),
-        F.substring(text, F.element_at("_cut", -1)["end"] + 1, F.length(text)))
-    joined = docs.alias("d").join(spans, F.col(f"d.{id_col}").cast("long").eqNullSafe(F.col("_doc"))
-                                  & (F.xxhash64(text) == F.col("text_key")), "left")
-    out = joined.select(*[F.when(F.col("_cut").isNotNull(), kept).otherwise(text).alias(c) if c == text_col
-                          else F.col(f"d.`{c}`") for c in docs.columns], F.col("_cut").isNull().alias("_whole"))
-    return out.where(F.col("_whole") | F.col(f"`{text_col}`").rlike(r"[^\x20\x09-\x0D]")).drop("_whole")
+        F.array_join(F.transform(cut, lambda x, i: F.substring(text, before(i) + 1, x["start"] - before(i))), ""),
+        F.substring(text, F.element_at(cut, -1)["end"] + 1, F.length(text)))
+    joined = docs.alias("d").join(spans.alias("s"), own(id_col).cast("long").eqNullSafe(F.col("s.doc"))
+                                  & (F.xxhash64(text) == F.col("s.text_key")), "left")
+    return joined.where(cut.isNull() | kept.rlike(WORD)).select(*[
+        F.when(cut.isNotNull(), kept).otherwise(text).alias(c) if c == text_col else own(c).alias(c) for c in docs.columns])

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.text_arrays import powers_up_to, text_slices
 from encore.operators.joins import hot_keys, lookup_join
 from encore.session import reliable_checkpoint, scratch_tables
 
@@ -27,29 +28,16 @@ from encore.session import reliable_checkpoint, scratch_tables
 LEAST, ANCHOR = 50, 20
 #: Windows of a segment at most; longer runs with one anchor, as in "aaaa...", are cut.
 SEGMENT_WINDOWS = 256
-#: Bytes of text hashed at a time, and bytes of segments that share a suffix array.
-SLICE, BLOCK = 1 << 18, 1 << 20
+#: Bytes of segments that share a suffix array.
+BLOCK = 1 << 20
 #: Anchors are worked through in so many turns by their hashes, each with its share of the disk space.
 TURNS = 2
 #: Anchors with more different segments than this are compared by single windows instead.
 MANY_SEGMENTS = 10_000
 
 LAST_ID = 2 ** 63 - 1
-#: Texts are hashed as polynomials in this number, modulo 2 ** 64.
-BASE = 0x9E3779B97F4A7C15
 BYTE_CODES, OTHER_CODES = np.random.default_rng(7).integers(2 ** 64, size=(2, 256), dtype=np.uint64)
 
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def _powers_up_to(n: int) -> list[np.ndarray]:
-    """Powers of ``BASE`` and of its inverse, at least ``n`` of each."""
-    if len(_powers[0]) < n:
-        for i, base in enumerate((BASE, pow(BASE, -1, 2 ** 64))):
-            _powers[i] = np.cumprod(np.array([1] + [base] * (max(n, SLICE) - 1), dtype=np.uint64))
-    return _powers
-
-
 def segments(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     """The segments of several documents that stand one after another in ``text``.
 
@@ -59,7 +47,7 @@ def segments(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     count = len(text) - LEAST + 1
     if count < 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    powers, inverse = _powers_up_to(len(text) + 1)
+    powers, inverse = powers_up_to(len(text) + 1)
     sums = np.zeros(len(text) + 1, np.uint64)
     np.cumsum(BYTE_CODES[text] * powers[:len(text)], out=sums[1:])
     least = (sums[ANCHOR:] - sums[:-ANCHOR]) * inverse[:len(text) - ANCHOR + 1]
@@ -90,37 +78,23 @@ def segments(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     return least[start], (sums[end] - sums[start]) * inverse[start], start, end - start
 
 
-def _slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of documents of about ``SLICE`` bytes together."""
-    begin = 0
-    while begin < len(ends):
-        before = ends[begin - 1] if begin else 0
-        stop = max(begin + 1, int(np.searchsorted(ends, before + SLICE, side="right")))
-        yield begin, stop
-        begin = stop
-
-
 def _anchored(docs: DataFrame, turn: int, places: bool) -> DataFrame:
     """The anchor of every segment of a turn in ``docs (doc, text_key, text)``, and its hash and place if asked for."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
-            offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset: texts.offset + len(texts) + 1].astype(np.int64)
-            content = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-            for begin, stop in _slices(offsets[1:] - offsets[0]):
-                origin = offsets[begin]
-                found = segments(content[origin: offsets[stop]], offsets[begin + 1: stop + 1] - origin)
+            for begin, content, ends in text_slices(batch.column("text")):
+                found = segments(content, ends)
                 now = found[0] % np.uint64(TURNS) == turn
                 anchor, unit, start, size = (column[now] for column in found)
                 if not places:
                     yield pa.RecordBatch.from_pydict({"anchor": anchor.view(np.int64)})
                     continue
-                doc = np.searchsorted(offsets[begin + 1: stop + 1] - origin, start, side="right")
+                doc = np.searchsorted(ends, start, side="right")
                 yield pa.RecordBatch.from_pydict({
                     "anchor": anchor.view(np.int64), "unit": unit.view(np.int64),
                     "doc": batch.column("doc").take(pa.array(doc + begin)),
                     "text_key": batch.column("text_key").take(pa.array(doc + begin)),
-                    "start": (start - (offsets[begin + doc] - origin)).astype(np.int32), "size": size.astype(np.int32)})
+                    "start": (start - np.append(0, ends)[doc]).astype(np.int32), "size": size.astype(np.int32)})
 
     return docs.mapInArrow(cut, "anchor long" + places * ", unit long, doc long, text_key long, start int, size int")
 
@@ -131,7 +105,7 @@ def _ranks(keys: np.ndarray) -> np.ndarray:
 
 def window_classes(text: np.ndarray, places: np.ndarray) -> np.ndarray:
     """A number for the ``LEAST`` bytes from each of ``places`` on; equal windows have equal numbers."""
-    powers, inverse = _powers_up_to(len(text) + 1)
+    powers, inverse = powers_up_to(len(text) + 1)
     hashes = []
     for codes in (BYTE_CODES, OTHER_CODES):
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[text] * powers[:len(text)])])
