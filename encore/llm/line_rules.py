@@ -19,7 +19,11 @@ from encore.session import reliable_checkpoint
 MIN_DOCUMENTS = 20
 #: ... and these are at least this share of all its documents.  In a group of near copies
 #: every line recurs, but the documents hardly differ.
-MIN_DIFFERENT = 0.5
+MIN_DIFFERENT = 0.6
+#: Documents count as one if so many least hashes of their three-word windows all agree.  Those
+#: with a share ``s`` of windows in common agree with about ``s ** 8``: near copies with 95 %
+#: mostly do, while documents of 85 % boilerplate mostly don't.
+SKETCH = 8
 #: A document is depleted if less than this share of its words remains.
 MIN_SHARE_LEFT = 0.3
 SYMBOLS = r"[#*$%&|<>]"
@@ -60,8 +64,8 @@ def _profile(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Data
                 F.regexp_count("_t", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
                 (F.size("_l") - F.size(F.array_distinct("_l"))).cast("long").alias("n_dup_lines"),
                 F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-                # A document's least window hash is the same in its copies and mostly in near copies.
-                F.coalesce(F.get("_s", F.lit(0))["h"], F.xxhash64("_t")).alias("_sketch"),
+                F.when(F.size("_w") < 3, F.xxhash64("_t")).otherwise(
+                    F.xxhash64(F.transform(F.slice("_s", 1, SKETCH), lambda x: x["h"]))).alias("_sketch"),
                 F.transform("_l", lambda line: F.struct(
                     _normal_hash(line).alias("line"),
                     F.regexp_count(line, F.lit(WORD)).alias("words"))).alias("_lines")))
@@ -113,18 +117,19 @@ def apply_line_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      host_col: str = "source", **limits) -> DataFrame:
     """The kept documents with their original columns, without the removed lines in their texts.
 
-    Verdicts belong to a host and a text, so repeated ids do no harm.
+    Verdicts belong to a host and a text, so repeated ids do no harm.  All columns come
+    back as they were, whatever their names.
     """
     verdicts = (line_frequency_rules(docs, id_col, text_col, host_col, **limits)
                 .where(~F.col("kept") | (F.size("removed_lines") > 0))
-                .select(F.col(host_col).alias("_host"), F.col("text_md5").alias("_text"),
-                        F.col("kept").alias("_kept"), F.col("removed_lines").alias("_removed"))
-                .dropDuplicates(["_host", "_text"]))
-    text = F.col(f"d.{text_col}")
+                .select(F.col(host_col).alias("host"), "text_md5", "kept", "removed_lines")
+                .dropDuplicates(["host", "text_md5"]))
+    own, removed = (lambda name: F.col(f"d.`{name}`")), F.col("v.removed_lines")
+    text = own(text_col)
     cleaned = F.array_join(F.filter(
-        F.split(text, "\n"), lambda line: ~F.array_contains("_removed", _normal_hash(line))), "\n")
-    joined = docs.alias("d").join(verdicts, (F.md5(F.coalesce(text, F.lit(""))) == F.col("_text"))
-                                  & F.col(f"d.{host_col}").eqNullSafe(F.col("_host")), "left")
-    return joined.where(F.coalesce("_kept", F.lit(True))).select(*[
-        F.when(F.size("_removed") > 0, cleaned).otherwise(text).alias(c) if c == text_col
-        else F.col(f"d.`{c}`") for c in docs.columns])
+        F.split(text, "\n"), lambda line: ~F.array_contains(removed, _normal_hash(line))), "\n")
+    joined = docs.alias("d").join(verdicts.alias("v"), (F.md5(F.coalesce(text, F.lit(""))) == F.col("v.text_md5"))
+                                  & own(host_col).eqNullSafe(F.col("v.host")), "left")
+    return joined.where(F.coalesce("v.kept", F.lit(True))).select(*[
+        F.when(F.size(removed) > 0, cleaned).otherwise(text).alias(c) if c == text_col else own(c).alias(c)
+        for c in docs.columns])

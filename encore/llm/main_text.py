@@ -27,16 +27,18 @@ from pyspark.sql import functions as F
 
 from encore.llm.boosted_trees import BoostedTrees
 
-#: Pages whose paragraphs fill the training pages (in expectation), and training pages.
-SAMPLE_PAGES, TRAINING_PAGES = 200, 1200
+#: Pages whose paragraphs fill the training pages (in expectation), how many of these paragraphs
+#: at most, and training pages.
+SAMPLE_PAGES, SAMPLE_PARAGRAPHS, TRAINING_PAGES = 200, 10_000, 1200
 
 #: Log-odds below which a page is taken to have no article at all.
 LEAST_GAIN = -4.0
 
-#: Markup: comments, declarations, elements whose content holds no tags, and tags.
+#: Markup: comments, declarations, elements whose content holds no tags, and tags.  A quote counts
+#: only around a whole attribute value; a stray or unclosed one ends with its tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|iframe|textarea|title)\b"
-    r"[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
+    r"[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')(?=[\s/>])|[^>])*)(?:>|\Z)",
     re.S | re.I)
 ATTRIBUTE = re.compile(r"(class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -304,12 +306,17 @@ class MainTextModel:
 
 def fit_main_text(pages: DataFrame, html_col: str = "html") -> MainTextModel:
     """Fit the model on training pages filled with paragraphs of about ``SAMPLE_PAGES`` of the given pages."""
-    pages = pages.where(F.length(html_col) > 0)
+    def paragraphs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            lines = [" ".join("".join(p for p in node.parts if isinstance(p, str)).split())
+                     for page in batch["page"] for node in parse(page) if node.tag == "p"]
+            yield pd.DataFrame({"line": [line for line in lines if line]})
+
+    pages = pages.select(F.col(html_col).alias("page")).where(F.length("page") > 0)
     share = min(1.0, SAMPLE_PAGES / max(1, pages.count()))
-    sample = pages.where(F.pmod(F.xxhash64(html_col), F.lit(1_000_000)) < int(1_000_000 * share))
-    texts = {line for r in sample.select(F.substring(html_col, 1, 20_000)).collect() for node in parse(r[0])
-             if node.tag == "p" for line in [" ".join("".join(p for p in node.parts if isinstance(p, str)).split())] if line}
-    return MainTextModel().fit(sorted(texts) or ["Words of a page without paragraphs."])
+    chosen = pages.where(F.pmod(F.xxhash64("page"), F.lit(10 ** 15)) < share * 10 ** 15).distinct()
+    lines = chosen.mapInPandas(paragraphs, "line string").distinct().orderBy(F.xxhash64("line"), "line").limit(SAMPLE_PARAGRAPHS)
+    return MainTextModel().fit(sorted(r["line"] for r in lines.collect()) or ["Words of a page without paragraphs."])
 
 
 def extract_main_text(pages: DataFrame, model: MainTextModel, html_col: str = "html") -> DataFrame:

@@ -114,15 +114,17 @@ def mix_documents(docs: DataFrame, weights: DataFrame, share: float, most: int =
     """``docs`` with every row as often as ``mix_sources`` takes it.
 
     The thresholds come from ``mix_sources``; rows without words have no size
-    and stay once.
+    and stay once.  All columns come back as they were, whatever their names.
     """
     mix = mix_sources(docs, weights, share, most, id_col, text_col, source)
     # Rows that repeat id, source and text are taken equally often.
-    repeats = mix.groupBy(F.col(id_col).alias("_id"), F.col(source).alias("_source"), F.col("text_hash")).agg(
-        F.max("repeats").alias("_repeats"), F.max("size").alias("_size"))
+    repeats = mix.groupBy(F.col(id_col).alias("id"), F.col(source).alias("source"), F.col("text_hash")).agg(
+        F.max("repeats").alias("repeats"), F.max("size").alias("size"))
+    own = lambda name: F.col(f"d.`{name}`")
     joined = docs.alias("d").join(
-        repeats, F.col(f"d.{id_col}").eqNullSafe(F.col("_id")) & F.col(f"d.{source}").eqNullSafe(F.col("_source"))
-        & (F.xxhash64(F.col(f"d.{text_col}")) == F.col("text_hash")))
-    times = F.when(F.col("_size") > 0, F.col("_repeats")).otherwise(1)
-    return joined.select(*[F.col(f"d.`{c}`") for c in docs.columns], F.explode(F.array_repeat(F.lit(0), times)).alias("_n")
-                         ).drop("_n")
+        repeats.alias("m"), own(id_col).eqNullSafe(F.col("m.id")) & own(source).eqNullSafe(F.col("m.source"))
+        & (F.xxhash64(own(text_col)) == F.col("m.text_hash")))
+    times = F.when(F.col("m.size") > 0, F.col("m.repeats")).otherwise(1)
+    # Told apart by place, columns of any name can stand beside the repeats.
+    repeated = joined.select(F.explode(F.array_repeat(F.struct(*[own(c).alias(c) for c in docs.columns]), times)).alias("row"))
+    return repeated.select("row.*")

@@ -189,15 +189,17 @@ def drop_near_duplicates(docs: DataFrame, width: int = 3, bits: int = 2, id_col:
                          text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each group: the one with the group's least id.
 
-    Of rows that repeat that id, the one with the least text hash stays.
+    Of rows that repeat that id, the one with the least text hash stays.  All columns
+    come back as they were, whatever their names.
     """
     groups = simhash_groups(docs, width, bits, id_col, text_col)
     # The group's representative is known by id and text, whatever else its row holds.
     kept = groups.groupBy("group_key", "component_id").agg(F.min("text_hash").alias("_any"), F.min(
         F.when(F.col(id_col) == F.col("component_id"), F.col("text_hash"))).alias("_own"))
-    kept = kept.select(F.col("component_id").alias("_id"), F.coalesce("_own", "_any").alias("_hash"))
-    same = F.col(f"d.{id_col}").cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(f"d.{text_col}")) == F.col("_hash"))
-    out = docs.alias("d").join(kept, same, "left_semi")
+    kept = kept.select(F.col("component_id").alias("id"), F.coalesce("_own", "_any").alias("hash"))
+    same = (F.col(f"d.`{id_col}`").cast("long").eqNullSafe(F.col("kept.id"))
+            & (F.xxhash64(F.col(f"d.`{text_col}`")) == F.col("kept.hash")))
+    out = docs.alias("d").join(kept.alias("kept"), same, "left_semi")
     # Only rows that repeat both id and text are left to tell apart, and most tables have none.
     repeated = groups.groupBy(id_col, "text_hash").count().where("count > 1").limit(1).count()
     return out.dropDuplicates([id_col, text_col]) if repeated else out

@@ -79,6 +79,23 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert out[200] == rows[-1][1]
 
 
+@pytest.mark.parametrize("share", [0.5, 0.75, 0.85])
+def test_boilerplate_is_found_on_every_host(spark, share):
+    """Hosts of different documents that share most of their words, beside hosts of near copies."""
+    rows, own = [], 60
+    for host in range(6):
+        notice = "\n".join(prose(3000 + 20 * host + k, int(own * share / (1 - share) / 4)) for k in range(4))
+        rows += [(1000 * host + i, f"{notice}\n{prose(5000 + 100 * host + i, own)}", f"h{host}", 1, notice) for i in range(100)]
+    copies = prose(77, 400).split()
+    for i in range(100):
+        edited = [*copies]
+        edited[i * 3] = edited[399 - i] = "edited"
+        rows.append((10_000 + i, "\n".join(" ".join(edited[k: k + 20]) for k in range(0, 400, 20)), "copies", 1, ""))
+    out = apply_line_rules(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert not [r for r in out if r.source != "copies" and set(r.text.split("\n")) & set(r.length.split("\n"))]
+    assert {r.doc_id: r.text for r in out if r.source == "copies"} == {r[0]: r[1] for r in rows if r[2] == "copies"}
+
+
 def test_repeated_passages_are_cut_once(spark):
     passage = prose(1, 70)
     edited = passage.split()
@@ -272,6 +289,14 @@ def test_missing_end_tags_cost_no_text(page):
     assert blocks(nodes, [True] * len(nodes)) == "one\ntwo"
 
 
+@pytest.mark.parametrize("page", [
+    "<p title=it's>one</p><p>two</p><p class='x'>three</p>", "<p title=\"abc>one</p><p class=\"x\">two</p><p>three</p>",
+    "<p>one</p><p \"a\">two</p><p title='>'>three</p>", "<p>one</p><p title=\"a > b\">two</p><p title=\"abc>three</p>"])
+def test_stray_quotes_cost_no_text(page):
+    nodes = parse(page)
+    assert blocks(nodes, [True] * len(nodes)) == "one\ntwo\nthree"
+
+
 def test_siblings_count_in_long_articles():
     rows = node_features(parse("<div>" + "<p>one</p>" * 500 + "<ul></ul></div>"), {})
     assert np.expm1(rows[2, 15:17]).round().tolist() == [501, 500]
