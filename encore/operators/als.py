@@ -26,13 +26,17 @@ from encore.operators.dictionary import (
     index_users,
 )
 
+from encore.operators.joins import hot_keys, lookup_join
 from encore.session import ensure_checkpoint_dir
 
 SEED = 125
-#: Tracks that top-k scores at once.  Every further item block adds k candidates per user.
-TRACKS_PER_BLOCK = 4096
+#: Tracks that top-k scores at once, at least.  Every further group of tracks adds k candidates
+#: per user, so large catalogues are scored in this many groups of more tracks.
+TRACKS_PER_BLOCK, SCORING_BLOCKS = 4096, 16
 #: Rows that one block of users or tracks may hold on average.
 ROWS_PER_BLOCK = 5_000_000
+#: Most blocks of users and of tracks: a sweep keeps a buffer for every pair of them.
+MOST_USER_BLOCKS, MOST_ITEM_BLOCKS = 4096, 32
 
 
 @dataclass(frozen=True)
@@ -47,13 +51,19 @@ class FactorModel:
 def block_counts(tracks: Dictionary) -> tuple[int, int]:
     """Numbers of user and item blocks for a fit on the rows ``tracks`` was fitted on.
 
-    Both grow with the rows, so that a block fits a task.  Users take at least
-    one block per core; tracks take no more than scoring and memory need.
+    User blocks grow with the rows, from one per core on, so that a block fits a
+    task.  More item blocks would not part the plays of the most popular track.
     """
     rows = tracks.table.agg(F.sum("freq")).first()[0] or 0
     by_rows = -(-rows // ROWS_PER_BLOCK)
     cores = tracks.table.sparkSession.sparkContext.defaultParallelism
-    return max(cores, by_rows), max(1, -(-tracks.size // TRACKS_PER_BLOCK), by_rows)
+    return (max(cores, min(by_rows, MOST_USER_BLOCKS)),
+            min(max(1, -(-tracks.size // TRACKS_PER_BLOCK), by_rows), MOST_ITEM_BLOCKS))
+
+
+def scoring_block(tracks: int) -> int:
+    """How many tracks top-k scores at once."""
+    return max(TRACKS_PER_BLOCK, -(-tracks // SCORING_BLOCKS))
 
 
 def fit_als(encoded: DataFrame, rank: int, reg: float, max_iter: int = 5, alpha: float = 1.0,
@@ -87,7 +97,7 @@ def fit_factor_model(train: DataFrame, rank: int, reg: float, max_iter: int = 5,
     user_blocks, item_blocks = block_counts(tracks)
     model = fit_als(encoded, rank, reg, max_iter=max_iter, alpha=alpha, seed=seed,
                     num_user_blocks=user_blocks, num_item_blocks=item_blocks)
-    return FactorModel(model, users, tracks, rank, reg)
+    return FactorModel(model.setBlockSize(scoring_block(tracks.size)), users, tracks, rank, reg)
 
 
 def factors(fm: FactorModel) -> DataFrame:
@@ -108,10 +118,18 @@ def warm_pairs(fm: FactorModel, pairs: DataFrame) -> DataFrame:
 
 
 def score_pairs(fm: FactorModel, pairs: DataFrame) -> DataFrame:
-    """``pairs`` (user_id, track_id, ...) that the model can score, plus ``prediction``."""
-    warm = warm_pairs(fm, pairs)
-    scored = fm.model.transform(warm)
-    return scored.drop("user_idx", "track_idx")
+    """``pairs`` (user_id, track_id, ...) that the model can score, plus ``prediction``.
+
+    The prediction is the product of both vectors.  The most popular tracks' vectors are
+    taken to their rows, so no task receives all rows of a track.
+    """
+    vectors = lambda side, name: side.select(F.col("id").alias(f"{name}_idx"), F.col("features").alias(f"_{name}"))
+    scored = lookup_join(warm_pairs(fm, pairs), vectors(fm.model.itemFactors, "track"), "track_idx",
+                         hot=hot_keys(fm.tracks.table, "track_idx", "freq"))
+    scored = lookup_join(scored, vectors(fm.model.userFactors, "user"), "user_idx",
+                         hot=hot_keys(fm.users.table, "user_idx", "freq"))
+    product = F.aggregate(F.zip_with("_user", "_track", lambda u, t: u.cast("double") * t), F.lit(0.0), lambda total, x: total + x)
+    return scored.select(*pairs.columns, product.cast("float").alias("prediction"))
 
 
 def recommend_for_users(fm: FactorModel, users: DataFrame, k: int = 500) -> DataFrame:

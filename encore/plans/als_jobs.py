@@ -24,6 +24,7 @@ from encore.operators.als import (
     recommend_for_all,
     recommend_for_users,
     score_pairs,
+    scoring_block,
 )
 from encore.operators.dictionary import encode_interactions, index_items, index_users
 from encore.operators.fold_in import recommend_for_new_listeners, save_factor_model
@@ -58,7 +59,7 @@ class PreparedTrain:
     def fit(self, rank: int, reg: float, max_iter: int = 5) -> FactorModel:
         model = fit_als(self.encoded, rank, reg, max_iter=max_iter,
                         num_user_blocks=self.blocks[0], num_item_blocks=self.blocks[1])
-        return FactorModel(model, self.users, self.tracks, rank, reg)
+        return FactorModel(model.setBlockSize(scoring_block(self.tracks.size)), self.users, self.tracks, rank, reg)
 
     def release(self) -> None:
         self.encoded.unpersist()
@@ -204,7 +205,7 @@ def als_recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | N
                             k: int = TOP_K) -> DataFrame:
     """Write the top-k tracks of every train user to a recommendations table,
     replacing an earlier run's rows, and return the table."""
-    out_dir = out_dir or run_folder(spark, "als-recommendations")
+    out_dir = out_dir or job_folder(spark, "als-recommendations", data_dir)
     fm = PreparedTrain(_train(spark, data_dir, sample=False)).fit(rank, reg)
     path = os.path.join(out_dir, "recommendations")
     recommend_for_all(fm, k).write.mode("overwrite").parquet(path)
@@ -269,31 +270,29 @@ def als_test_ranking(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK
     return evaluate_on_test(spark, data_dir, rank, reg, k)
 
 
+GRID_COLUMNS = ["rank", "reg", "k", "users_scored", "map", "precision_at_k", "ndcg_at_k"]
 GRID_SCHEMA = T.StructType([
     T.StructField("rank", T.IntegerType()), T.StructField("reg", T.DoubleType()),
     T.StructField("k", T.IntegerType()), T.StructField("users_scored", T.LongType()),
     T.StructField("map", T.DoubleType()), T.StructField("precision_at_k", T.DoubleType()),
     T.StructField("ndcg_at_k", T.DoubleType()),
-])
-
-GRID_RMSE_SCHEMA = T.StructType([
-    T.StructField("rank", T.IntegerType()), T.StructField("reg", T.DoubleType()),
     T.StructField("scored_rows", T.LongType()), T.StructField("rmse", T.DoubleType()),
 ])
 
 
-def _run_grid(spark: SparkSession, data_dir: str, results_dir: str, ranks, regs, measure,
-              schema: T.StructType, kind: str) -> DataFrame:
-    """Fit each (rank, reg) cell missing from ``results_dir`` and record its row there
-    as soon as it is measured; return the rows of this grid.
+def grid_shared_fit(spark: SparkSession, data_dir: str, results_dir: str | None = None,
+                    ranks=GRID_RANKS, regs=GRID_REGS, k: int = TOP_K) -> DataFrame:
+    """Validation ranking metrics and RMSE of ALS on all of train, per grid cell, from one fit each.
 
-    A cell is known by its rank, reg, the input's rows and ``kind``, which names
-    the measure and its settings, so another ``k`` or input never reads its row.
+    A cell's row is recorded in ``results_dir`` as soon as it is measured, and a rerun
+    fits only the cells still missing.  The jobs that need a grid share one folder unless
+    another is given.  A cell is known by its rank, reg, ``k`` and the input's rows.
     """
+    results_dir = results_dir or job_folder(spark, "als-grid")
     rows = [_holdout(spark, data_dir, s).agg(
         F.count(F.lit(1)), F.sum(F.xxhash64("user_id", "track_id", "count").cast("decimal(38,0)"))).first()
         for s in ("train", "validation")]
-    key = hashlib.sha256(f"{kind}|{[tuple(map(str, r)) for r in rows]}".encode()).hexdigest()[:12]
+    key = hashlib.sha256(f"all@{k}|{[tuple(map(str, r)) for r in rows]}".encode()).hexdigest()[:12]
     prepared = None
     validation = None
     try:
@@ -306,28 +305,27 @@ def _run_grid(spark: SparkSession, data_dir: str, results_dir: str, ranks, regs,
                     prepared = PreparedTrain(_train(spark, data_dir, sample=False), persist=True)
                     validation = PreparedHoldout(_holdout(spark, data_dir, "validation"),
                                                  prepared, persist=True)
-                row = measure(prepared.fit(rank, reg), validation)
-                row.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]) \
+                fm = prepared.fit(rank, reg)
+                row = _ranking_row(fm, validation, k).join(_rmse_row(fm, validation), ["rank", "reg"])
+                row.select(*[F.col(f.name).cast(f.dataType) for f in GRID_SCHEMA.fields]) \
                     .coalesce(1).write.mode("overwrite").parquet(cell)
     finally:
         if prepared is not None:
             prepared.release()
             validation.release()
     cells = [os.path.join(results_dir, f"cell-r{r}-g{g}-{key}") for r in ranks for g in regs]
-    return spark.read.schema(schema).parquet(*cells)
+    return spark.read.schema(GRID_SCHEMA).parquet(*cells)
 
 
 def grid_search_als(spark: SparkSession, data_dir: str, results_dir: str | None = None,
                     ranks=GRID_RANKS, regs=GRID_REGS, k: int = TOP_K) -> DataFrame:
-    """Validation MAP, precision@k and NDCG@k of ALS on all of train, per grid cell.
+    """Validation MAP, precision@k and NDCG@k of ALS on all of train, per cell of ``grid_shared_fit``."""
+    return grid_shared_fit(spark, data_dir, results_dir, ranks, regs, k).select(*GRID_COLUMNS)
 
-    Rows are recorded in ``results_dir`` one cell at a time; a rerun with the
-    same folder fits only the cells still missing.  The jobs that need a grid
-    share one folder unless another is given.
-    """
-    results_dir = results_dir or job_folder(spark, "als-grid")
-    return _run_grid(spark, data_dir, results_dir, ranks, regs,
-                     lambda fm, v: _ranking_row(fm, v, k), GRID_SCHEMA, f"ranking@{k}")
+
+def als_grid_shared_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking metrics and RMSE of all sixteen configurations."""
+    return grid_shared_fit(spark, data_dir)
 
 
 def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,9 +334,8 @@ def als_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_grid_rmse(spark: SparkSession, data_dir: str, results_dir: str | None = None,
                   ranks=GRID_RANKS, regs=GRID_REGS) -> DataFrame:
-    """Validation RMSE of ALS on all of train over the rows it can score, per grid cell."""
-    results_dir = results_dir or job_folder(spark, "als-grid-rmse")
-    return _run_grid(spark, data_dir, results_dir, ranks, regs, _rmse_row, GRID_RMSE_SCHEMA, "rmse")
+    """Validation RMSE of ALS on all of train over the rows it can score, per cell of ``grid_shared_fit``."""
+    return grid_shared_fit(spark, data_dir, results_dir, ranks, regs).select("rank", "reg", "scored_rows", "rmse")
 
 
 def best_config(grid: DataFrame) -> DataFrame:

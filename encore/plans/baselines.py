@@ -18,7 +18,7 @@ from encore.operators.popularity import (
 )
 from encore.operators.sampling import preview
 from encore.plans.encoding import TRACK_DICTIONARY_SQL
-from encore.session import reliable_checkpoint, run_folder
+from encore.session import job_folder, reliable_checkpoint
 from encore.sources import read_holdouts, read_split, usable
 
 _USABLE = 'user_id IS NOT NULL AND track_id IS NOT NULL AND "count" IS NOT NULL'
@@ -280,7 +280,7 @@ def popular_recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str
                                 k: int = 10) -> DataFrame:
     """Write every train user's k popular unseen tracks to a recommendations table
     (replacing an earlier run's rows) and return the table."""
-    out_dir = out_dir or run_folder(spark, "popular-recommendations")
+    out_dir = out_dir or job_folder(spark, "popular-recommendations", data_dir)
     users = _holdout_users(spark, data_dir, "train")
     path = os.path.join(out_dir, "recommendations")
     popular_lists(spark, data_dir, users, k).write.mode("overwrite").parquet(path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from encore.operators.joins import hot_keys, lookup_join
 from encore.operators.ordinal import ordinal_within_groups
 from encore.operators.sampling import hash_share
-from encore.session import reliable_checkpoint, run_folder
+from encore.session import job_folder, reliable_checkpoint
 from encore.sources import SPLITS, read_split, usable
 from encore.sources.plays import split_path, to_ratings
 
@@ -55,7 +55,7 @@ def clean_play_matrix(spark: SparkSession, data_dir: str, out_dir: str | None =
     came, with a reason.  Of repeated pairs the largest count stays, with the
     number of rows.  Both tables are partitioned by split; the clean one is returned.
     """
-    out_dir = out_dir or run_folder(spark, "play-matrix")
+    out_dir = out_dir or job_folder(spark, "play-matrix", data_dir)
     user, track = _repaired("user_id", UPPER, LOWER), _repaired("track_id", LOWER, UPPER)
     bad = lambda value, form: ~F.coalesce(value.rlike(form), F.lit(False))
     reason = (F.when(bad(user, r"\A[0-9a-f]{40}\z"), "bad_user_id")
@@ -80,7 +80,7 @@ def rebuild_holdout_splits(spark: SparkSession, data_dir: str, out_dir: str | No
     written as a table below ``out_dir/splits``, which the other jobs can take
     as their data folder.
     """
-    out_dir = os.path.join(out_dir or run_folder(spark, "rebuilt"), "splits")
+    out_dir = os.path.join(out_dir or job_folder(spark, "rebuilt", data_dir), "splits")
     rows = reduce(DataFrame.unionByName, [usable(read_split(spark, data_dir, s)) for s in SPLITS])
     draw = hash_share(["user_id"], f"listener{seed}")
     held = (rows.groupBy("user_id", "track_id").agg(F.count(F.lit(1)).alias("n"))

@@ -14,7 +14,7 @@ from encore.operators.interactions import ground_truth
 from encore.operators.joins import hot_keys, lookup_join
 from encore.operators.ordinal import ordinal_within_groups
 from encore.operators.reports import with_all_groups
-from encore.session import reliable_checkpoint, run_folder
+from encore.session import job_folder, reliable_checkpoint
 from encore.sources import HOLDOUT_SPLITS, SPLITS, read_holdouts, read_split, usable
 from encore.sources.plays import usable_condition
 
@@ -297,13 +297,15 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write bad rows (a null user, track or count) with a reason to a quarantine
     table and usable rows to a clean table, both partitioned by split; return
     the quarantine table."""
-    out_dir = out_dir or run_folder(spark, "quarantine")
+    out_dir = out_dir or job_folder(spark, "quarantine", data_dir)
     raw = _all_splits(spark, data_dir)
     (raw.where(~usable_condition()).withColumn("reason", bad_row_reason())
      .write.mode("overwrite").partitionBy("split").parquet(os.path.join(out_dir, "quarantine")))
     (raw.where(usable_condition())
      .write.mode("overwrite").partitionBy("split").parquet(os.path.join(out_dir, "clean")))
-    return spark.read.parquet(os.path.join(out_dir, "quarantine")).select(
+    # Without bad rows there is no file to take the columns from.
+    schema = raw.withColumn("reason", F.lit("")).schema
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, "quarantine")).select(
         "split", "user_id", "track_id", "count", "reason")
 
 

@@ -7,6 +7,7 @@ executor never forces a recomputation that could differ from the first run.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -126,13 +127,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
+def job_folder(spark: SparkSession, name: str, data_dir: str | None = None) -> str:
     """A folder that later runs of a job find again, below ``spark.checkpoint.dir``.
 
-    Without that setting nothing outlives the session, and the folder is new.
+    Jobs on other data have other folders if ``data_dir`` is given.  Without that
+    setting nothing outlives the session, and the folder is new.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    return os.path.join(root, f"encore-{name}") if root else run_folder(spark, name)
+    if not root:
+        return run_folder(spark, name)
+    own = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16] if data_dir else ""
+    return os.path.join(root, "-".join(filter(None, ["encore", name, own])))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

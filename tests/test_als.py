@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators.als import block_counts, fit_als
+from encore.operators.als import block_counts, fit_als, scoring_block
 from encore.operators.dictionary import Dictionary
 from encore.plans import als_jobs
 from encore.sources import read_split, usable
@@ -194,8 +194,28 @@ def test_grid_refit_uses_the_best_cell_on_test(spark, sf001, tmp_path):
         assert got[c] == pytest.approx(want[c])
 
 
-@pytest.mark.parametrize("tracks,rows,item_blocks", [(0, None, 1), (4096, 9, 1), (4097, 9, 2), (3, 50_000_001, 11)])
+@pytest.mark.parametrize("tracks,rows,item_blocks", [(0, None, 1), (4096, 9, 1), (4097, 9, 2), (3, 50_000_001, 11), (10 ** 6, 9, 32)])
 def test_blocks_follow_tracks_and_rows(spark, tracks, rows, item_blocks):
     table = spark.createDataFrame([("t", 0, rows)], "track_id string, track_idx int, freq bigint")
     cores = spark.sparkContext.defaultParallelism
     assert block_counts(Dictionary(table, "track_id", "track_idx", tracks)) == (max(cores, (rows or 0) // 5_000_000 + 1), item_blocks)
+
+
+def test_blocks_stay_bounded(spark):
+    """Ten billion rows of a million tracks."""
+    table = spark.createDataFrame([("t", 0, 10 ** 10)], "track_id string, track_idx int, freq bigint")
+    users, items = block_counts(Dictionary(table, "track_id", "track_idx", 10 ** 6))
+    assert users == 2000 and items == 32
+    assert scoring_block(100) == 4096 and -(-10 ** 6 // scoring_block(10 ** 6)) == 16
+
+
+def test_one_fit_gives_all_figures_of_a_cell(spark, sf001, tmp_path, monkeypatch):
+    fits = []
+    fit = als_jobs.fit_als
+    monkeypatch.setattr(als_jobs, "fit_als", lambda *a, **k: fits.append(1) or fit(*a, **k))
+    folder = str(tmp_path / "grid")
+    both = als_jobs.grid_shared_fit(spark, sf001, folder, (2,), (0.1,)).first()
+    ranking = als_jobs.grid_search_als(spark, sf001, folder, (2,), (0.1,)).first()
+    rmse = als_jobs.als_grid_rmse(spark, sf001, folder, (2,), (0.1,)).first()
+    assert len(fits) == 1 and {**ranking.asDict(), **rmse.asDict()} == both.asDict()
+    assert both["users_scored"] > 0 and both["scored_rows"] > 0 and both["rmse"] > 0

@@ -37,3 +37,7 @@ def test_an_empty_split_is_reported_with_zeros(spark, job, rows):
     assert len(empty) == rows
     assert all(value == 0 for r in empty for name, value in r.asDict().items() if name not in ("split", "kind"))
     assert all(max(v for v in r if isinstance(v, int)) > 0 for r in report if r["split"] != "test")
+
+
+def test_splits_without_bad_rows_have_no_quarantine(spark):
+    assert splits.quarantine_bad_rows(spark, write_splits(TINY_TRAIN[:1], TINY_TRAIN[:1], TINY_TRAIN[:1])).collect() == []
