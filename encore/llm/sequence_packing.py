@@ -13,7 +13,7 @@ best-fit, and Spark assigns the pieces to the planned places.
 from __future__ import annotations
 
 from bisect import bisect_right, insort
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +27,8 @@ from encore.session import reliable_checkpoint
 
 #: Rounds of multiplicative weights, and how fast a length's price falls as it is served.
 ROUNDS, RATE = 100, 30.0
+#: The share of all sequences that the program fills; the others are left to best fit.
+PROGRAM_SHARE = 0.9
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -63,11 +65,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
             .mapInPandas(cut, PIECES))
 
 
-def best_configuration(prices: np.ndarray, lengths: np.ndarray, capacity: int) -> Counter:
-    """The multiset of ``lengths`` of the highest total price that fits ``capacity``.
+def best_configurations(prices: np.ndarray, lengths: np.ndarray, capacity: int, most: int) -> list[tuple[int, ...]]:
+    """The ``most`` dearest multisets of ``lengths`` that fill ``capacity`` exactly, of one for each length in it.
 
-    A multiset that fills the capacity exactly is preferred to a dearer one
-    that does not, since only full sequences reach the lower bound.
+    One knapsack table prices them all.  Lengths that no multiset fills up have none.
     """
     value = np.full(capacity + 1, -np.inf)
     value[0] = 0.0
@@ -77,41 +78,59 @@ def best_configuration(prices: np.ndarray, lengths: np.ndarray, capacity: int) -
         totals = value[size - lengths[:usable]] + prices[:usable]
         last[size] = best = int(np.argmax(totals))
         value[size] = totals[best]
-    size = capacity if np.isfinite(value[capacity]) else int(np.argmax(value))
-    chosen: Counter = Counter()
-    while size:
-        chosen[int(lengths[last[size]])] += 1
-        size -= int(lengths[last[size]])
-    return chosen
+    ends, totals = lengths[last].tolist(), value[capacity - lengths] + prices
+    found = set()
+    for i in np.argsort(-totals, kind="stable").tolist():
+        if len(found) == most or totals[i] == -np.inf:
+            break
+        chosen, size = [int(lengths[i])], capacity - int(lengths[i])
+        while size:
+            chosen.append(ends[size])
+            size -= ends[size]
+        found.add(tuple(sorted(chosen)))
+    return sorted(found)
 
 
 def plan_sequences(histogram: dict[int, int], capacity: int, rounds: int = ROUNDS
                    ) -> list[tuple[Counter, int]]:
-    """Place ``histogram[length]`` pieces of each length: ``[(configuration, repeats), ...]``."""
+    """Place ``histogram[length]`` pieces of each length: ``[(configuration, repeats), ...]``.
+
+    The program's configurations come first, then those that place the rest best-fit.
+    """
     left = dict(sorted(histogram.items()))
     plan = [(Counter({capacity: 1}), left.pop(capacity))] if capacity in left else []
     if left:
         lengths = np.array(list(left), dtype=np.int64)
         counts = np.array(list(left.values()), dtype=float)
-        bound = float(lengths @ counts) / capacity
+        step = float(lengths @ counts) / capacity / rounds
         served = np.zeros(len(lengths))
         place = {int(length): i for i, length in enumerate(lengths)}
-        uses: Counter = Counter()
+        uses: dict[tuple[int, ...], float] = defaultdict(float)
         for _ in range(rounds):
             # A length's weight falls with the share of its pieces already served.
             weights = np.exp(-RATE * (served - served.min()))
-            found = best_configuration(weights / counts, lengths, capacity)
-            uses[tuple(sorted(found.items()))] += 1
-            for length, n in found.items():
-                served[place[length]] += n * bound / (rounds * counts[place[length]])
-        # Rounding: each configuration is repeated its share of the bound, rounded down,
-        # as far as pieces are left for it.
-        for config, used in uses.most_common():
-            repeats = min([int(used * bound // rounds), *(left[length] // n for length, n in config)])
-            if repeats and sum(length * n for length, n in config) == capacity:
-                plan.append((Counter(dict(config)), repeats))
-                for length, n in config:
-                    left[length] -= n * repeats
+            # Enough configurations at once for all lengths to have their turn.
+            found = best_configurations(weights / counts, lengths, capacity, -(-4 * len(lengths) // rounds))
+            for config in found:
+                uses[config] += step / len(found)
+                for length in config:
+                    served[place[length]] += step / len(found) / counts[place[length]]
+        # Rounding: down first, then up, each as far as pieces are left.  The last sequences
+        # stay for best fit, which needs pieces of all lengths to fill the gaps of others.
+        ranked = sorted(uses.items(), key=lambda x: (-x[1], x[0]))
+        open_sequences = int(PROGRAM_SHARE * step * rounds)
+        for least in (0, 1):
+            for config, used in ranked:
+                if used < 1 and not least or not open_sequences:
+                    break
+                needs = Counter(config)
+                repeats = min(max(least, int(PROGRAM_SHARE * used)), open_sequences,
+                              *(left[length] // n for length, n in needs.items()))
+                if repeats:
+                    plan.append((needs, repeats))
+                    open_sequences -= repeats
+                    for length, n in needs.items():
+                        left[length] -= n * repeats
     return plan + _best_fit(left, capacity)
 
 

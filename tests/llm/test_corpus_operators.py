@@ -226,6 +226,20 @@ def test_mix_reaches_targets(docs, spark):
     assert mix_documents(table, repeating_weights(table, [3, 1, 2]), 1.5).count() == sum(r.repeats for r in mix)
 
 
+def test_program_places_most_pieces():
+    """Many lengths, each with a few pieces, as a corpus has them."""
+    lengths = np.minimum(np.random.default_rng(1).lognormal(5.5, 1.0, 20_000).astype(int) + 1, 1000)
+    histogram = Counter(lengths.tolist())
+    plan = plan_sequences(histogram, 1024)
+    placed = Counter()
+    for config, repeats in plan:
+        assert sum(length * n for length, n in config.items()) <= 1024
+        placed.update({length: n * repeats for length, n in config.items()})
+    assert placed == histogram
+    full = sum(sum(config.values()) * repeats for config, repeats in plan if sum(k * n for k, n in config.items()) == 1024)
+    assert full > 0.8 * len(lengths) and sum(repeats for _, repeats in plan) <= lengths.sum() / 1024 + 3
+
+
 def test_neighbours_reach_recall(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 8))
