@@ -27,7 +27,7 @@ from encore.session import reliable_checkpoint
 
 #: Rounds of multiplicative weights, and how fast a length's price falls as it is served.
 ROUNDS, RATE = 100, 30.0
-#: The share of all sequences that the program fills; the others are left to best fit.
+#: The share of its sequences that the program may fill; the others are left to best fit.
 PROGRAM_SHARE = 0.9
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"

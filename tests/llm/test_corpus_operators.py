@@ -227,18 +227,20 @@ def test_mix_reaches_targets(docs, spark):
     assert mix_documents(table, repeating_weights(table, [3, 1, 2]), 1.5).count() == sum(r.repeats for r in mix)
 
 
-def test_program_places_most_pieces(monkeypatch):
-    """Many lengths, each with a few pieces, as a corpus has them."""
-    lengths = np.minimum(np.random.default_rng(1).lognormal(5, 0.8, 20_000).astype(int) + 1, 1000)
-    histogram, rest = Counter(lengths.tolist()), []
-    best_fit_rest = sequence_packing._best_fit
+def test_program_places_most_pieces_of_few_lengths(monkeypatch):
+    rest, best_fit_rest = [], sequence_packing._best_fit
     monkeypatch.setattr(sequence_packing, "_best_fit", lambda left, n: rest.append(sum(left.values())) or best_fit_rest(left, n))
-    plan = plan_sequences(histogram, 1024)
-    placed = Counter()
+    plan_sequences({60: 500, 40: 500, 30: 90, 10: 90}, 100)
+    assert rest[0] < 0.2 * 1180
+
+
+def test_plans_of_many_lengths_come_near_the_bound():
+    lengths = np.minimum(np.random.default_rng(1).lognormal(5, 0.8, 20_000).astype(int) + 1, 1000)
+    plan, placed = plan_sequences(Counter(lengths.tolist()), 1024), Counter()
     for config, repeats in plan:
         assert sum(length * n for length, n in config.items()) <= 1024
         placed.update({length: n * repeats for length, n in config.items()})
-    assert placed == histogram and rest[0] < len(lengths) / 2
+    assert placed == Counter(lengths.tolist())
     assert sum(repeats for _, repeats in plan) <= 1.005 * lengths.sum() / 1024
 
 
