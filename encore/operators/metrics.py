@@ -16,7 +16,7 @@ hit positions (at most the list length) are gathered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -72,6 +72,25 @@ def ranking_metrics_per_user(recs: DataFrame, truth: DataFrame, users: DataFrame
         ndcg_at(F.col("h"), F.col("n_truth"), k).alias("ndcg_at_k"))
 
 
+def weighted_ndcg_per_user(recs: DataFrame, truth: DataFrame, k: int) -> DataFrame:
+    """``(user_id, ndcg_at_k, corrected_ndcg_at_k)`` for every user of ``truth``.
+
+    ``truth (user_id, track_id, weight)`` holds each pair once, with a positive weight.  The
+    corrected figure counts a hit by its weight, and its ideal list has the heaviest tracks first.
+    """
+    ideal = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("weight").desc()))
+    placed = truth.withColumn("ideal", ideal).join(
+        recs.select("user_id", "track_id", "rank"), ["user_id", "track_id"], "left")
+
+    def gain(weight: Column, position: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(position) <= k, weight / F.log2(F.col(position) + 1))), F.lit(0.0))
+
+    # Both sums of a perfect list are equal but for rounding.
+    share = lambda weight: F.least(gain(weight, "rank") / gain(weight, "ideal"), F.lit(1.0))
+    return placed.groupBy("user_id").agg(share(F.lit(1.0)).alias("ndcg_at_k"),
+                                         share(F.col("weight")).alias("corrected_ndcg_at_k"))
+
+
 def mean_ranking_metrics(per_user: DataFrame) -> DataFrame:
     """One row: users, map, precision_at_k, ndcg_at_k as plain means."""
     return per_user.agg(F.count(F.lit(1)).alias("users"),

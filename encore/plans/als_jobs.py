@@ -27,6 +27,7 @@ from encore.operators.als import (
     scoring_block,
 )
 from encore.operators.dictionary import encode_interactions, index_items, index_users
+from encore.operators.diversify import diversify
 from encore.operators.fold_in import recommend_for_new_listeners, save_factor_model
 from encore.operators.interactions import list_overlap
 from encore.operators.metrics import mean_ranking_metrics, ranking_metrics_per_user, rmse
@@ -99,6 +100,19 @@ def als_top500_holdout_users(spark: SparkSession, data_dir: str, rank: int = CHO
     return recommend_for_users(fm, _holdout(spark, data_dir, "validation"), k)
 
 
+def diversified_recommendations(spark: SparkSession, data_dir: str, weight: float = 0.5, rank: int = CHOSEN_RANK,
+                                reg: float = CHOSEN_REG, n: int = 10) -> DataFrame:
+    """``n`` varied tracks for each validation user, chosen from the ALS top 500.
+
+    ``weight`` says how much variety counts against the score, from 0 to 1.
+    """
+    prepared = PreparedTrain(_train(spark, data_dir, sample=False))
+    fm = prepared.fit(rank, reg)
+    vectors = factors(fm).where("side = 'track'").select(F.col("id").alias("track_id"), "features")
+    lists = recommend_for_users(fm, _holdout(spark, data_dir, "validation"), TOP_K)
+    return diversify(lists, vectors, prepared.tracks.size, n, weight)
+
+
 class PreparedHoldout:
     """A holdout split's rows, truth set and the users a model fitted on
     ``train`` can rank, shared by every fit that scores it."""
