@@ -31,6 +31,7 @@ from encore.operators.diversify import diversify
 from encore.operators.fold_in import recommend_for_new_listeners, save_factor_model
 from encore.operators.interactions import list_overlap
 from encore.operators.metrics import mean_ranking_metrics, ranking_metrics_per_user, rmse
+from encore.operators.reasons import recommendation_reasons
 from encore.operators.sampling import sample_interactions
 from encore.session import job_folder, path_exists, reliable_checkpoint, run_folder
 from encore.sources import read_holdouts, read_split, usable
@@ -113,6 +114,13 @@ def diversified_recommendations(spark: SparkSession, data_dir: str, weight: floa
     return diversify(lists, vectors, prepared.tracks.size, n, weight)
 
 
+def als_recommendation_reasons(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK,
+                               reg: float = CHOSEN_REG, k: int = 10) -> DataFrame:
+    """The k best tracks that each train listener has not played, with the three played ones that speak most for each."""
+    prepared = PreparedTrain(_train(spark, data_dir, sample=False))
+    return recommendation_reasons(prepared.fit(rank, reg), prepared.encoded, k)
+
+
 class PreparedHoldout:
     """A holdout split's rows, truth set and the users a model fitted on
     ``train`` can rank, shared by every fit that scores it."""
