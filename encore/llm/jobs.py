@@ -26,7 +26,7 @@ from encore.llm.token_counts import token_counts
 from encore.llm.vector_codes import encode_vectors, fit_codebooks
 from encore.llm.vector_search import nearest_vectors
 from encore.llm.whitening import fit_whitening, identity_error, whiten
-from encore.session import reliable_checkpoint, run_folder
+from encore.session import job_folder, reliable_checkpoint
 
 #: Source weights in code point order, repeating, and the mix's size as a share of all words.
 MIX_WEIGHTS, MIX_SHARE = [3, 1, 2], 1.5
@@ -114,8 +114,12 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = None) -> DataFrame:
-    """Token counts of every document; give ``cache_dir`` to keep the counts for later runs."""
-    cache_dir = cache_dir or run_folder(spark, "token-counts")
+    """Token counts of every document.
+
+    Later runs on ``data_dir`` reuse the counts, which are kept in ``cache_dir`` or
+    else below ``spark.checkpoint.dir``.
+    """
+    cache_dir = cache_dir or job_folder(spark, "token-counts", data_dir)
     return (token_counts(_read(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"), cache_dir)
             .withColumn("over_limit", F.col("n_tokens") > LONG_DOCUMENT_TOKENS))
 

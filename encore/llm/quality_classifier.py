@@ -116,7 +116,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
               .where(F.col("_y") == F.col("_max")))
     share = min(1.0, FIT_DOCUMENTS / max(1, labels.count()))
     # The sample is bounded, so it is safe to broadcast.
-    drawn = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < int(1_000_000 * share)).select("_id", "_y")
+    drawn = labels.where(F.pmod(F.xxhash64("_id"), F.lit(10 ** 15)) < share * 10 ** 15).select("_id", "_y")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -154,8 +154,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, recall: f
     norm = F.sqrt(F.aggregate("_v", F.lit(0.0), lambda s, x: s + x * x))
     longest, n = kept.agg(F.max(norm), F.count("*")).first()
     share = min(1.0, SAMPLE / n)
-    sample = np.array([r[0] for r in kept.where(F.pmod(F.xxhash64("_id", F.lit("sample")), F.lit(1_000_000))
-                                                < int(1_000_000 * share)).select("_v").collect()]).reshape(-1, lengths["n"])
+    sample = np.array([r[0] for r in kept.where(F.pmod(F.xxhash64("_id", F.lit("sample")), F.lit(10 ** 15))
+                                                < share * 10 ** 15).select("_v").collect()]).reshape(-1, lengths["n"])
     if not len(sample):
         sample = np.array([kept.first()["_v"]])
     points = _lifted(sample, longest)

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from encore.llm import sequence_packing
+from encore.llm import jobs, sequence_packing
 from encore.llm.components import connected_components
 from encore.llm.line_rules import apply_line_rules, line_frequency_rules
 from encore.llm.main_text import MainTextModel, blocks, extract_main_text, node_features, parse
@@ -274,6 +274,14 @@ def test_counts_come_from_the_cache(docs, spark, tmp_path):
     assert spark.read.parquet(cache).count() == len({r.text or "" for r in docs.collect()})
 
 
+def test_later_runs_reuse_the_counts(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "job_folder", lambda spark, name, data_dir: str(tmp_path / name))
+    first = Counter(tuple(r) for r in jobs.document_token_counts(spark, sf001).collect())
+    kept = spark.read.parquet(str(tmp_path / "token-counts")).count()
+    assert Counter(tuple(r) for r in jobs.document_token_counts(spark, sf001).collect()) == first
+    assert spark.read.parquet(str(tmp_path / "token-counts")).count() == kept > 0
+
+
 def test_quality_holds_out_of_sample(spark):
     rows = [(i, prose(i, 150) if i % 3 else prose(i, 60) + " " + "buy! $$ " * 60, "s", 1, "") for i in range(600)]
     table = spark.createDataFrame(rows + [(900, None, None, None, None)], SCHEMA)
