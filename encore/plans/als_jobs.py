@@ -26,13 +26,15 @@ from encore.operators.als import (
     score_pairs,
     scoring_block,
 )
-from encore.operators.dictionary import encode_interactions, index_items, index_users
+from encore.operators.dictionary import decode_users, encode_interactions, index_items, index_users
 from encore.operators.diversify import diversify
 from encore.operators.fold_in import recommend_for_new_listeners, save_factor_model
 from encore.operators.interactions import list_overlap
+from encore.operators.joins import hot_keys, lookup_join
 from encore.operators.metrics import mean_ranking_metrics, ranking_metrics_per_user, rmse
 from encore.operators.reasons import recommendation_reasons
 from encore.operators.sampling import sample_interactions
+from encore.operators.similar import similar_vectors
 from encore.session import job_folder, path_exists, reliable_checkpoint, run_folder
 from encore.sources import read_holdouts, read_split, usable
 
@@ -121,6 +123,24 @@ def als_recommendation_reasons(spark: SparkSession, data_dir: str, rank: int = C
     return recommendation_reasons(prepared.fit(rank, reg), prepared.encoded, k)
 
 
+def similar_listeners(spark: SparkSession, data_dir: str, rank: int = CHOSEN_RANK, reg: float = CHOSEN_REG,
+                      k: int = 10) -> DataFrame:
+    """The k other train listeners whose ALS vectors point most nearly the same way as each listener's own.
+
+    Listeners whose vector is zero have no direction and are left out.
+    """
+    train = _train(spark, data_dir, sample=False)
+    if not train.take(1):
+        return spark.createDataFrame([], "user_id string, rank int, similar_user_id string, similarity double")
+    fm = PreparedTrain(train).fit(rank, reg)
+    lists = reliable_checkpoint(similar_vectors(fm.model.userFactors, k))
+    # Where thousands of listeners are alike, all list the same few.
+    hot = hot_keys(lists.groupBy("other").agg(F.count("*").alias("n")), "other", "n")
+    names = fm.users.table.select(F.col("user_idx").alias("other"), F.col("user_id").alias("similar_user_id"))
+    others = lookup_join(lists, names, "other", lookup_rows=fm.users.size, hot=hot)
+    return decode_users(others, fm.users, "id").select("user_id", "rank", "similar_user_id", "similarity")
+
+
 class PreparedHoldout:
     """A holdout split's rows, truth set and the users a model fitted on
     ``train`` can rank, shared by every fit that scores it."""
