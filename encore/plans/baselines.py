@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from encore.operators import bias as bias_ops
 from encore.operators.dictionary import apply_dictionary, index_items, lookup_items
-from encore.operators.interactions import align_with_truth, lists_to_arrays
-from encore.operators.metrics import mean_ranking_metrics, ranking_metrics_per_user, rmse_per_user
+from encore.operators.metrics import hit_places, mean_ranking_metrics, ranking_metrics_of_places, rmse_per_user
 from encore.operators.popularity import (
+    item_popularity,
+    popular_arrays,
     popular_items_report,
     rank_popularity,
     track_popularity as popularity_table,
@@ -295,14 +296,21 @@ def _popularity_per_user_for(spark: SparkSession, data_dir: str, split: str,
                              ks: tuple[int, ...]) -> dict[int, DataFrame]:
     """Per-user metrics for several k from one set of lists: a user's top-k
     unseen list is the first k entries of their longest list."""
-    users = _holdout_users(spark, data_dir, split)
-    lists = popular_lists(spark, data_dir, users, max(ks))
+    lists = _lists_with_truth(spark, data_dir, split, max(ks))
     if len(ks) > 1:
-        # Every k reads the same lists: compute them once.
-        lists = reliable_checkpoint(lists)
-    truth = usable(read_split(spark, data_dir, split))
-    return {k: ranking_metrics_per_user(lists.where(F.col("rank") <= k), truth, users, k)
-            for k in ks}
+        # Every k reads the same lists, so only the places of their hits are kept.
+        lists = reliable_checkpoint(hit_places(lists))
+    else:
+        lists = hit_places(lists)
+    return {k: ranking_metrics_of_places(lists, k) for k in ks}
+
+
+def _lists_with_truth(spark: SparkSession, data_dir: str, split: str, k: int) -> DataFrame:
+    """(user_id, truth, predicted): each holdout user's sorted truth set and popular unseen tracks."""
+    truth = (usable(read_split(spark, data_dir, split)).groupBy("user_id")
+             .agg(F.sort_array(F.collect_set("track_id")).alias("truth")))
+    train = usable(read_split(spark, data_dir, "train"))
+    return popular_arrays(rank_popularity(item_popularity(train)), train, truth, k)
 
 
 def popularity_per_user_metrics(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:
@@ -330,13 +338,4 @@ def popularity_test_evaluation(spark: SparkSession, data_dir: str, k: int = 500)
 
 def ranking_metric_input(spark: SparkSession, data_dir: str, k: int = 500) -> DataFrame:
     """Each validation user's ordered popularity list beside their sorted truth set."""
-    users = _holdout_users(spark, data_dir, "validation")
-    lists = popular_lists(spark, data_dir, users, k)
-    predicted = lists_to_arrays(lists)
-    truth = (usable(read_split(spark, data_dir, "validation")).select("user_id", "track_id")
-             .distinct().groupBy("user_id")
-             .agg(F.sort_array(F.collect_list("track_id")).alias("truth")))
-    aligned = align_with_truth(users.join(predicted, "user_id", "left"), truth)
-    return aligned.select("user_id",
-                          F.coalesce(F.col("predicted"), F.array().cast("array<string>"))
-                          .alias("predicted"), "truth")
+    return _lists_with_truth(spark, data_dir, "validation", k).select("user_id", "predicted", "truth")

@@ -48,3 +48,20 @@ def test_popular_lists_with_a_long_tail(spark, odd, head_size, k):
     got = recommend_popular(ranked, train, users, k, head_size=head_size)
     sql = baselines.POPULAR_TRACKS_REPORT_SQL.replace("WHERE rank <= 10", f"WHERE rank <= {k}")
     assert_same(got, odd, sql)
+
+
+def test_popular_lists_shuffle_no_entries(spark, odd):
+    """Lists as arrays equal the rows, and no step after the lists are made moves them."""
+    from encore.operators.popularity import item_popularity, popular_arrays, rank_popularity, recommend_popular
+    from encore.sources import read_split, usable
+
+    train, holdout = (usable(read_split(spark, odd, split)) for split in ("train", "validation"))
+    ranked, users = rank_popularity(item_popularity(train)), holdout.select("user_id").distinct()
+    for head_size in (100_000, 12):
+        rows = {}
+        for r in sorted(recommend_popular(ranked, train, users, 7, head_size).collect(), key=lambda r: r["rank"]):
+            rows.setdefault(r.user_id, []).append(r.track_id)
+        arrays = popular_arrays(ranked, train, users, 7, head_size)
+        assert {r.user_id: r.predicted for r in arrays.collect() if r.predicted} == rows
+    plan = popular_arrays(ranked, train, users, 7)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from encore.operators import best_tracks as best
-from encore.operators.metrics import ranking_metrics_of_lists, ranking_metrics_per_user
+from encore.operators.metrics import hit_places, ranking_metrics_of_places, ranking_metrics_per_user
 from pyspark.sql import functions as F
 
 
@@ -47,6 +47,6 @@ def test_few_tracks_are_compared():
 def test_metrics_of_lists_equal_those_of_rows(spark):
     lists = spark.createDataFrame([("a", ["x", "y", "z"], ["z", "q", "x"]), ("b", [], ["x"]), ("c", None, ["x"]), ("d", ["x", "y"], ["y"])],
                                   "user_id string, predicted array<string>, truth array<string>")
-    rows = lists.select("user_id", F.posexplode("predicted").alias("pos", "track_id")).withColumn("rank", F.col("pos") + 1)
+    rows = lists.select("user_id", F.posexplode("predicted").alias("pos", "track_id")).withColumn("rank", F.col("pos") + 1).where("rank <= 2")
     truth = lists.select("user_id", F.explode("truth").alias("track_id"))
-    assert sorted(ranking_metrics_of_lists(lists, 2).collect()) == sorted(ranking_metrics_per_user(rows, truth, lists, 2).collect())
+    assert sorted(ranking_metrics_of_places(hit_places(lists), 2).collect()) == sorted(ranking_metrics_per_user(rows, truth, lists, 2).collect())
