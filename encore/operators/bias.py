@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.operators.joins import hot_keys, lookup_join
+from encore.operators.joins import BROADCAST_ROWS, hot_keys, lookup_join, popular_join
 from encore.session import reliable_checkpoint
 
 
@@ -55,10 +55,14 @@ def item_bias(stats: DataFrame, mean: DataFrame) -> DataFrame:
 
 
 def user_bias(train: DataFrame, track_bias: DataFrame) -> DataFrame:
-    """(user_id, rows, bias): each user's mean of count - mu - b_t."""
+    """(user_id, rows, bias): each user's mean of count - mu - b_t.
+
+    Popular tracks' biases, a bounded number, are taken to their rows.  Only the
+    few rows of the other tracks are shuffled to meet theirs.
+    """
+    rows = train.select("user_id", "track_id", "count")
     tb = track_bias.select("track_id", F.col("bias").alias("b_t"))
-    joined = lookup_join(train.select("user_id", "track_id", "count"), tb, "track_id", "inner",
-                         hot=hot_keys(track_bias, "track_id", "rows"))
+    joined = popular_join(rows, tb, "track_id", hot_keys(track_bias, "track_id", "rows", BROADCAST_ROWS))
     sums = joined.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"),
                                          F.sum("count").alias("plays"),
                                          F.sum("b_t").alias("sum_b_t"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators.joins import hot_keys, lookup_join
+from encore.operators.joins import hot_keys, lookup_join, popular_join
 from tests.compare import rows_of
 
 
@@ -100,3 +100,14 @@ def test_dictionary_encoding_is_the_same_without_broadcast(spark, sf001, monkeyp
     assert salted[1] == broadcast[1]
     assert sorted(salted[0], key=_nulls_first) == sorted(broadcast[0], key=_nulls_first)
     assert sorted(salted_decoded[0], key=_nulls_first) == sorted(decoded[0], key=_nulls_first)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_popular_join_shuffles_rare_keys_only(spark, how):
+    facts = spark.createDataFrame([("a", i) for i in range(50)] + [("b", 1), ("c", 2), ("x", 3), (None, 4)], "k string, n int")
+    lookup = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v int")
+    popular = lookup.where("k <> 'c'").select("k")
+    got = popular_join(facts, lookup, "k", popular, how, hot=popular)
+    assert sorted(map(str, got.collect())) == sorted(map(str, facts.join(lookup, "k", how).collect()))
+    # A popular key needs no other row of the lookup, and meets its value once.
+    assert got.where("k = 'a'").count() == 50
