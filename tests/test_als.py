@@ -219,3 +219,16 @@ def test_one_fit_gives_all_figures_of_a_cell(spark, sf001, tmp_path, monkeypatch
     rmse = als_jobs.als_grid_rmse(spark, sf001, folder, (2,), (0.1,)).first()
     assert len(fits) == 1 and {**ranking.asDict(), **rmse.asDict()} == both.asDict()
     assert both["users_scored"] > 0 and both["scored_rows"] > 0 and both["rmse"] > 0
+
+
+def test_a_fit_reads_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([(u, t, 1 + u) for u in range(6) for t in range(5)], "user_idx int, track_idx int, count long")
+    fit_als(rows.mapInPandas(count, rows.schema), 2, 0.1, max_iter=1)
+    assert read.value == 30
