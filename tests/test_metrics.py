@@ -98,3 +98,11 @@ def test_mean_metrics_of_aligned_lists_match_spark(spark):
     assert m.map == pytest.approx(ref.meanAveragePrecision, abs=1e-12)
     assert p.precision_at_k == pytest.approx(ref.precisionAt(3), abs=1e-12)
     assert n.ndcg_at_k == pytest.approx(ref.ndcgAt(3), abs=1e-12)
+
+
+def test_hit_rows_name_the_relevant_items_of_each_list(spark):
+    from encore.operators.metrics import hit_rows
+
+    lists = spark.createDataFrame([("u", ["a", "b", "c"], ["c", "x", "a"]), ("v", [], ["a"])],
+                                  "user_id string, predicted array<string>, truth array<string>")
+    assert sorted(map(tuple, hit_rows(lists).collect())) == [("u", "a", 1), ("u", "c", 3)]
