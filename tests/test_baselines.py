@@ -65,3 +65,14 @@ def test_popular_lists_shuffle_no_entries(spark, odd):
         assert {r.user_id: r.predicted for r in arrays.collect() if r.predicted} == rows
     plan = popular_arrays(ranked, train, users, 7)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_rank_arrays_hold_users_who_heard_the_whole_head(spark):
+    from encore.operators.popularity import item_popularity, popular_rank_arrays, rank_popularity
+
+    # Track t0 is the most popular; u9 has played the three most popular ones.
+    train = spark.createDataFrame([(f"u{u}", f"t{t}", 1) for t in range(6) for u in range(9 - t)]
+                                  + [("u9", f"t{t}", 1) for t in range(3)], "user_id string, track_id string, count long")
+    users = spark.createDataFrame([("u9",), ("new",)], "user_id string")
+    got = popular_rank_arrays(rank_popularity(item_popularity(train)), train, users, 2, head_size=3)
+    assert {r.user_id: list(r.ranks) for r in got.collect()} == {"u9": [4, 5], "new": [1, 2]}
