@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators.diversify import diversify
+from encore.operators.diversify import diversify, diversify_lists
 from encore.operators.intervals import mean_intervals
 from encore.operators.metrics import weighted_ndcg_per_user
 from encore.plans import als_jobs, baselines, comparison
@@ -127,3 +127,12 @@ def test_varied_lists_come_from_the_best_tracks(spark, sf001):
         users[r.user_id].append(r)
     assert users and all(len({r.track_id for r in rows}) == len(rows) == 10 for rows in users.values())
     assert all(r.als_rank == 1 for r in got if r.rank == 1)
+
+
+def test_lists_are_varied_where_they_stand(spark):
+    entry = ((("a", [1.0, 0.0]), 0.9), (("b", [1.0, 0.1]), 0.8), (("c", [0.0, 1.0]), 0.5))
+    lists = spark.createDataFrame([("u", list(entry)), ("none", []), ("null", None), ("unloved", [(("a", [1.0, 0.0]), 0.0)])], "user_id string, "
+                                  "recommendations array<struct<track_id: struct<track_id: string, features: array<float>>, score: float>>")
+    got = diversify_lists(lists, 2)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert [(r.user_id, r["rank"], r.track_id, r.als_rank, r.max_similarity) for r in got.collect()] == [("u", 1, "a", 1, None), ("u", 2, "c", 3, 0.0)]
