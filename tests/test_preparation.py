@@ -67,3 +67,11 @@ def test_coverage_report_without_users(spark, train):
     rows = als_jobs.recommendation_coverage_report(spark, write_splits(train, [], []), rank=2).collect()
     assert [(r.users, r.listed_tracks, r.mean_popularity) for r in rows] == [(0, 0, None)] * 2
     assert all((r.coverage is None) == (not train) for r in rows)
+
+
+def test_coverage_counts_entries_without_naming_their_listeners(spark):
+    """Lists are counted as arrays of numbers: made into rows with the listener's id, they outgrow the plays."""
+    data = write_splits(TINY_TRAIN, [(TINY_TRAIN[0][0], TINY_TRAIN[0][1], 1)], [])
+    report = als_jobs.recommendation_coverage_report(spark, data, rank=2, k=1)
+    assert "posexplode" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r.model, r.users, r.listed_tracks) for r in report.collect()] == [("als", 1, 1), ("popularity", 1, 1)]
