@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from encore.operators.als import fit_factor_model, recommend_for_all
@@ -45,3 +46,12 @@ def test_only_new_listeners_are_served(spark):
 
 def test_without_new_listeners_there_are_no_lists(spark):
     assert als_jobs.als_fold_in_new_listeners(spark, write_splits(TINY_TRAIN, [], []), rank=2).collect() == []
+
+
+def test_serving_listeners_leaves_the_other_vectors_alone(spark, sf001, tmp_path, monkeypatch):
+    """The lists need the tracks' vectors only; a copy of the model would hold every fitted listener's too."""
+    train = usable(read_split(spark, sf001, "train"))
+    save_factor_model(fit_factor_model(train, rank=2, reg=0.05), str(tmp_path))
+    monkeypatch.setattr(ALSModel, "save", lambda *_: pytest.fail("the model was copied"))
+    newcomer = train.limit(1).withColumn("user_id", F.lit("new")).withColumn("count", F.lit(2).cast("long"))
+    assert [r["rank"] for r in recommend_for_new_listeners(spark, str(tmp_path), newcomer, reg=0.05, k=3).collect()] == [1, 2, 3]
