@@ -1,22 +1,26 @@
 """Tracks related by their listeners, and recommendations from them.
 
 Two tracks are as similar as the share of listeners they have in common (the cosine
-of their listener sets).  Pairs arise from each listener's own tracks, and are counted in
-the tasks that make them before anything is shuffled.  A heavy listener's tracks are dealt into
-blocks and every pair of blocks is a group of its own, so no task pairs all of them.
+of their listener sets).  Pairs arise from each listener's own tracks: each track is sent
+with the listener's more popular ones, as a short array, to the task that counts its pairs.
+So no pair is shuffled, and a track that most people play meets few others in its own task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.operators.joins import hot_keys, lookup_join
+from encore.operators.joins import BROADCAST_ROWS, hot_keys, lookup_join, popular_join
 from encore.operators.ordinal import dense_ordinal
 from encore.session import reliable_checkpoint
 
-#: Tracks of one listener that are paired with as many others in one group.
+#: Most tracks of one listener that are sent together to be paired with another.
 TRACKS_PER_GROUP = 500
+#: Pairs that one task counts on average, few enough for its memory.
+PAIRS_PER_TASK = 4_000_000
 
 
 def related_tracks(plays: DataFrame, k: int = 10, tracks_per_group: int = TRACKS_PER_GROUP) -> DataFrame:
@@ -26,22 +30,26 @@ def related_tracks(plays: DataFrame, k: int = 10, tracks_per_group: int = TRACKS
     number of common listeners over the root of the product of both numbers of listeners,
     rounded to 12 decimals; ties go by id.  Tracks without a common listener are not related.
     """
-    pairs = reliable_checkpoint(plays.select("user_id", "track_id").distinct())
+    pairs = reliable_checkpoint(plays.select("user_id", "track_id").repartition("user_id").distinct())
     listeners = pairs.groupBy("track_id").agg(F.count("*").alias("listeners"))
     # Numbered by id, tracks are compared and ranked as numbers.
     tracks, count = dense_ordinal(listeners, [F.col("track_id")], "track")
     tracks = reliable_checkpoint(tracks)
-    sizes = reliable_checkpoint(pairs.groupBy("user_id").agg(F.count("*").alias("n")))
-    own = lookup_join(pairs, tracks, "track_id", lookup_rows=count, hot=hot_keys(tracks, "track_id", "listeners"))
-    own = reliable_checkpoint(
-        lookup_join(own, sizes, "user_id", hot=hot_keys(sizes, "user_id", "n")).where("n > 1")
-        .withColumn("blocks", F.ceil(F.col("n") / tracks_per_group).cast("int"))
-        .select("user_id", "track", "listeners", "blocks", F.pmod(F.xxhash64("track"), "blocks").cast("int").alias("block")))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    side = lambda name, row, column: own.select("user_id", row.alias("row"), column.alias("column"), F.col("track").alias(name),
-                                                F.col("listeners").alias(f"{name}_listeners"))
-    common = (side("a", F.col("block"), every).join(side("b", every, F.col("block")), ["user_id", "row", "column"]).where("a < b")
-              .groupBy("a", "a_listeners", "b", "b_listeners").agg(F.count("*").alias("common_listeners")))
+    # One number holds a track's listeners and, in its lower half, the track: the more popular, the greater.
+    codes = tracks.select("track_id", F.shiftleft("listeners", 32).bitwiseOR(F.col("track")).alias("code"))
+    own = (lookup_join(pairs, codes, "track_id", lookup_rows=count) if count <= BROADCAST_ROWS else
+           popular_join(pairs, codes, "track_id", hot_keys(tracks, "track_id", "listeners", BROADCAST_ROWS)))
+    own = reliable_checkpoint(own.groupBy("user_id").agg(F.sort_array(F.collect_list("code")).alias("own"))
+                              .select("own", F.size("own").alias("n")).where("n > 1"))
+    made = own.agg(F.sum(F.col("n").cast("double") * (F.col("n") - 1) / 2)).first()[0] or 0
+    tasks = max(int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(made / PAIRS_PER_TASK))
+    sent = (own.select("own", "n", F.posexplode("own").alias("place", "x")).where("place < n - 1")
+            .select("own", "x", F.explode(F.sequence(F.col("place") + 2, F.col("n"), F.lit(tracks_per_group))).alias("start"))
+            .select("x", F.slice("own", F.col("start"), F.lit(tracks_per_group)).alias("others")).repartition(tasks, "x"))
+    track, listeners = lambda code: F.col(code).bitwiseAND(F.lit(2 ** 32 - 1)), lambda code: F.shiftright(code, 32)
+    common = (sent.select("x", F.explode("others").alias("y")).groupBy("x", "y").agg(F.count("*").alias("common_listeners"))
+              .select(track("x").alias("a"), listeners("x").alias("a_listeners"), track("y").alias("b"),
+                      listeners("y").alias("b_listeners"), "common_listeners"))
     similarity = F.round(F.col("common_listeners") / F.sqrt(F.col("a_listeners").cast("double") * F.col("b_listeners")), 12)
     common = common.select(F.explode(F.array(F.struct(F.col("a").alias("track"), F.col("b").alias("other")),
                                              F.struct(F.col("b").alias("track"), F.col("a").alias("other")))).alias("p"),

@@ -17,3 +17,14 @@ def test_related_tracks_match_sql(spark, request, folder, job, sql):
 def test_heavy_listeners_are_paired_in_groups(spark, odd):
     plays = usable(read_split(spark, odd, "train"))
     assert_same(related_tracks(plays, tracks_per_group=3), odd, related.RELATED_TRACKS_SQL)
+
+
+def test_pairs_are_counted_without_a_shuffle(spark, sf001):
+    """Only listeners' tracks and each task's best lists are shuffled."""
+    plan = related_tracks(usable(read_split(spark, sf001, "train")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_tracks_beyond_a_broadcast_are_related_alike(spark, odd, monkeypatch):
+    monkeypatch.setattr("encore.operators.related.BROADCAST_ROWS", 3)
+    assert_same(related_tracks(usable(read_split(spark, odd, "train"))), odd, related.RELATED_TRACKS_SQL)
