@@ -74,8 +74,13 @@ def recommend_related(plays: DataFrame, related: DataFrame, users: DataFrame, k:
                               .join(users.select("user_id").distinct(), "user_id", "left_semi"))
     lists = related.groupBy("track_id").agg(F.collect_list(F.struct("related_track_id", "similarity")).alias("related"))
     played = own.groupBy("track_id").agg(F.count("*").alias("n"))
-    found = (lookup_join(own, lists, "track_id", hot=hot_keys(played, "track_id", "n")).select("user_id", F.explode("related").alias("r"))
-             .groupBy("user_id", F.col("r.related_track_id").alias("track_id")).agg(F.round(F.sum("r.similarity"), 12).alias("score"))
-             .join(own, ["user_id", "track_id"], "left_anti"))
+    # Each user's lists are sent together, with the played track itself as an entry without similarity.
+    entry = F.array(F.struct(F.col("track_id").alias("related_track_id"), F.lit(None).cast("double").alias("similarity")))
+    found = (lookup_join(own, lists, "track_id", "left", hot=hot_keys(played, "track_id", "n"))
+             .select("user_id", F.when(F.col("related").isNull(), entry).otherwise(F.concat("related", entry)).alias("related"))
+             .repartition("user_id").select("user_id", F.explode("related").alias("r"))
+             .groupBy("user_id", F.col("r.related_track_id").alias("track_id"))
+             .agg(F.round(F.sum("r.similarity"), 12).alias("score"), F.every(F.col("r.similarity").isNotNull()).alias("unplayed"))
+             .where("unplayed").drop("unplayed"))
     best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "track_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("user_id", "rank", "track_id", "score")
